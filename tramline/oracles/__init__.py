@@ -1,0 +1,10 @@
+"""DuckDB SQL that states what some jobs return, over the landed tables as views.
+
+Each entry maps a job name to a query over views named after the tables
+(``routes``, ``report_log``, ``log_exports``, ``feed_responses``,
+``change_topic``).  Tests compare the Spark job with the SQL.
+"""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
