@@ -78,7 +78,9 @@ def parse_envelopes(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFr
     """
     wire = spec.wire_schema()
     df = messages.withColumn("utf8_ok", is_utf8("value"))
-    df = once(df, F.from_json(utf8_text("value"), envelope_schema()), "_env")
+    # Only invalid values pay for the repair; valid ones are parsed as they are.
+    text = F.when(F.col("utf8_ok"), F.col("value").cast("string")).otherwise(utf8_text("value"))
+    df = once(df, F.from_json(text, envelope_schema()), "_env")
     df = df.select(
         *messages.columns,
         "utf8_ok",

@@ -105,7 +105,7 @@ def schema_versions(messages: DataFrame) -> DataFrame:
     texts = df.groupBy("topic", "_schema").agg(F.min("_first").alias("_first"))
     parsed = texts.select("topic", "_first", F.from_json("_schema", _EMBEDDED).alias("_s"))
     after = F.filter(F.col("_s.fields"), lambda f: f["field"] == "after")
-    cols = F.transform(after[0]["fields"], lambda f: F.struct(f["field"].alias("column_name"), f["type"].alias("wire_type"), f["optional"].alias("optional")))
+    cols = F.transform(F.get(after, 0)["fields"], lambda f: F.struct(f["field"].alias("column_name"), f["type"].alias("wire_type"), f["optional"].alias("optional")))
     versions = parsed.select("topic", "_first", cols.alias("_cols")).where(F.col("_cols").isNotNull())
     versions = versions.groupBy("topic", "_cols").agg(F.min("_first").alias("_first"))
     w = Window.partitionBy("topic").orderBy("_first")
