@@ -84,6 +84,21 @@ def infer_schema(spark: SparkSession, texts: DataFrame, work_dir: str) -> T.Stru
     return reader.json(work_dir).schema
 
 
+def seed_schema(spark: SparkSession, path: str, multiline: bool | None = None) -> T.StructType:
+    """Schema of a sample message file, one document per line or pretty-printed.
+
+    With ``multiline=None`` the file is read one document per line first; a
+    result that is only the corrupt-record column means the file is
+    pretty-printed, and it is read again as whole-file documents.
+    """
+    if multiline is not None:
+        return spark.read.option("multiLine", str(multiline).lower()).json(path).schema
+    schema = spark.read.json(path).schema
+    if [f.name for f in schema.fields] == ["_corrupt_record"]:
+        schema = spark.read.option("multiLine", "true").json(path).schema
+    return schema
+
+
 def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     rows = [(path, kind) for path, kind in leaf_paths(schema)]
     return spark.createDataFrame(rows, "path array<string>, type string")

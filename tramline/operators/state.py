@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tramline.functions.geo import haversine_m
+from tramline.functions.text import squeeze_spaces
 from tramline.operators.envelope import ok_changes
 from tramline.operators.merge import first_per, latest_per, precombine_latest
 from tramline.spec import BUS_STATUS, LOG_POSITION, TableSpec
@@ -86,11 +88,14 @@ def busiest_route(state: DataFrame) -> DataFrame:
 
 
 def route_positions(state: DataFrame, route: DataFrame | int, spec: TableSpec = BUS_STATUS) -> DataFrame:
-    """Buses now on one route: rank across routes first, then filter by route."""
+    """Buses now on one route: rank across routes first, then filter by route.
+
+    ``route`` is a route id or a one-row frame holding it (broadcast: one row).
+    """
     latest = latest_positions(state, spec)
-    r = route if isinstance(route, DataFrame) else None
-    cond = F.col("routeId") == (r.select("routeId").scalar() if r is not None else F.lit(route))
-    return latest.where(cond).select(*spec.names)
+    if isinstance(route, DataFrame):
+        return latest.join(F.broadcast(route.select("routeId").limit(1)), "routeId").select(*spec.names)
+    return latest.where(F.col("routeId") == F.lit(route)).select(*spec.names)
 
 
 def direction_counts(latest: DataFrame) -> DataFrame:
@@ -108,8 +113,6 @@ def catalog_positions(latest: DataFrame, routes: DataFrame) -> DataFrame:
     its size statistics are below the broadcast threshold and falls back to a
     shuffle join otherwise.
     """
-    from tramline.functions.text import squeeze_spaces
-
     r = routes.select(F.col("route_id").cast("int").alias("_rid"), squeeze_spaces("title").alias("route_title"), F.col("kind").alias("route_kind"))
     r = r.dropDuplicates(["_rid"])
     j = latest.join(r, latest["routeId"] == r["_rid"], "left")
@@ -145,8 +148,6 @@ def partition_inventory(state: DataFrame, column: str = "routeId") -> DataFrame:
 
 def leader_distance(latest: DataFrame) -> DataFrame:
     """Distance and time gap from each following bus to its leader's latest position."""
-    from tramline.functions.geo import haversine_m
-
     leaders = latest.select(
         F.col("id").alias("leader_id"),
         F.col("routeId").alias("leader_routeId"),
