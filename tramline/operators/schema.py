@@ -107,16 +107,21 @@ def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def schema_versions(messages: DataFrame) -> DataFrame:
     """Embedded schema versions of the ``after`` image per topic, with first carrier.
 
-    The embedded schema is extracted as text and grouped before it is parsed,
-    so the parse runs once per distinct schema rather than once per message.
+    The embedded schema is extracted as text and grouped before its fields
+    are parsed, so that parse runs once per distinct schema rather than once
+    per message.
     """
-    text = utf8_text("value")
-    df = messages.where(F.col("value").isNotNull()).select(
+    # One parse per message checks the whole value and copies the schema
+    # member out as text; values that fail to parse set the corrupt column.
+    probe = T.StructType([T.StructField("schema", T.StringType()), T.StructField("_corrupt", T.StringType())])
+    valid_utf8 = F.is_valid_utf8(F.col("value").cast("string"))
+    df = messages.where(F.col("value").isNotNull() & valid_utf8).select(
         "topic",
-        F.get_json_object(text, "$.schema").alias("_schema"),
+        F.from_json(F.col("value").cast("string"), probe, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_p"),
         F.struct("timestamp", "partition", "offset").alias("_first"),
     )
-    df = df.where(F.col("_schema").isNotNull())
+    df = df.where(F.col("_p._corrupt").isNull() & F.col("_p.schema").isNotNull())
+    df = df.select("topic", F.col("_p.schema").alias("_schema"), "_first")
     texts = df.groupBy("topic", "_schema").agg(F.min("_first").alias("_first"))
     parsed = texts.select("topic", "_first", F.from_json("_schema", _EMBEDDED).alias("_s"))
     after = F.filter(F.col("_s.fields"), lambda f: f["field"] == "after")

@@ -52,7 +52,7 @@ def change_metadata(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFr
         src["file"].alias("file"),
         src["pos"].alias("pos"),
         src["row"].alias("source_row"),
-        F.coalesce(F.col("after.record_id"), F.col("before.record_id")).alias("record_id"),
+        F.when(F.col("after_json").isNull(), F.col("before.record_id")).otherwise(F.col("after.record_id")).alias("record_id"),
         F.col("before_json").isNotNull().alias("has_before"),
         F.col("after_json").isNotNull().alias("has_after"),
         millis_to_timestamp(src["ts_ms"]).alias("source_ts"),
