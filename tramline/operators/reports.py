@@ -40,7 +40,8 @@ def speed_quantiles(reports: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def position_jumps(reports: DataFrame, max_kph: float = 150.0) -> DataFrame:
     """Reports whose distance from the bus's previous report implies more than ``max_kph``."""
-    fixes = reports.where(~((F.col("lat") == 0) & (F.col("lon") == 0)))
+    # Only fixes at exactly (0, 0) are left out; undecodable ones stay in the order.
+    fixes = reports.where(~F.coalesce((F.col("lat") == 0) & (F.col("lon") == 0), F.lit(False)))
     d = with_previous(fixes, ["id"], ["event_time", "record_id"], ["lat", "lon"], hour_of("event_time"))
     d = d.where(F.col("prev").isNotNull())
     seconds = F.col("event_time").cast("long") - F.col("prev.event_time").cast("long")

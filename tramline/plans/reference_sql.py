@@ -34,7 +34,7 @@ def _dec(side: str, f: str) -> str:
 
 
 def _image(side: str) -> str:
-    j = lambda f, t: f"CAST(json_extract(payload, '$.{side}.{f}') AS {t})"
+    j = lambda f, t: f"TRY_CAST(json_extract(payload, '$.{side}.{f}') AS {t})"
     return f"""
       CASE WHEN json_type(payload, '$.{side}.record_id') IN ('UBIGINT','BIGINT') THEN {j('record_id', 'BIGINT')} END AS record_id,
       CASE WHEN json_type(payload, '$.{side}.id') IN ('UBIGINT','BIGINT') THEN {j('id', 'INTEGER')} END AS id,
@@ -77,7 +77,8 @@ ok_images AS (
     CAST(json_extract(payload, '$.source.server_id') AS BIGINT) AS server_id,
     json_extract_string(payload, '$.source.file') AS file,
     CAST(json_extract(payload, '$.source.pos') AS BIGINT) AS pos,
-    CAST(json_extract(payload, '$.source."row"') AS INTEGER) AS src_row
+    CAST(json_extract(payload, '$.source."row"') AS INTEGER) AS src_row,
+    json_extract_string(payload, '$.after.occupancyStatus') AS occupancyStatus
   FROM messages
   WHERE class = 'ok' AND topic = 'fleetcdc.transit.bus_status'
 ),
@@ -253,7 +254,204 @@ WHERE s.start_offset IS NULL OR c."offset" > s.start_offset"""
 QUARANTINE_DAILY_SUMMARY_SQL = f"""WITH {MESSAGES_CTE}
 SELECT topic, CAST("timestamp" AS DATE) AS day, class, count(*) AS messages FROM messages GROUP BY 1, 2, 3"""
 
+def _int(path: str, t: str = "BIGINT") -> str:
+    """An integer member by the JSON reader's rules: integers only, else null."""
+    return f"CASE WHEN json_type(payload, '{path}') IN ('UBIGINT','BIGINT') THEN TRY_CAST(json_extract(payload, '{path}') AS {t}) END"
+
+
+def _millis(expr: str) -> str:
+    return f"make_timestamp(({expr}) * 1000)"
+
+
+AFTER_IMAGE_DECODE_SQL = f"""WITH {MESSAGES_CTE}
+SELECT "partition", "offset", {_image('after')}
+FROM messages WHERE payload IS NOT NULL AND coalesce(json_type(payload, '$.after'), 'NULL') <> 'NULL'"""
+
+CHANGE_METADATA_EXTRACT_SQL = f"""WITH {MESSAGES_CTE}
+SELECT topic, "partition", "offset", op,
+  json_extract_string(payload, '$.source.snapshot') AS snapshot,
+  json_extract_string(payload, '$.source.db') AS db,
+  json_extract_string(payload, '$.source.table') AS table_name,
+  {_int('$.source.server_id')} AS server_id,
+  json_extract_string(payload, '$.source.file') AS file,
+  {_int('$.source.pos')} AS pos,
+  {_int('$.source."row"', 'INTEGER')} AS source_row,
+  CASE WHEN coalesce(json_type(payload, '$.after'), 'NULL') = 'NULL' THEN {_int('$.before.record_id')} ELSE {_int('$.after.record_id')} END AS record_id,
+  coalesce(json_type(payload, '$.before'), 'NULL') <> 'NULL' AS has_before,
+  coalesce(json_type(payload, '$.after'), 'NULL') <> 'NULL' AS has_after,
+  {_millis(_int('$.source.ts_ms'))} AS source_ts,
+  {_millis(_int('$.ts_ms'))} AS capture_ts,
+  {_int('$.ts_ms')} - {_int('$.source.ts_ms')} AS capture_delay_ms
+FROM messages WHERE payload IS NOT NULL"""
+
+_SOURCE_CHANGES = f"""
+changes AS (
+  SELECT DISTINCT ON (server_id, file, pos, src_row) server_id, file, pos, src_row, src_ts, cap_ts, cap_ts - src_ts AS delay_ms
+  FROM (
+    SELECT {_int('$.source.server_id')} AS server_id, json_extract_string(payload, '$.source.file') AS file,
+           {_int('$.source.pos')} AS pos, {_int('$.source."row"', 'INTEGER')} AS src_row,
+           {_int('$.source.ts_ms')} AS src_ts, {_int('$.ts_ms')} AS cap_ts
+    FROM messages WHERE payload IS NOT NULL AND topic = 'fleetcdc.transit.bus_status' AND op IN ('c','u'))
+  ORDER BY server_id, file, pos, src_row, src_ts, cap_ts)"""
+
+CAPTURE_DELAY_PROFILE_SQL = f"""WITH {MESSAGES_CTE}, {_SOURCE_CHANGES}
+SELECT date_trunc('hour', {_millis('src_ts')}) AS hour, count(*) AS changes, min(delay_ms) AS min_delay_ms,
+       max(delay_ms) AS max_delay_ms, avg(delay_ms)::DOUBLE AS avg_delay_ms
+FROM changes WHERE src_ts IS NOT NULL GROUP BY 1"""
+
+DELETED_REPORT_AUDIT_SQL = f"""WITH {MESSAGES_CTE},
+deletes AS (
+  SELECT {_image('before')}, {_int('$.source.server_id')} AS server_id, json_extract_string(payload, '$.source.file') AS file,
+         {_int('$.source.pos')} AS pos, {_int('$.source."row"', 'INTEGER')} AS src_row,
+         {_millis(_int('$.source.ts_ms'))} AS deleted_at, {_millis(_int('$.ts_ms'))} AS captured_at
+  FROM messages WHERE class = 'delete' AND topic = 'fleetcdc.transit.bus_status')
+SELECT DISTINCT ON (record_id) {REPORT_COLUMNS}, deleted_at, captured_at FROM deletes
+ORDER BY record_id, server_id, file, pos, src_row"""
+
+_UPDATE_COLS = ["record_id", "id", "routeId", "directionId", "predictable", "secsSinceReport", "kph", "heading", "lat", "lon", "leadingVehicleId", "event_time"]
+
+UPDATE_FIELD_CHANGES_SQL = f"""WITH {MESSAGES_CTE},
+updates AS (
+  SELECT DISTINCT ON (server_id, file, pos, src_row) * FROM (
+    SELECT payload, {_int('$.source.server_id')} AS server_id, json_extract_string(payload, '$.source.file') AS file,
+           {_int('$.source.pos')} AS pos, {_int('$.source."row"', 'INTEGER')} AS src_row
+    FROM messages WHERE class = 'ok' AND op = 'u' AND topic = 'fleetcdc.transit.bus_status')
+  ORDER BY server_id, file, pos, src_row),
+pairs AS (
+  SELECT {_int('$.after.record_id')} AS record_id, file, pos, {_millis(_int('$.after.event_time'))} AS event_time,
+         UNNEST([{", ".join(f"{{'c': '{c}', 'o': json_extract_string(payload, '$.before.{c}'), 'n': json_extract_string(payload, '$.after.{c}')}}" for c in _UPDATE_COLS)}]) AS p
+  FROM updates)
+SELECT record_id, file, pos, event_time, p.c AS column_name, p.o AS old_value, p.n AS new_value
+FROM pairs WHERE p.o IS DISTINCT FROM p.n"""
+
+SNAPSHOT_COMPLETENESS_CHECK_SQL = f"""WITH {MESSAGES_CTE},
+reads AS (
+  SELECT topic, {_int('$.source.server_id')} AS server_id, {_int('$.after.record_id')} AS record_id,
+         json_extract_string(payload, '$.source.snapshot') = 'last' AS is_last
+  FROM messages WHERE payload IS NOT NULL AND op = 'r' AND coalesce(json_type(payload, '$.after'), 'NULL') <> 'NULL'),
+agg AS (
+  SELECT topic, server_id, count(DISTINCT record_id) AS snapshot_records, min(record_id) AS min_record_id, max(record_id) AS max_record_id,
+         count(DISTINCT record_id) FILTER (WHERE is_last) AS last_markers, min(record_id) FILTER (WHERE is_last) AS last_record_id
+  FROM reads GROUP BY 1, 2)
+SELECT *, last_markers = 1 AND coalesce(last_record_id = max_record_id, false) AS complete FROM agg"""
+
+CHANGE_TOPIC_ROUTE_SQL = f"""WITH {MESSAGES_CTE}
+SELECT concat_ws('.', json_extract_string(payload, '$.source.name'), json_extract_string(payload, '$.source.db'),
+                 json_extract_string(payload, '$.source.table')) AS derived_topic, op, count(*) AS messages
+FROM messages
+WHERE payload IS NOT NULL AND json_type(payload, '$.source') = 'OBJECT' AND json_extract_string(payload, '$.source.db') IN ('transit')
+GROUP BY 1, 2"""
+
+DUPLICATE_DELIVERY_AUDIT_SQL = """
+SELECT topic, TRY_CAST(json_extract_string(try(decode(key)), '$.payload.record_id') AS BIGINT) AS record_id,
+       count(*) AS deliveries, count(DISTINCT ("partition", "offset")) AS distinct_offsets,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM change_topic WHERE value IS NOT NULL
+GROUP BY topic, key, value HAVING count(*) > 1"""
+
+OCCUPANCY_SHARE_BY_ROUTE_SQL = f"""WITH {MESSAGES_CTE},
+counts AS (SELECT routeId, occupancyStatus, count(*) AS reports FROM inserted WHERE occupancyStatus IS NOT NULL GROUP BY 1, 2)
+SELECT routeId, occupancyStatus, reports, (reports / sum(reports) OVER (PARTITION BY routeId))::DOUBLE AS share FROM counts"""
+
+KEYED_STATE_MERGE_SQL = f"""WITH {MESSAGES_CTE},
+ranked AS (
+  SELECT *, "timestamp" < TIMESTAMPTZ '2026-03-21 11:00:00+00' AS first_batch,
+    row_number() OVER (PARTITION BY "timestamp" < TIMESTAMPTZ '2026-03-21 11:00:00+00', routeId, id
+                       ORDER BY event_time DESC, record_id DESC, server_id DESC, file DESC, pos DESC, src_row DESC) AS rn
+  FROM ok_images WHERE op IN ('c','r','u')),
+b1 AS (SELECT * FROM ranked WHERE first_batch AND rn = 1),
+b2 AS (SELECT * FROM ranked WHERE NOT first_batch AND rn = 1)
+SELECT {REPORT_COLUMNS} FROM b2
+UNION ALL
+SELECT {REPORT_COLUMNS} FROM b1 WHERE NOT EXISTS (SELECT 1 FROM b2 WHERE b2.routeId = b1.routeId AND b2.id = b1.id)"""
+
+LATE_REPORT_DETECTION_SQL = f"""WITH {MESSAGES_CTE},
+arrivals AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM ok_images WHERE op IN ('c','r','u') ORDER BY topic, "partition", "offset"),
+prior AS (
+  SELECT *, max({{'t': event_time, 'r': record_id}}) OVER (PARTITION BY routeId, id ORDER BY "timestamp", "partition", "offset"
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM arrivals)
+SELECT "partition", "offset", routeId, id, record_id, event_time, newest.t AS newest_event_time,
+       CAST(epoch(newest.t) - epoch(event_time) AS BIGINT) AS lateness_seconds
+FROM prior WHERE newest > {{'t': event_time, 'r': record_id}}"""
+
+_HAVERSINE = """2 * 6371000.0 * asin(sqrt(least(1.0,
+    pow(sin((radians(CAST({la2} AS DOUBLE)) - radians(CAST({la1} AS DOUBLE))) / 2), 2)
+    + cos(radians(CAST({la1} AS DOUBLE))) * cos(radians(CAST({la2} AS DOUBLE)))
+      * pow(sin((radians(CAST({lo2} AS DOUBLE)) - radians(CAST({lo1} AS DOUBLE))) / 2), 2))))"""
+
+POSITION_JUMP_OUTLIERS_SQL = f"""WITH {MESSAGES_CTE},
+fixes AS (SELECT * FROM inserted WHERE NOT (lat = 0 AND lon = 0) OR lat IS NULL OR lon IS NULL),
+pairs AS (
+  SELECT id, record_id, event_time, lat, lon,
+         lag(record_id) OVER w AS prev_record_id, lag(event_time) OVER w AS prev_time, lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon
+  FROM fixes WINDOW w AS (PARTITION BY id ORDER BY event_time, record_id)),
+measured AS (
+  SELECT id, record_id, prev_record_id, event_time,
+         {_HAVERSINE.format(la1='prev_lat', lo1='prev_lon', la2='lat', lo2='lon')} AS distance_m,
+         CAST(epoch(event_time) - epoch(prev_time) AS BIGINT) AS seconds
+  FROM pairs WHERE prev_time IS NOT NULL)
+SELECT *, distance_m / seconds * 3.6 AS implied_kph FROM measured WHERE seconds > 0 AND distance_m / seconds * 3.6 > 150"""
+
+LEADER_FOLLOWER_DISTANCE_SQL = f"""WITH {MESSAGES_CTE}
+SELECT f.id, f.routeId, l.id AS leader_id, l.routeId AS leader_routeId,
+       {_HAVERSINE.format(la1='f.lat', lo1='f.lon', la2='l.lat', lo2='l.lon')} AS distance_m,
+       CAST(abs(epoch(f.event_time) - epoch(l.event_time)) AS BIGINT) AS time_gap_s
+FROM latest f JOIN latest l ON f.leadingVehicleId = l.id AND f.leadingVehicleId <> f.id"""
+
+LOG_STATE_RECONCILE_SQL = f"""WITH {MESSAGES_CTE},
+lp AS (SELECT DISTINCT routeId, id FROM report_log WHERE routeId IS NOT NULL AND id IS NOT NULL),
+sp AS (SELECT DISTINCT routeId, id FROM state),
+j AS (SELECT coalesce(lp.routeId, sp.routeId) AS routeId, lp.id IS NOT NULL AS in_log, sp.id IS NOT NULL AS in_state
+      FROM lp FULL OUTER JOIN sp ON lp.routeId = sp.routeId AND lp.id = sp.id)
+SELECT routeId, count(*) FILTER (WHERE in_log) AS log_buses, count(*) FILTER (WHERE in_state) AS state_buses,
+       count(*) FILTER (WHERE in_log AND NOT in_state) AS missing_in_state, count(*) FILTER (WHERE in_state AND NOT in_log) AS extra_in_state
+FROM j GROUP BY routeId"""
+
+ROUTE_CATALOG_POSITIONS_SQL = f"""WITH {MESSAGES_CTE}
+SELECT l.id, l.routeId, trim(regexp_replace(r.title, '\s+', ' ', 'g')) AS route_title, r.kind AS route_kind, l.lat, l.lon, l.event_time
+FROM latest l LEFT JOIN routes r ON r.route_id = l.routeId"""
+
+REPORT_TABLE_MIRROR_SQL = f"""WITH {MESSAGES_CTE},
+changes AS (
+  SELECT op, {_image('after')},
+    CASE WHEN op = 'd' THEN {_int('$.before.record_id')} ELSE {_int('$.after.record_id')} END AS rid,
+    {_int('$.source.server_id')} AS server_id, json_extract_string(payload, '$.source.file') AS file,
+    {_int('$.source.pos')} AS pos, {_int('$.source."row"', 'INTEGER')} AS src_row
+  FROM messages
+  WHERE topic = 'fleetcdc.transit.bus_status' AND class IN ('ok', 'delete', 'missing_required') AND op IN ('c','r','u','d')),
+last AS (SELECT DISTINCT ON (rid) * FROM changes WHERE rid IS NOT NULL ORDER BY rid, server_id DESC, file DESC, pos DESC, src_row DESC)
+SELECT {REPORT_COLUMNS} FROM last WHERE op <> 'd'"""
+
+JDBC_MIRROR_STREAM_SQL = f"""WITH {MESSAGES_CTE}
+SELECT "partition", "offset", op, {_image('after')}
+FROM messages WHERE topic = 'fleetcdc.transit.bus_status' AND class NOT IN ('tombstone', 'malformed')"""
+
+REPORT_COUNT_MONITOR_SQL = """
+WITH keyed AS (
+  SELECT TRY_CAST(json_extract_string(try(decode(key)), '$.payload.record_id') AS BIGINT) AS record_id, value IS NULL AS tomb
+  FROM change_topic WHERE topic = 'fleetcdc.transit.bus_status')
+SELECT (count(DISTINCT record_id) - count(DISTINCT record_id) FILTER (WHERE tomb))::BIGINT AS reports FROM keyed"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "after_image_decode": AFTER_IMAGE_DECODE_SQL,
+    "change_metadata_extract": CHANGE_METADATA_EXTRACT_SQL,
+    "capture_delay_profile": CAPTURE_DELAY_PROFILE_SQL,
+    "deleted_report_audit": DELETED_REPORT_AUDIT_SQL,
+    "update_field_changes": UPDATE_FIELD_CHANGES_SQL,
+    "snapshot_completeness_check": SNAPSHOT_COMPLETENESS_CHECK_SQL,
+    "change_topic_route": CHANGE_TOPIC_ROUTE_SQL,
+    "duplicate_delivery_audit": DUPLICATE_DELIVERY_AUDIT_SQL,
+    "occupancy_share_by_route": OCCUPANCY_SHARE_BY_ROUTE_SQL,
+    "keyed_state_merge": KEYED_STATE_MERGE_SQL,
+    "late_report_detection": LATE_REPORT_DETECTION_SQL,
+    "position_jump_outliers": POSITION_JUMP_OUTLIERS_SQL,
+    "leader_follower_distance": LEADER_FOLLOWER_DISTANCE_SQL,
+    "log_state_reconcile": LOG_STATE_RECONCILE_SQL,
+    "route_catalog_positions": ROUTE_CATALOG_POSITIONS_SQL,
+    "report_table_mirror": REPORT_TABLE_MIRROR_SQL,
+    "jdbc_mirror_stream": JDBC_MIRROR_STREAM_SQL,
+    "report_count_monitor": REPORT_COUNT_MONITOR_SQL,
     "message_quarantine": MESSAGE_QUARANTINE_SQL,
     "bus_state_stream_upsert": CURRENT_STATE_SQL,
     "bus_state_backfill": CURRENT_STATE_SQL,

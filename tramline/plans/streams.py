@@ -14,8 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramline.functions.codec import decode_wire
-from tramline.operators.envelope import classify, log_position
 from tramline.operators.merge import precombine_latest
 from tramline.operators.reports import report_sessions
 from tramline.operators.state import state_columns
@@ -68,13 +66,7 @@ def bus_state_backfill(spark: SparkSession, data_dir: str, table: str = STATE_TA
     run = new_run_dir(spark, "bus_state_backfill")
     topic = read_topic(spark, data_dir).where(F.col("topic") == BUS_STATUS.topic)
     # Parse once: a slim classified copy feeds both the quarantine and the state.
-    classified = classify(topic)
-    slim = classified.select(
-        "topic", "partition", "offset", "timestamp", "class", "op",
-        F.when(F.col("class") != "ok", F.col("value")).alias("value"),
-        *ok_state_columns(),
-    )
-    slim.write.parquet(f"{run}/classified")
+    jobs.classified_rows(topic).write.parquet(f"{run}/classified")
     slim = spark.read.parquet(f"{run}/classified")
     slim.where(F.col("class") != "ok").select("topic", "partition", "offset", "timestamp", "class", "value").write.parquet(f"{run}/quarantine")
     images = slim.where((F.col("class") == "ok") & F.col("op").isin("c", "r", "u")).select(*state_columns())
@@ -82,11 +74,6 @@ def bus_state_backfill(spark: SparkSession, data_dir: str, table: str = STATE_TA
     return spark.table(table).select(*BUS_STATUS.names)
 
 
-def ok_state_columns() -> list:
-    """State columns of a classified message: decoded after image and binlog position."""
-    image = [decode_wire(c, F.col("after")[c.name]).alias(c.name) for c in BUS_STATUS.columns]
-    return image + log_position()
-
 
 def state_partition_inventory(spark: SparkSession, data_dir: str, table: str = STATE_TABLE) -> DataFrame:
     """Rebuild the state table, repair its partitions, and list them with their row counts."""

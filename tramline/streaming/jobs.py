@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tramline.functions.text import utf8_text
-from tramline.operators.envelope import classify, flatten_image, ok_changes
+from tramline.operators.envelope import classify, flatten_image, log_position, ok_changes
 from tramline.operators.history import mirror_changes
 from tramline.operators.state import state_columns
 from tramline.operators.topic import replay_after_positions
@@ -45,19 +45,30 @@ def state_upsert_batch_fn(
     """foreachBatch body of the state job: quarantine, decode, merge, publish, register."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Parse once: a slim classified copy of the batch feeds both outputs.
+        slim = classified_rows(batch, spec).persist()
         try:
-            classified = classify(batch, spec)
-            bad = classified.where(F.col("class") != "ok").select("topic", "partition", "offset", "timestamp", "class", "value")
+            bad = slim.where(F.col("class") != "ok").select("topic", "partition", "offset", "timestamp", "class", "value")
             write_batch_folder(bad, quarantine, batch_id)
-            rows = ok_changes(batch, spec).select(*state_columns(spec))
+            rows = slim.where((F.col("class") == "ok") & F.col("op").isin("c", "r", "u")).select(*state_columns(spec))
             upsert_batch(spark, rows, batch_id, path, spec, ordering, table)
         finally:
-            batch.unpersist()
+            slim.unpersist()
 
     return apply
 
 
+def classified_rows(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
+    """Class, arrival columns, the value of non-ok messages, and the decoded state columns."""
+    df = classify(messages, spec)
+    return df.select(
+        "topic", "partition", "offset", "timestamp", "class", "op",
+        F.when(F.col("class") != "ok", F.col("value")).alias("value"),
+        *flatten_image(df, "after", spec, decoded=True),
+        *log_position(),
+    )
+
+
 def start_state_upsert(
     spark: SparkSession,
     stream: DataFrame,
