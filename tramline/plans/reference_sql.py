@@ -409,7 +409,7 @@ SELECT routeId, count(*) FILTER (WHERE in_log) AS log_buses, count(*) FILTER (WH
 FROM j GROUP BY routeId"""
 
 ROUTE_CATALOG_POSITIONS_SQL = f"""WITH {MESSAGES_CTE}
-SELECT l.id, l.routeId, trim(regexp_replace(r.title, '\s+', ' ', 'g')) AS route_title, r.kind AS route_kind, l.lat, l.lon, l.event_time
+SELECT l.id, l.routeId, trim(regexp_replace(r.title, '\\s+', ' ', 'g')) AS route_title, r.kind AS route_kind, l.lat, l.lon, l.event_time
 FROM latest l LEFT JOIN routes r ON r.route_id = l.routeId"""
 
 REPORT_TABLE_MIRROR_SQL = f"""WITH {MESSAGES_CTE},
