@@ -433,7 +433,108 @@ WITH keyed AS (
   FROM change_topic WHERE topic = 'fleetcdc.transit.bus_status')
 SELECT (count(DISTINCT record_id) - count(DISTINCT record_id) FILTER (WHERE tomb))::BIGINT AS reports FROM keyed"""
 
+def _feed_id(name: str) -> str:
+    e = f"json_extract(el, '$.{name}')"
+    return (
+        f"CASE WHEN json_type(el, '$.{name}') IN ('UBIGINT','BIGINT') THEN TRY_CAST({e} AS INTEGER) "
+        f"WHEN json_type(el, '$.{name}') = 'VARCHAR' AND regexp_full_match(json_extract_string(el, '$.{name}'), '[0-9]+') "
+        f"THEN TRY_CAST(json_extract_string(el, '$.{name}') AS INTEGER) END"
+    )
+
+
+def _feed_int(name: str) -> str:
+    return f"CASE WHEN json_type(el, '$.{name}') IN ('UBIGINT','BIGINT') THEN TRY_CAST(json_extract(el, '$.{name}') AS INTEGER) END"
+
+
+def _feed_num(name: str) -> str:
+    return (
+        f"CASE WHEN json_type(el, '$.{name}') IN ('UBIGINT','BIGINT','DOUBLE') "
+        f"THEN CAST(round(CAST(json_extract_string(el, '$.{name}') AS DECIMAL(38,18)), 8) AS DECIMAL(12,8)) END"
+    )
+
+
+FEED_ELEMENTS_CTE = f"""
+responses AS (SELECT DISTINCT * FROM feed_responses),
+good AS (
+  SELECT * FROM responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda e: json_type(e) = 'OBJECT')), true)),
+elements AS (
+  SELECT response_id, polled_at, route_id, CAST(i + 1 AS INTEGER) AS position, json_extract(body, '$[' || i || ']') AS el
+  FROM good, (SELECT unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i)),
+vehicles AS (
+  SELECT response_id, polled_at, route_id, position,
+    {_feed_id('id')} AS id, {_feed_id('routeId')} AS routeId,
+    CASE WHEN json_type(el, '$.directionId') = 'VARCHAR' THEN json_extract_string(el, '$.directionId') END AS directionId,
+    CASE WHEN json_type(el, '$.predictable') = 'BOOLEAN' THEN CAST(json_extract(el, '$.predictable') AS BOOLEAN) END AS predictable,
+    {_feed_int('secsSinceReport')} AS secsSinceReport, {_feed_int('kph')} AS kph, {_feed_int('heading')} AS heading,
+    {_feed_num('lat')} AS lat, {_feed_num('lon')} AS lon, {_feed_id('leadingVehicleId')} AS leadingVehicleId
+  FROM elements)
+"""
+
+FEED_RESPONSE_PARSE_SQL = f"WITH {FEED_ELEMENTS_CTE} SELECT * FROM vehicles"
+
+FEED_INGEST_TO_LOG_SQL = f"""WITH {FEED_ELEMENTS_CTE}
+SELECT (SELECT max(record_id) FROM report_log) + row_number() OVER (ORDER BY polled_at, response_id, position) AS record_id,
+       id, routeId, directionId, predictable, secsSinceReport, kph, heading, lat, lon, leadingVehicleId,
+       date_trunc('second', polled_at) AS event_time
+FROM vehicles"""
+
+FEED_LOG_RECONCILE_SQL = f"""WITH {FEED_ELEMENTS_CTE},
+feed AS (SELECT routeId, CAST(polled_at AS DATE) AS day, count(*) AS n FROM vehicles WHERE routeId IS NOT NULL GROUP BY 1, 2),
+logged AS (SELECT routeId, CAST(event_time AS DATE) AS day, count(*) AS n FROM (SELECT DISTINCT * FROM report_log)
+           WHERE routeId IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(f.routeId, l.routeId) AS routeId, coalesce(f.day, l.day) AS day, coalesce(f.n, 0) AS feed_reports,
+       coalesce(l.n, 0) AS log_reports, coalesce(f.n, 0) - coalesce(l.n, 0) AS difference
+FROM feed f FULL OUTER JOIN logged l ON f.routeId = l.routeId AND f.day = l.day"""
+
+FEED_POLL_HEALTH_SQL = """
+WITH responses AS (SELECT DISTINCT * FROM feed_responses),
+polls AS (
+  SELECT response_id, route_id, CAST(polled_at AS DATE) AS day, body,
+         http_status = 200 AND coalesce(json_valid(body), false) AND coalesce(try(json_type(body)) = 'ARRAY', false) AS ok
+  FROM responses),
+sized AS (SELECT *, CASE WHEN ok THEN try(json_array_length(body)) ELSE 0 END AS n FROM polls),
+ids AS (
+  SELECT route_id, day, count(DISTINCT json_extract_string(json_extract(body, '$[' || i || ']'), '$.id')) AS distinct_vehicles
+  FROM sized, (SELECT unnest(range(CAST(n AS BIGINT))) AS i) WHERE ok GROUP BY 1, 2),
+counts AS (
+  SELECT route_id, day, count(*) AS polls, count(*) FILTER (WHERE ok) AS ok_polls, count(*) FILTER (WHERE ok AND n = 0) AS empty_polls,
+         count(*) FILTER (WHERE NOT ok) AS failed_polls, CAST(sum(n) AS BIGINT) AS vehicles
+  FROM sized GROUP BY 1, 2)
+SELECT c.*, coalesce(i.distinct_vehicles, 0) AS distinct_vehicles FROM counts c LEFT JOIN ids i USING (route_id, day)"""
+
+TOPIC_THROUGHPUT_WINDOWS_SQL = """
+SELECT topic, time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start, count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
+FROM change_topic GROUP BY 1, 2"""
+
+STATE_HISTORY_VERSIONS_SQL = f"""WITH {MESSAGES_CTE},
+images AS (
+  SELECT DISTINCT ON (routeId, id, event_time, record_id, server_id, file, pos, src_row) *
+  FROM ok_images WHERE op IN ('c','r','u')
+  ORDER BY routeId, id, event_time, record_id, server_id, file, pos, src_row),
+compared AS (
+  SELECT *, lag({{'a': record_id, 'b': directionId, 'c': predictable, 'd': secsSinceReport, 'e': kph, 'f': heading,
+                  'g': lat, 'h': lon, 'i': leadingVehicleId, 'j': event_time}})
+            OVER (PARTITION BY routeId, id ORDER BY event_time, record_id, server_id, file, pos, src_row) AS prev_vals,
+         {{'a': record_id, 'b': directionId, 'c': predictable, 'd': secsSinceReport, 'e': kph, 'f': heading,
+           'g': lat, 'h': lon, 'i': leadingVehicleId, 'j': event_time}} AS vals,
+         row_number() OVER (PARTITION BY routeId, id ORDER BY event_time, record_id, server_id, file, pos, src_row) AS n
+  FROM images),
+kept AS (SELECT * FROM compared WHERE n = 1 OR prev_vals IS DISTINCT FROM vals),
+versions AS (
+  SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(event_time) OVER w AS valid_to
+  FROM kept WINDOW w AS (PARTITION BY routeId, id ORDER BY event_time, record_id, server_id, file, pos, src_row))
+SELECT {REPORT_COLUMNS}, version, event_time AS valid_from, valid_to, valid_to IS NULL AS is_current FROM versions"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "feed_response_parse": FEED_RESPONSE_PARSE_SQL,
+    "feed_ingest_to_log": FEED_INGEST_TO_LOG_SQL,
+    "feed_log_reconcile": FEED_LOG_RECONCILE_SQL,
+    "feed_poll_health": FEED_POLL_HEALTH_SQL,
+    "topic_throughput_windows": TOPIC_THROUGHPUT_WINDOWS_SQL,
+    "state_history_versions": STATE_HISTORY_VERSIONS_SQL,
     "after_image_decode": AFTER_IMAGE_DECODE_SQL,
     "change_metadata_extract": CHANGE_METADATA_EXTRACT_SQL,
     "capture_delay_profile": CAPTURE_DELAY_PROFILE_SQL,
