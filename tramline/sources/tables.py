@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tramline.session import apply_conf
 from tramline.spec import TOPIC_SCHEMA
 
 TABLES = ("routes", "report_log", "log_exports", "feed_responses", "change_topic")
@@ -14,10 +15,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table.  Parquet scans prune columns and push filters down."""
+    """One landed table.  Parquet scans prune columns and push filters down.
+
+    Every job cuts hours and days in UTC, so reading sets the session time
+    zone to UTC.
+    """
+    apply_conf(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str = "change_topic") -> DataFrame:
-    """A landed topic with the fixed columns of a topic source."""
+    """A landed topic with the fixed columns of a topic source (session set to UTC)."""
+    apply_conf(spark)
     return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(data_dir, name))

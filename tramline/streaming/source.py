@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramline.session import apply_conf
 from tramline.spec import TOPIC_SCHEMA
 from tramline.streaming.fs import is_dir
 
@@ -45,6 +46,7 @@ def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     ``path`` is a folder of landing files or one Parquet file; a single file
     is streamed from its folder with a file-name filter.
     """
+    apply_conf(spark)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
