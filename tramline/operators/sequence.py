@@ -18,10 +18,11 @@ def consecutive_gaps(df: DataFrame, groups: list[str], value: str, bucket_width:
     """Per group, one row per pair of consecutive distinct values more than 1 apart.
 
     Output: the group columns, ``gap_start`` (lower + 1) and ``gap_end``
-    (higher - 1).  Repeated values need no deduplication: equal neighbours
-    differ by 0 and never form a gap.
+    (higher - 1).  Values are made distinct first, with map-side partial
+    aggregation, so a value repeated by many copies cannot pile up in one
+    window task.
     """
-    v = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    v = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v")).distinct()
     v = v.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
     inner_w = Window.partitionBy(*groups, "_b").orderBy("_v")
     inner = (
