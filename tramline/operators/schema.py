@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +48,7 @@ def json_object_texts(messages: DataFrame) -> DataFrame:
 
 
 def _type_name(dt: T.DataType) -> str:
-    if isinstance(dt, T.LongType | T.IntegerType | T.ShortType):
+    if isinstance(dt, T.LongType | T.IntegerType | T.ShortType | T.ByteType):
         return "bigint"
     if isinstance(dt, T.DecimalType):
         return "bigint" if dt.scale == 0 else "double"
@@ -99,6 +101,38 @@ def seed_schema(spark: SparkSession, path: str, multiline: bool | None = None) -
     return schema
 
 
+_QUOTED = re.compile(r"(`(?:[^`]|``)*`)")
+
+
+def _struct_ddl(variant_type: str) -> str:
+    """A merged variant type as a Spark DDL type (outside quoted field names).
+
+    Objects become structs; a field seen with clashing kinds (``VARIANT``)
+    or only as null (``VOID``) becomes text.
+    """
+    parts = _QUOTED.split(variant_type)
+    for i in range(0, len(parts), 2):
+        t = parts[i].replace("OBJECT<", "STRUCT<")
+        t = re.sub(r"\b(VARIANT|VOID)\b(?!\s*:)", "STRING", t)
+        parts[i] = t
+    return "".join(parts)
+
+
+def infer_schema_merged(texts: DataFrame) -> T.StructType:
+    """Schema of every JSON object in ``texts.value``, merged in one aggregation.
+
+    Each value is parsed to a variant and ``schema_of_variant_agg`` merges the
+    types with partial aggregation, so nothing is written: integers stay
+    bigint, integers mixed with other numbers widen, any other mix (including
+    object against leaf) is variant and reads as text.
+    """
+    merged = texts.select(F.try_parse_json("value").alias("_v")).where(F.col("_v").isNotNull())
+    type_text = merged.agg(F.schema_of_variant_agg("_v")).collect()[0][0]
+    if not type_text:
+        return T.StructType([])
+    return T.DataType.fromDDL(_struct_ddl(type_text))
+
+
 def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     rows = [(path, kind) for path, kind in leaf_paths(schema)]
     return spark.createDataFrame(rows, "path array<string>, type string")

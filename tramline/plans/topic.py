@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.operators import topic as ops
-from tramline.operators.schema import infer_schema, json_object_texts, schema_rows, schema_versions
+from tramline.operators.schema import infer_schema_merged, json_object_texts, schema_rows, schema_versions
 from tramline.operators.state import inserted_reports
 from tramline.operators.reports import busiest
-from tramline.session import new_run_dir
 from tramline.sources.tables import read_topic
 from tramline.spec import BUS_STATUS
 
@@ -116,9 +115,7 @@ def schema_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_schema_infer(spark: SparkSession, data_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Schema inferred from every JSON value of a topic, one row per leaf path."""
     msgs = read_topic(spark, data_dir).where(F.col("topic") == topic)
-    work = new_run_dir(spark, "schema_infer")
-    schema = infer_schema(spark, json_object_texts(msgs), f"{work}/texts")
-    return schema_rows(spark, schema)
+    return schema_rows(spark, infer_schema_merged(json_object_texts(msgs)))
 
 
 REPLAY_START = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
