@@ -528,7 +528,43 @@ versions AS (
   FROM kept WINDOW w AS (PARTITION BY routeId, id ORDER BY event_time, record_id, server_id, file, pos, src_row))
 SELECT {REPORT_COLUMNS}, version, event_time AS valid_from, valid_to, valid_to IS NULL AS is_current FROM versions"""
 
+SCHEMA_VERSION_HISTORY_SQL = """
+WITH v AS (
+  SELECT topic, "timestamp", "partition", "offset", try(decode(value)) AS txt FROM change_topic WHERE value IS NOT NULL),
+s AS (
+  SELECT *, json_extract(txt, '$.schema') AS sch FROM v
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' AND coalesce(json_type(txt, '$.schema'), 'NULL') <> 'NULL'),
+a AS (
+  SELECT *, list_filter(CAST(json_extract(sch, '$.fields[*]') AS JSON[]), lambda f: json_extract_string(f, '$.field') = 'after')[1] AS af FROM s),
+c AS (
+  SELECT topic, "timestamp", "partition", "offset",
+    list_transform(CAST(json_extract(af, '$.fields[*]') AS JSON[]),
+      lambda f: {'n': json_extract_string(f, '$.field'), 't': json_extract_string(f, '$.type'), 'o': TRY_CAST(json_extract(f, '$.optional') AS BOOLEAN)}) AS cols
+  FROM a WHERE af IS NOT NULL),
+firsts AS (SELECT topic, cols, min({'t': "timestamp", 'p': "partition", 'o': "offset"}) AS first FROM c WHERE cols IS NOT NULL GROUP BY topic, cols),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY first) AS version FROM firsts)
+SELECT topic, CAST(version AS INTEGER) AS version, first.t AS first_timestamp, first.p AS first_partition, first.o AS first_offset,
+       CAST(i AS INTEGER) AS position, cols[i].n AS column_name, cols[i].t AS wire_type, cols[i].o AS optional
+FROM numbered, (SELECT unnest(range(1, len(cols) + 1)) AS i)"""
+
+CONVOY_CHAINS_SQL = f"""WITH RECURSIVE {MESSAGES_CTE},
+edges AS (
+  SELECT f.id AS a, f.leadingVehicleId AS b FROM latest f JOIN latest l ON l.id = f.leadingVehicleId WHERE f.leadingVehicleId <> f.id
+  UNION SELECT f.leadingVehicleId, f.id FROM latest f JOIN latest l ON l.id = f.leadingVehicleId WHERE f.leadingVehicleId <> f.id),
+reach(src, dst) AS (SELECT id, id FROM latest UNION SELECT r.src, e.b FROM reach r JOIN edges e ON r.dst = e.a)
+SELECT src AS id, min(dst) AS chain_id, count(*) AS chain_size FROM reach GROUP BY src HAVING count(*) >= 2"""
+
+JDBC_SNAPSHOT_SOURCE_SQL = f"""
+SELECT 'r' AS op, CASE WHEN record_id = max(record_id) OVER () THEN 'last' ELSE 'true' END AS snapshot, {REPORT_COLUMNS}
+FROM log_exports WHERE export_id = 1"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "schema_version_history": SCHEMA_VERSION_HISTORY_SQL,
+    "convoy_chains": CONVOY_CHAINS_SQL,
+    "current_state_table": CURRENT_STATE_SQL,
+    "vehicle_report_sessions_batch": VEHICLE_REPORT_SESSIONS_SQL,
+    "report_table_mirror_batch": REPORT_TABLE_MIRROR_SQL,
+    "jdbc_snapshot_source": JDBC_SNAPSHOT_SOURCE_SQL,
     "feed_response_parse": FEED_RESPONSE_PARSE_SQL,
     "feed_ingest_to_log": FEED_INGEST_TO_LOG_SQL,
     "feed_log_reconcile": FEED_LOG_RECONCILE_SQL,
