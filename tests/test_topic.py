@@ -212,3 +212,35 @@ def test_count_monitor(spark, data_dir):
 def test_digest_grouping_is_exact_for_landed_copies(data_dir):
     values = [r["value"] for r in _rows(data_dir) if r["value"] is not None]
     assert len({hashlib.sha256(v).digest() for v in values}) == len(set(values))
+
+
+def test_capture_delay_quantiles_within_rank_tolerance(spark, data_dir):
+    import math
+
+    seen = {}
+    for p in model.parsed(data_dir):
+        if p["topic"] == model.MAIN and p["utf8"] and p["payload"] is not None and p["op"] in ("c", "u"):
+            seen.setdefault(model.position(p), (p["source"]["ts_ms"], p["payload"]["ts_ms"]))
+    per_day = defaultdict(list)
+    for src, cap in seen.values():
+        per_day[model.naive_utc(src).date()].append(cap - src)
+    rows = topic.capture_delay_quantiles(spark, data_dir).collect()
+    assert {r.day for r in rows} == set(per_day)
+    for r in rows:
+        vals = sorted(per_day[r.day])
+        assert r.changes == len(vals)
+        for q, got in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            exact = math.ceil(q * len(vals))
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * len(vals) + 1e-9
+
+
+def test_after_image_struct_matches_flatten(spark, data_dir):
+    structs = {(r.partition, r.offset, r.topic): (None if r.after is None else tuple(r.after)) for r in topic.after_image_struct(spark, data_dir).collect()}
+    flat = topic.after_image_flatten(spark, data_dir).collect()
+    assert len(structs) <= len(flat)
+    by_pos = defaultdict(set)
+    for r in flat:
+        by_pos[(r.partition, r.offset)].add(tuple(r)[2:])
+    for (part, off, _), img in structs.items():
+        assert (img if img is not None else (None,) * 12) in by_pos[(part, off)]
