@@ -244,3 +244,15 @@ def test_after_image_struct_matches_flatten(spark, data_dir):
         by_pos[(r.partition, r.offset)].add(tuple(r)[2:])
     for (part, off, _), img in structs.items():
         assert (img if img is not None else (None,) * 12) in by_pos[(part, off)]
+
+
+def test_topic_text_stream(spark, data_dir, scratch):
+    from tramline.sources.tables import table_path
+    from tramline.streaming.source import landed_topic_stream, topic_text
+
+    stream = topic_text(landed_topic_stream(spark, table_path(data_dir, "change_topic")))
+    q = stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() == len(_rows(data_dir))
+    assert got.schema.simpleString() == "struct<topic:string,partition:int,offset:bigint,value:string>"

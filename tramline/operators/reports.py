@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.geo import haversine_m
-from tramline.operators.merge import top_per_key
 from tramline.operators.ordered import running_count, with_previous
 
 

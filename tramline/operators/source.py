@@ -97,7 +97,11 @@ def snapshot_reads(dumps: DataFrame, dump_col: str = "export_id", spec: TableSpe
 
 
 def connector_schema(spec: TableSpec = BUS_STATUS) -> dict:
-    """The schema a capture connector embeds in each envelope of this table."""
+    """The schema a capture connector embeds in each envelope of this table.
+
+    The logical type names (the decimal and timestamp names, the source
+    block's name) are the connector's own wire-format constants.
+    """
 
     def field(c):
         f = {"type": c.connector_type, "optional": c.nullable, "field": c.name}
@@ -164,17 +168,13 @@ def encode_creates(rows: DataFrame, spec: TableSpec = BUS_STATUS, captured_at: s
     after = image_struct(None, spec)
     ts = F.unix_millis(F.col(captured_at))
     src = source_struct(spec, F.unix_millis(F.col("event_time")), F.lit("false"))
-    value = envelope_text(F.lit(None).cast(after_type(spec)), after, F.lit("c"), src, ts, spec)
+    value = envelope_text(F.lit(None).cast(spec.table_schema()), after, F.lit("c"), src, ts, spec)
     return rows.select(
         F.lit(spec.topic).alias("topic"), "export_id", F.col(spec.record_key).cast("bigint").alias(spec.record_key),
         key_text(F.col(spec.record_key), spec).alias("key"), value.alias("value"),
     )
 
 
-def after_type(spec: TableSpec = BUS_STATUS):
-    return spec.table_schema()
-
-
 def capture_two_dumps(dumps: DataFrame, spec: TableSpec = BUS_STATUS, first: int = 1, second: int = 2) -> DataFrame:
     """Messages a capture connector would publish: a snapshot of the first dump, then the net changes.
 
@@ -186,7 +186,7 @@ def capture_two_dumps(dumps: DataFrame, spec: TableSpec = BUS_STATUS, first: int
     d2 = dumps.where(F.col("export_id") == second)
     snap = snapshot_reads(d1, spec=spec).drop("export_id")
     reads = snap.select(
-        F.col(key), F.lit("r").alias("op"), F.lit(None).cast(after_type(spec)).alias("before"), image_struct(None, spec).alias("after"),
+        F.col(key), F.lit("r").alias("op"), F.lit(None).cast(spec.table_schema()).alias("before"), image_struct(None, spec).alias("after"),
         F.col("snapshot"), F.lit(0).alias("_phase"), F.lit(0).alias("_sub"),
         F.unix_millis(F.col("event_time")).alias("_ts"),
     )
@@ -208,7 +208,10 @@ def capture_two_dumps(dumps: DataFrame, spec: TableSpec = BUS_STATUS, first: int
 
 
 def to_topic_rows(messages: DataFrame, partitions: int, sent_at: Column, bucket_width: int = 1 << 20) -> DataFrame:
-    """Lay messages out as topic rows: partition by key hash, consecutive offsets in publish order."""
+    """Lay messages out as topic rows: partition by key hash, consecutive offsets in publish order.
+
+    The rows have the topic source's columns plus ``record_id`` and ``op``.
+    """
     d = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
     bucket = F.struct(F.col("_seq._phase"), F.floor(F.col("_seq._k") / bucket_width))
     d = sequence_numbers(d, ["topic", "partition"], ["_seq"], bucket, F.lit(0), "offset")

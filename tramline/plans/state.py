@@ -62,11 +62,6 @@ def stale_route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stale_route_rows(_state(spark, data_dir))
 
 
-def state_partition_inventory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partitions the state table must have, one per route, with row counts."""
-    return st.partition_inventory(_state(spark, data_dir))
-
-
 def leader_follower_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance and time gap from each bus to its leading vehicle's latest position."""
     return st.leader_distance(_latest(spark, data_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tramline.operators.merge import precombine_latest
 from tramline.operators.reports import report_sessions
-from tramline.operators.state import state_columns
+from tramline.operators.state import partition_inventory, state_columns
 from tramline.operators.topic import start_positions
 from tramline.session import new_run_dir
 from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, mirror_schema
@@ -79,8 +79,7 @@ def state_partition_inventory(spark: SparkSession, data_dir: str, table: str = S
     """Rebuild the state table, repair its partitions, and list them with their row counts."""
     state = bus_state_backfill(spark, data_dir, table)
     partition_sync(spark, table, BUS_STATUS.partition_by[0])
-    counts = state.groupBy("routeId").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.select("routeId", F.concat(F.lit("routeId="), F.col("routeId").cast("string")).alias("partition"), "rows")
+    return partition_inventory(state)
 
 
 def topic_print_stream(spark: SparkSession, data_dir: str) -> DataFrame:

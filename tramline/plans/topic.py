@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,11 +114,3 @@ def envelope_schema_infer(spark: SparkSession, data_dir: str, topic: str = MAIN_
     """Schema inferred from every JSON value of a topic, one row per leaf path."""
     msgs = read_topic(spark, data_dir).where(F.col("topic") == topic)
     return schema_rows(spark, infer_schema_merged(json_object_texts(msgs)))
-
-
-REPLAY_START = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
-
-
-def topic_replay_positions(spark: SparkSession, data_dir: str, start: dt.datetime = REPLAY_START) -> DataFrame:
-    """Per-partition start positions: the last offset sent before ``start``."""
-    return ops.start_positions(read_topic(spark, data_dir), F.lit(start))
