@@ -216,3 +216,48 @@ def test_route_activity(spark, data_dir):
             w[4] = r["kph"] if w[4] is None else max(w[4], r["kph"])
     got = {(r.routeId, r.window_start): (r.reports, r.buses, r.max_kph) for r in streams.route_activity_windows(spark, data_dir).collect()}
     assert got == {k: (v[0], len(v[1]), v[4]) for k, v in want.items()}
+
+
+def test_log_change_capture_messages(spark, data_dir, scratch):
+    dumps = model.rows(data_dir, "log_exports")
+    old = {r["record_id"]: r for r in dumps if r["export_id"] == 1}
+    new = {r["record_id"]: r for r in dumps if r["export_id"] == 2}
+    store = f"{scratch}/topic"
+    rows = source.log_change_capture(spark, data_dir, out_dir=store).collect()
+
+    def image(img):
+        if img is None:
+            return None
+        d = model.decode({f: model.wire_value(f, img[f]) for f in model.FIELDS})
+        return tuple(d[f] for f in model.FIELDS)
+
+    def table_row(r):
+        return tuple(_naive(r[f]) if f == "event_time" else r[f] for f in model.FIELDS)
+
+    last_id = max(old)
+    for r in rows:
+        assert json.loads(r.key)["payload"]["record_id"] == r.record_id
+        if r.op is None:
+            assert r.value is None and r.record_id in old and r.record_id not in new
+            continue
+        p = json.loads(r.value)["payload"]
+        assert p["op"] == r.op and p["source"]["db"] == "transit"
+        if r.op == "r":
+            assert image(p["after"]) == table_row(old[r.record_id]) and p["before"] is None
+            assert p["source"]["snapshot"] == ("last" if r.record_id == last_id else "true")
+        elif r.op == "c":
+            assert image(p["after"]) == table_row(new[r.record_id]) and r.record_id not in old
+        elif r.op == "u":
+            assert image(p["before"]) == table_row(old[r.record_id]) and image(p["after"]) == table_row(new[r.record_id])
+        else:
+            assert r.op == "d" and image(p["before"]) == table_row(old[r.record_id]) and p["after"] is None
+    # Offsets are consecutive per partition; each delete is followed by its tombstone.
+    stored = spark.read.parquet(store).orderBy("partition", "offset").collect()
+    by_part = defaultdict(list)
+    for r in stored:
+        by_part[r.partition].append(r)
+    for part, msgs in by_part.items():
+        assert [m.offset for m in msgs] == list(range(len(msgs)))
+        for a, b in zip(msgs, msgs[1:]):
+            if a.op == "d":
+                assert b.op is None and b.value is None and b.key == a.key
