@@ -117,11 +117,26 @@ def jdbc_rows(stream: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
     return msgs.select("partition", "offset", "op", *flatten_image(msgs, "after", spec, decoded=True))
 
 
-def start_jdbc_append(stream: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None, trigger: dict | None = None, spec: TableSpec = BUS_STATUS) -> StreamingQuery:
-    """Append each micro-batch to a relational table (at least once across restarts)."""
+def start_jdbc_append(
+    stream: DataFrame,
+    url: str,
+    table: str,
+    checkpoint: str,
+    properties: dict | None = None,
+    trigger: dict | None = None,
+    spec: TableSpec = BUS_STATUS,
+    max_connections: int | None = None,
+) -> StreamingQuery:
+    """Append each micro-batch to a relational table (at least once across restarts).
+
+    ``max_connections`` caps the writing tasks, and so the database
+    connections, without a shuffle.
+    """
     props = properties or {}
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        if max_connections:
+            batch = batch.coalesce(max_connections)
         batch.write.jdbc(url, table, mode="append", properties=props)
 
     return foreach_batch_sink(jdbc_rows(stream, spec), append, "jdbc_mirror", checkpoint, trigger)
