@@ -114,9 +114,13 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 
 def to_report_rows(vehicles: DataFrame, next_record_id: Column) -> DataFrame:
-    """Feed vehicles as report rows: consecutive record ids in poll order and whole-second insert times."""
+    """Feed vehicles as report rows: consecutive record ids in poll order and whole-second insert times.
+
+    Rows are numbered within minutes of polling and offset by the sizes of the
+    earlier minutes, so no single task numbers the whole feed.
+    """
     d = sequence_numbers(
-        vehicles, [], ["polled_at", "response_id", "position"], F.date_trunc("hour", "polled_at"), next_record_id, "record_id"
+        vehicles, [], ["polled_at", "response_id", "position"], F.date_trunc("minute", "polled_at"), next_record_id, "record_id"
     )
     return d.select(
         "record_id", "id", "routeId", "directionId", "predictable", "secsSinceReport", "kph", "heading", "lat", "lon",

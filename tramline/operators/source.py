@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.codec import encode_wire
@@ -38,14 +38,18 @@ def constraint_rules(spec: TableSpec = BUS_STATUS) -> list[tuple[str, Column]]:
 def constraint_check(log: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
     """Rows that break the table's rules, with the names of every rule broken.
 
-    Primary-key uniqueness counts the rows per record id with a window: the
-    shuffle is on the record id, whose groups hold a handful of rows.
+    Primary-key uniqueness counts the rows per record id with a partial
+    aggregation and joins the counts back; a record id copied very many
+    times is then a skewed join key, which AQE splits, rather than a window
+    partition that one task must hold.
     """
+    key = spec.record_key
     rules = constraint_rules(spec)
-    per_key = F.count(F.lit(1)).over(Window.partitionBy(spec.record_key))
-    rules.append((f"{spec.record_key}_unique", per_key > 1))
+    copies = log.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = log.join(copies, F.col(key).eqNullSafe(F.col("_key")), "left").select(*spec.names, "_copies")
+    rules.append((f"{key}_unique", F.col("_copies") > 1))
     names = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
-    out = log.select(*spec.names, names.alias("violations"))
+    out = rows.select(*spec.names, names.alias("violations"))
     return out.where(F.size("violations") > 0)
 
 
