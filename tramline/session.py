@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.caseSensitive": "false",
+    # A JSON field of the wrong type becomes null and the record keeps its
+    # other fields; classification and flattening rely on it.
+    "spark.sql.json.enablePartialResults": "true",
 }
 
 
@@ -35,6 +38,7 @@ def apply_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings that matter for correct results."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.json.enablePartialResults", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
