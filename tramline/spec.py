@@ -8,7 +8,7 @@ table is one instance; any other captured table can be described the same way.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -67,7 +67,6 @@ class TableSpec:
     event_order: tuple[str, ...]
     partition_by: tuple[str, ...]
     required: tuple[str, ...]
-    extra: dict = field(default_factory=dict, hash=False, compare=False)
 
     @property
     def topic(self) -> str:
@@ -89,9 +88,6 @@ class TableSpec:
     def table_schema(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, c.table_type, True) for c in self.columns])
 
-    def wire_ddl(self) -> str:
-        return ", ".join(f"`{c.name}` {c.wire_spark_type.simpleString()}" for c in self.columns)
-
 
 COORD = T.DecimalType(10, 8)
 
