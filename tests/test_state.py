@@ -2,6 +2,7 @@
 
 import os
 import time
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -156,3 +157,13 @@ def test_state_as_of_matches_model(spark, data_dir, scratch):
 def test_state_readers_run(spark, data_dir, name):
     df = getattr(state, name)(spark, data_dir)
     assert df.count() >= 0
+
+
+def test_readers_on_the_stored_table_match_the_derived_state(spark, data_dir, scratch):
+    run = f"{scratch}/run"
+    streams.run_state_stream(spark, f"{data_dir}/change_topic.parquet", run, "event_time", None)
+    for name in ("live_position_dashboard", "stale_route_rows", "route_direction_counts", "leader_follower_distance"):
+        fn = getattr(state, name)
+        stored = Counter(tuple(r) for r in fn(spark, data_dir, state_path=f"{run}/table").collect())
+        derived = Counter(tuple(r) for r in fn(spark, data_dir).collect())
+        assert stored == derived, name

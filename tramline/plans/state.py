@@ -14,16 +14,21 @@ from tramline.operators.merge import keyed_merge, precombine_latest
 from tramline.operators.state import change_images, current_state, latest_positions, report_columns
 from tramline.operators.envelope import ok_changes
 from tramline.session import checkpoint_root
+from tramline.sinks.table import read_state
 from tramline.sources.tables import read_table, read_topic
 from tramline.spec import BUS_STATUS
 
 
-def _state(spark: SparkSession, data_dir: str) -> DataFrame:
+def _state(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+    """The current state: read from the stored table when its path is given,
+    else derived in one batch from the whole topic (the same rows)."""
+    if state_path:
+        return read_state(spark, state_path)
     return current_state(read_topic(spark, data_dir))
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_positions(_state(spark, data_dir))
+def _latest(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+    return latest_positions(_state(spark, data_dir, state_path))
 
 
 def current_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,46 +36,46 @@ def current_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_columns(_state(spark, data_dir))
 
 
-def live_position_dashboard(spark: SparkSession, data_dir: str, cap: int = 5000) -> DataFrame:
+def live_position_dashboard(spark: SparkSession, data_dir: str, cap: int = 5000, state_path: str | None = None) -> DataFrame:
     """Data behind the live map: one current position per bus, dashboard columns, capped."""
-    return st.live_dashboard(_state(spark, data_dir), cap)
+    return st.live_dashboard(_state(spark, data_dir, state_path), cap)
 
 
-def route_live_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_live_positions(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Live map of the route with the most state rows."""
-    state = _state(spark, data_dir)
+    state = _state(spark, data_dir, state_path)
     return st.route_positions(state, st.busiest_route(state))
 
 
-def route_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_direction_counts(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Buses now on each route and direction, moving and average speed."""
-    return st.direction_counts(_latest(spark, data_dir))
+    return st.direction_counts(_latest(spark, data_dir, state_path))
 
 
-def route_catalog_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_catalog_positions(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Current positions with their route's display title and kind."""
-    return st.catalog_positions(_latest(spark, data_dir), read_table(spark, data_dir, "routes"))
+    return st.catalog_positions(_latest(spark, data_dir, state_path), read_table(spark, data_dir, "routes"))
 
 
-def stale_vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_vehicle_report(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Buses whose last fix is older than 15 minutes at the end of the data."""
-    return st.stale_vehicles(_latest(spark, data_dir))
+    return st.stale_vehicles(_latest(spark, data_dir, state_path))
 
 
-def stale_route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_route_rows(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """State rows left on a bus's earlier route."""
-    return st.stale_route_rows(_state(spark, data_dir))
+    return st.stale_route_rows(_state(spark, data_dir, state_path))
 
 
-def leader_follower_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def leader_follower_distance(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Distance and time gap from each bus to its leading vehicle's latest position."""
-    return st.leader_distance(_latest(spark, data_dir))
+    return st.leader_distance(_latest(spark, data_dir, state_path))
 
 
-def convoy_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def convoy_chains(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Convoy chains: connected components of leading-vehicle links between latest positions."""
     checkpoint_root(spark)
-    latest = _latest(spark, data_dir).select("id", "leadingVehicleId").checkpoint()
+    latest = _latest(spark, data_dir, state_path).select("id", "leadingVehicleId").checkpoint()
     nodes = latest.select("id")
     edges = latest.join(nodes.select(F.col("id").alias("dst")), latest["leadingVehicleId"] == F.col("dst")).select(
         F.col("id").alias("src"), "dst"
@@ -81,9 +86,9 @@ def convoy_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", F.col("component").alias("chain_id"), "chain_size")
 
 
-def log_state_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_state_reconcile(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Per route: buses in the report log against rows of the current state."""
-    return st.log_state_reconcile(read_table(spark, data_dir, "report_log"), _state(spark, data_dir))
+    return st.log_state_reconcile(read_table(spark, data_dir, "report_log"), _state(spark, data_dir, state_path))
 
 
 MERGE_SPLIT = dt.datetime(2026, 3, 21, 11, 0, tzinfo=dt.timezone.utc)
