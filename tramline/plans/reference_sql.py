@@ -554,9 +554,7 @@ edges AS (
 reach(src, dst) AS (SELECT id, id FROM latest UNION SELECT r.src, e.b FROM reach r JOIN edges e ON r.dst = e.a)
 SELECT src AS id, min(dst) AS chain_id, count(*) AS chain_size FROM reach GROUP BY src HAVING count(*) >= 2"""
 
-JDBC_SNAPSHOT_SOURCE_SQL = f"""
-SELECT 'r' AS op, CASE WHEN record_id = max(record_id) OVER () THEN 'last' ELSE 'true' END AS snapshot, {REPORT_COLUMNS}
-FROM log_exports WHERE export_id = 1"""
+
 
 REFERENCE_SQL: dict[str, str] = {
     "schema_version_history": SCHEMA_VERSION_HISTORY_SQL,
@@ -564,7 +562,6 @@ REFERENCE_SQL: dict[str, str] = {
     "current_state_table": CURRENT_STATE_SQL,
     "vehicle_report_sessions_batch": VEHICLE_REPORT_SESSIONS_SQL,
     "report_table_mirror_batch": REPORT_TABLE_MIRROR_SQL,
-    "jdbc_snapshot_source": JDBC_SNAPSHOT_SOURCE_SQL,
     "feed_response_parse": FEED_RESPONSE_PARSE_SQL,
     "feed_ingest_to_log": FEED_INGEST_TO_LOG_SQL,
     "feed_log_reconcile": FEED_LOG_RECONCILE_SQL,
