@@ -167,3 +167,11 @@ def test_readers_on_the_stored_table_match_the_derived_state(spark, data_dir, sc
         stored = Counter(tuple(r) for r in fn(spark, data_dir, state_path=f"{run}/table").collect())
         derived = Counter(tuple(r) for r in fn(spark, data_dir).collect())
         assert stored == derived, name
+
+
+def test_stream_registers_table_and_partitions(spark, data_dir):
+    got = streams.bus_state_stream_upsert(spark, data_dir)
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {streams.STATE_TABLE}").collect()}
+    assert parts == {f"routeId={k[0]}" for k in model.current_state(data_dir)}
+    by_name = sorted(tuple(r) for r in spark.table(streams.STATE_TABLE).select(*model.FIELDS).collect())
+    assert by_name == _state_rows(got)
