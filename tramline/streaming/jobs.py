@@ -4,8 +4,9 @@ Every job takes a streaming DataFrame with the topic source's columns (from
 Kafka or landed files), a checkpoint folder and its output locations.  Jobs
 that merge state run their writes inside ``foreachBatch`` and make each
 batch idempotent, so a restart that replays the last batch changes nothing.
-``trigger`` is a dict for ``DataStreamWriter.trigger``; ``{"availableNow":
-True}`` processes what is there and stops.
+``trigger`` is a dict for ``DataStreamWriter.trigger``; without one a job
+drains what is available and stops (``{"availableNow": True}``), while a
+deployment passes a processing-time trigger and runs until stopped.
 """
 
 from __future__ import annotations
