@@ -47,20 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach, so it
-    is read from the session.  Only a local-mode session without the setting
-    gets a fresh folder of its own, which is also registered as the
-    checkpoint directory so that ``DataFrame.checkpoint`` works.
+    is read from the session (or from a directory set with
+    ``SparkContext.setCheckpointDir``).  Only a local-mode session with
+    neither gets a fresh folder of its own, registered as the checkpoint
+    directory so that ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tramline-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tramline-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
