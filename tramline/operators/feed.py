@@ -77,27 +77,31 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def poll_health(responses: DataFrame) -> DataFrame:
-    """Per route and day: polls, good, empty and failed answers, vehicles seen."""
+    """Per route and day: polls, good, empty and failed answers, vehicles seen.
+
+    Each body is parsed once.  A response becomes one marker row (null id)
+    carrying its status and size, plus one row per distinct vehicle id, so a
+    single aggregation gives both the poll counts and the exact distinct ids.
+    """
     df = feed_bodies(responses)
     ok = (F.col("http_status") == 200) & F.col("elements").isNotNull()
-    day = F.to_date("polled_at")
+    ids = F.array_distinct(F.filter(F.transform("elements", lambda e: F.get_json_object(e, "$.id")), lambda i: i.isNotNull()))
     per = df.select(
-        "response_id", "route_id", day.alias("day"), ok.alias("ok"),
+        "response_id", "route_id", F.to_date("polled_at").alias("day"), ok.alias("ok"),
         F.when(ok, F.size("elements")).otherwise(0).alias("n"),
+        F.when(ok, ids).otherwise(F.array().cast("array<string>")).alias("ids"),
     )
-    per = first_per(per, ["response_id"], ["route_id", "day", "ok", "n"])
-    counts = per.groupBy("route_id", "day").agg(
-        F.count(F.lit(1)).alias("polls"),
-        F.count(F.when(F.col("ok"), 1)).alias("ok_polls"),
-        F.count(F.when(F.col("ok") & (F.col("n") == 0), 1)).alias("empty_polls"),
-        F.count(F.when(~F.col("ok"), 1)).alias("failed_polls"),
-        F.sum("n").cast("bigint").alias("vehicles"),
+    per = first_per(per, ["response_id"], ["route_id", "day", "ok", "n", "ids"])
+    rows = per.select("route_id", "day", "ok", "n", F.explode(F.concat(F.array(F.lit(None).cast("string")), "ids")).alias("_id"))
+    marker = F.col("_id").isNull()
+    return rows.groupBy("route_id", "day").agg(
+        F.count(F.when(marker, 1)).alias("polls"),
+        F.count(F.when(marker & F.col("ok"), 1)).alias("ok_polls"),
+        F.count(F.when(marker & F.col("ok") & (F.col("n") == 0), 1)).alias("empty_polls"),
+        F.count(F.when(marker & ~F.col("ok"), 1)).alias("failed_polls"),
+        F.coalesce(F.sum(F.when(marker, F.col("n"))), F.lit(0)).cast("bigint").alias("vehicles"),
+        F.count_distinct("_id").alias("distinct_vehicles"),
     )
-    ids = df.where(ok).select("route_id", day.alias("day"), F.explode("elements").alias("_el"))
-    ids = ids.select("route_id", "day", F.get_json_object("_el", "$.id").alias("_id")).where(F.col("_id").isNotNull())
-    distinct = ids.groupBy("route_id", "day").agg(F.count_distinct("_id").alias("distinct_vehicles"))
-    out = counts.join(distinct, ["route_id", "day"], "left")
-    return out.withColumn("distinct_vehicles", F.coalesce("distinct_vehicles", F.lit(0)).cast("bigint"))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
