@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tramline.functions.geo import haversine_m
 from tramline.operators.ordered import running_count, with_previous
+from tramline.session import checkpoint_root
 
 
 def hour_of(c: str | Column) -> Column:
@@ -95,7 +96,8 @@ def report_sessions(reports: DataFrame, gap_seconds: int = 20 * 60) -> DataFrame
 def occupancy_share(reports: DataFrame) -> DataFrame:
     """Occupancy status shares per route among reports that carry the status."""
     carried = reports.where(F.col("occupancyStatus").isNotNull())
-    counts = carried.groupBy("routeId", "occupancyStatus").agg(F.count(F.lit(1)).alias("reports"))
+    checkpoint_root(reports.sparkSession)
+    counts = carried.groupBy("routeId", "occupancyStatus").agg(F.count(F.lit(1)).alias("reports")).checkpoint()
     totals = counts.groupBy("routeId").agg(F.sum("reports").alias("_total"))
     return counts.join(totals, "routeId").select(
         "routeId", "occupancyStatus", "reports", (F.col("reports") / F.col("_total")).cast("double").alias("share")
@@ -104,7 +106,9 @@ def occupancy_share(reports: DataFrame) -> DataFrame:
 
 def busiest(reports: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` buses by reports; a top-k report, so the limit is the feature."""
-    counts = reports.groupBy("id").agg(F.count(F.lit(1)).alias("reports"))
+    # One row per bus, checkpointed so the total and the top list share it.
+    checkpoint_root(reports.sparkSession)
+    counts = reports.groupBy("id").agg(F.count(F.lit(1)).alias("reports")).checkpoint()
     total = counts.agg(F.sum("reports")).scalar()
     top = counts.orderBy(F.col("reports").desc(), F.col("id").asc()).limit(k)
     w = Window.orderBy(F.col("reports").desc(), F.col("id").asc())

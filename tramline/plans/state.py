@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tramline.operators import state as st
 from tramline.operators.graph import connected_components
 from tramline.operators.history import late_reports, mirror_table, state_versions
-from tramline.operators.merge import keyed_merge, precombine_latest
+from tramline.operators.merge import state_order, top_per_key
 from tramline.operators.state import change_images, current_state, latest_positions, report_columns
 from tramline.operators.envelope import ok_changes
 from tramline.session import checkpoint_root
@@ -24,7 +24,11 @@ def _state(spark: SparkSession, data_dir: str, state_path: str | None = None) ->
     else derived in one batch from the whole topic (the same rows)."""
     if state_path:
         return read_state(spark, state_path)
-    return current_state(read_topic(spark, data_dir))
+    # The state has one row per bus and route, so it is checkpointed: readers
+    # that use it twice (self-joins, scalar subqueries) do not parse the
+    # topic twice.
+    checkpoint_root(spark)
+    return current_state(read_topic(spark, data_dir)).checkpoint()
 
 
 def _latest(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
@@ -98,9 +102,11 @@ def keyed_state_merge(spark: SparkSession, data_dir: str, split: dt.datetime = M
     """Upsert the second batch into the state of the first with the arrival rule."""
     changes = ok_changes(read_topic(spark, data_dir))
     cols = st.state_columns()
-    first = changes.where(F.col("timestamp") < F.lit(split)).select(*cols)
-    second = changes.where(F.col("timestamp") >= F.lit(split)).select(*cols)
-    merged = keyed_merge(precombine_latest(first), second, ordering="arrival")
+    tagged = changes.select(*cols, (F.col("timestamp") >= F.lit(split)).alias("_second"))
+    # Each batch reduced per key by event order, in one pass over the topic...
+    reduced = top_per_key(tagged, ["_second", *BUS_STATUS.state_key], state_order())
+    # ...then per key the second batch's row replaces the first batch's.
+    merged = top_per_key(reduced, list(BUS_STATUS.state_key), ["_second"])
     return report_columns(merged)
 
 
