@@ -19,20 +19,25 @@ from tramline.sources.tables import read_table, read_topic
 from tramline.spec import BUS_STATUS
 
 
-def _state(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+def _state(spark: SparkSession, data_dir: str, state_path: str | None = None, shared: bool = False) -> DataFrame:
     """The current state: read from the stored table when its path is given,
-    else derived in one batch from the whole topic (the same rows)."""
+    else derived in one batch from the whole topic (the same rows).
+
+    ``shared``: the caller uses the state in two branches (a self-join or a
+    scalar subquery).  The state has one row per bus and route, so it is then
+    checkpointed and the topic is parsed once rather than once per branch.
+    """
     if state_path:
         return read_state(spark, state_path)
-    # The state has one row per bus and route, so it is checkpointed: readers
-    # that use it twice (self-joins, scalar subqueries) do not parse the
-    # topic twice.
-    checkpoint_root(spark)
-    return current_state(read_topic(spark, data_dir)).checkpoint()
+    state = current_state(read_topic(spark, data_dir))
+    if shared:
+        checkpoint_root(spark)
+        state = state.checkpoint()
+    return state
 
 
-def _latest(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
-    return latest_positions(_state(spark, data_dir, state_path))
+def _latest(spark: SparkSession, data_dir: str, state_path: str | None = None, shared: bool = False) -> DataFrame:
+    return latest_positions(_state(spark, data_dir, state_path, shared))
 
 
 def current_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def live_position_dashboard(spark: SparkSession, data_dir: str, cap: int = 5000,
 
 def route_live_positions(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Live map of the route with the most state rows."""
-    state = _state(spark, data_dir, state_path)
+    state = _state(spark, data_dir, state_path, shared=True)
     return st.route_positions(state, st.busiest_route(state))
 
 
@@ -63,17 +68,17 @@ def route_catalog_positions(spark: SparkSession, data_dir: str, state_path: str
 
 def stale_vehicle_report(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Buses whose last fix is older than 15 minutes at the end of the data."""
-    return st.stale_vehicles(_latest(spark, data_dir, state_path))
+    return st.stale_vehicles(_latest(spark, data_dir, state_path, shared=True))
 
 
 def stale_route_rows(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """State rows left on a bus's earlier route."""
-    return st.stale_route_rows(_state(spark, data_dir, state_path))
+    return st.stale_route_rows(_state(spark, data_dir, state_path, shared=True))
 
 
 def leader_follower_distance(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Distance and time gap from each bus to its leading vehicle's latest position."""
-    return st.leader_distance(_latest(spark, data_dir, state_path))
+    return st.leader_distance(_latest(spark, data_dir, state_path, shared=True))
 
 
 def convoy_chains(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
