@@ -54,3 +54,17 @@ def test_upsert_reads_and_rewrites_only_touched_partitions(spark, sf001, scratch
     assert {d for d in after if after[d] != before[d]} == {f"routeId={one}"}
     pruned = _plan(read_state(spark, path).where(F.col("routeId").isin([one])))
     assert "PartitionFilters: [isnotnull(routeId" in pruned
+
+
+SINGLE_PARSE = [
+    "route_live_positions", "stale_vehicle_report", "stale_route_rows", "leader_follower_distance",
+    "keyed_state_merge", "live_position_dashboard", "late_report_detection", "state_history_versions",
+]
+
+
+@pytest.mark.parametrize("name", SINGLE_PARSE)
+def test_topic_parsed_once_per_job(spark, sf001, name):
+    df = getattr(state, name)(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df).split("+- == Initial Plan ==")[0]
+    assert plan.count("from_json(StructField(payload") <= 1
