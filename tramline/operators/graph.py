@@ -1,33 +1,47 @@
-"""Connected components by iterative label propagation on DataFrames.
+"""Connected components on DataFrames, in a number of rounds that grows with the logarithm of the longest chain.
 
-Each round, every node takes the smallest label among itself and its
-neighbours; rounds repeat until no label changes, however long the chains.
-Every round's labels are checkpointed so that lineage stays short and a lost
-executor recomputes one round, not all of them.
+Every round links each node's neighbours to the smallest node among them, first the larger neighbours, then the smaller
+ones.  This keeps the components and turns each into a star around its smallest node.  Minima are aggregated before they
+are joined, so a node with very many neighbours is no burden for one task.  Each round's links are checkpointed: lineage
+stays short, and a lost executor repeats one round only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramline.session import checkpoint_root
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label each node with the smallest node id of its component.
 
-    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Returns ``id`` and ``component``.
+def _to_smallest(links: DataFrame, moved: Column) -> DataFrame:
+    """Link ``b`` of each (a, b), if ``moved``, and a itself to the smallest node among a and its ``b``."""
+    least = links.groupBy("a").agg(F.min("b").alias("_b")).select(F.col("a").alias("_a"), F.least("_a", "_b").alias("_least"))
+    joined = links.join(least, F.col("a") == F.col("_a"))
+    return joined.where(moved).select(F.col("b").alias("a"), F.col("_least").alias("b"))
+
+
+def stars(edges: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the smallest id) of every node of undirected ``edges`` (src, dst) that is not the smallest."""
+    checkpoint_root(edges.sparkSession)
+    links = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).where("a > b").distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+        before = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links = _to_smallest(both, F.col("b") > F.col("a")).distinct()
+        smallest = links.groupBy("a").agg(F.min("b").alias("b"))
+        links = _to_smallest(links, F.col("b") > F.col("_least")).unionByName(smallest).distinct().checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each node (column ``id``) with the smallest node id of its component, however long its chains are.
+
+    ``edges`` has ``src`` and ``dst`` (undirected).  Returns ``id`` and ``component``.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), F.col("component").alias("offer"))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "id", "left").select("id", F.least("component", F.coalesce("offer", "component")).alias("component"))
-        nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("component", "_old"), "id").where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    found = stars(edges).withColumnRenamed("id", "_id")
+    joined = nodes.select("id").distinct().join(found, F.col("id") == F.col("_id"), "left")
+    return joined.select("id", F.coalesce("component", "id").alias("component"))
