@@ -45,7 +45,7 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], text: str) -> DataFrame
     drawn = drawn.withColumn("_step", step)
     rank = F.log(gamma(F.col("_term"), 2)) - F.col("_scale") * (F.col("_step") - F.col("_offset") + 1)
     sample = (F.xxhash64("_term", "_step").bitwiseAND(F.lit(0xFFFF)) + F.col("_bin") * 0x10000).cast("int")
-    kept = drawn.groupBy(*keys, "_bin").agg(F.min_by(sample, F.struct(rank, F.col("_term"))).alias("_sample"))
+    kept = drawn.groupBy(*keys, "_bin").agg(F.min_by(sample, rank).alias("_sample"))
     return kept.groupBy(*keys).agg(F.sort_array(F.collect_list("_sample")).alias("signature"))
 
 
