@@ -3,7 +3,8 @@
 A text is a bag of words, each weighted by how often it occurs.  Words are dealt into bins by hash; each bin keeps one word and a
 step of its weight, drawn from gamma-distributed values that depend on the word alone.  Two texts keep the same sample in
 a bin with a probability equal to their generalised Jaccard similarity, sum(min(weights)) / sum(max(weights)).  As each
-word is drawn once, not once for each sample, the work grows with the text and not with the fingerprint.
+word is drawn once, not once for each sample, the work grows with the text and not with the fingerprint.  All of it
+happens inside a row, on arrays of longs, and nothing is shuffled.
 
 Equal bags of words have equal fingerprints.  A null text is an empty text; its fingerprint is empty, equal to that of
 another empty text and unlike all others.  Everything here is DataFrame expressions.
@@ -30,23 +31,34 @@ def gamma(term: Column, turn: int) -> Column:
     return -F.log(first * second)
 
 
-def fingerprint_texts(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """Keys and ``signature``, an array of integers, for each row with words; rows are told apart by their keys.
-
-    If ``texts`` is already partitioned by some of the keys, nothing is shuffled.
-    """
-    words = F.explode(F.split(F.lower(text), "[\\x20\\x09-\\x0D]+"))
-    terms = texts.select(*keys, words.alias("_word")).filter("_word != ''").select(*keys, F.xxhash64("_word").alias("_term"))
-    weighted = terms.groupBy(*keys, "_term").agg(F.count("*").alias("_weight"))
-
-    scale, offset = gamma(F.col("_term"), 1), uniforms(F.col("_term"), 3)[0]
-    drawn = weighted.withColumns({"_scale": scale, "_offset": offset, "_bin": F.pmod(F.col("_term"), F.lit(BINS))})
-    step = F.floor(F.log("_weight") / F.col("_scale") + F.col("_offset"))
-    drawn = drawn.withColumn("_step", step)
-    rank = F.log(gamma(F.col("_term"), 2)) - F.col("_scale") * (F.col("_step") - F.col("_offset") + 1)
-    sample = (F.xxhash64("_term", "_step").bitwiseAND(F.lit(0xFFFF)) + F.col("_bin") * 0x10000).cast("int")
-    kept = drawn.groupBy(*keys, "_bin").agg(F.min_by(sample, rank).alias("_sample"))
-    return kept.groupBy(*keys).agg(F.sort_array(F.collect_list("_sample")).alias("signature"))
+def draw(term: Column, weight: Column, scale: Column, offset: Column) -> Column:
+    """One long for a term: its bin (6 bits), its rank in the bin (40 bits; the smallest is kept), and its sample (16 bits)."""
+    # The weight of most terms is 1; their step is 0, as the offset is below 1.
+    step = F.when(weight == 1, F.lit(0).cast("long")).otherwise(F.floor(F.log(weight) / scale + offset))
+    rank = F.log(gamma(term, 2)) - scale * (step - offset + 1)
+    # Ranks lie between -128 and 128, but for chances below one in 10**40.
+    rank = F.least(F.greatest((rank + 128) * (1 << 32), F.lit(0.0)), F.lit(float((1 << 40) - 1))).cast("long")
+    sample = F.xxhash64(term, step).bitwiseAND(F.lit(0xFFFF))
+    return F.shiftleft(F.pmod(term, F.lit(BINS)), 56) + F.shiftleft(rank, 16) + sample
+
+
+def add_signature(texts: DataFrame, text: str, name: str) -> DataFrame:
+    """Add a text's signature: an array of one integer for each bin in use, by rising bin."""
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[\\x20\\x09-\\x0D]+"), "")
+    # The columns are added one by one, so that each array is made once and not again for each of its elements.
+    rows = texts.withColumn("_terms", F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
+    last = F.filter(F.sequence(F.lit(0), F.size("_terms")), lambda i: F.get("_terms", i) != F.coalesce(F.get("_terms", i + 1), F.bitwise_not(F.get("_terms", i))))
+    rows = rows.withColumn("_last", last)
+
+    def weighted(at: Column, number: Column) -> Column:
+        term, before = F.get("_terms", at), F.when(number == 0, -1).otherwise(F.get("_last", number - 1))
+        return F.struct(term.alias("term"), (at - before).alias("weight"), gamma(term, 1).alias("scale"), uniforms(term, 3)[0].alias("offset"))
+
+    drawn = F.transform(F.transform("_last", weighted), lambda t: draw(t["term"], t["weight"], t["scale"], t["offset"]))
+    rows = rows.withColumn("_drawn", F.sort_array(drawn))
+    first = F.filter("_drawn", lambda d, i: (i == 0) | (F.shiftright(d, 56) != F.shiftright(F.get("_drawn", i - 1), 56)))
+    kept = F.transform(first, lambda d: (F.shiftright(d, 56) * 0x10000 + d.bitwiseAND(F.lit(0xFFFF))).cast("int"))
+    return rows.withColumn(name, kept).drop("_terms", "_last", "_drawn")
 
 
 def written(signature: Column) -> Column:
