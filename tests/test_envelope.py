@@ -61,6 +61,9 @@ def test_crafted_messages(spark):
         (env({k: v for k, v in good.items() if k != "event_time"}), "missing_required"),
         (env({**good, "occupancyStatus": "FULL"}), "ok"),
         (env(good, op="r"), "ok"),
+        (env(good) + " oops", "malformed"),
+        (env(good) + "," + env(good), "malformed"),
+        ("\n" + env(good), "ok"),
         (env({**good, "source_extra": {"nested": [1]}}), "ok"),
     ]
     rows = [(None if v is None else (v if isinstance(v, bytes) else v.encode()), "fleetcdc.transit.bus_status", 0, i, None, 0) for i, (v, _) in enumerate(cases)]

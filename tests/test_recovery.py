@@ -1,5 +1,7 @@
 """Crashes before and during publishing a batch; the replay restores the uninterrupted table."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +51,38 @@ def test_replay_after_crash_matches_uninterrupted(spark, data_dir, scratch, monk
     monkeypatch.setattr(sink, "partitioned_write", real_write)
     sink.upsert_batch(spark, second, 1, path)
     assert _table(spark, path) == _table(spark, clean)
+
+
+def test_replay_restores_a_partition_removed_while_publishing(spark, data_dir, scratch, monkeypatch):
+    rows = _rows(spark, data_dir)
+    first, second = rows.where(F.col("record_id") % 2 == 0), rows.where(F.col("record_id") % 2 == 1)
+    clean, path = f"{scratch}/clean", f"{scratch}/crashed"
+    for target in (clean, path):
+        sink.upsert_batch(spark, first, 0, target)
+    sink.upsert_batch(spark, second, 1, clean)
+    real_write = sink.partitioned_write
+
+    def failing_write(df, target, partition_by, mode="overwrite"):
+        if target == path:
+            # The old partition is gone and the new one not there yet.
+            gone = next(d for d in sorted(os.listdir(path)) if d.startswith("routeId="))
+            os.rename(f"{path}/{gone}", f"{scratch}/gone")
+            raise Crash("publishing interrupted")
+        real_write(df, target, partition_by, mode)
+
+    monkeypatch.setattr(sink, "partitioned_write", failing_write)
+    with pytest.raises(Crash):
+        sink.upsert_batch(spark, second, 1, path)
+    monkeypatch.setattr(sink, "partitioned_write", real_write)
+    sink.upsert_batch(spark, second, 1, path)
+    assert _table(spark, path) == _table(spark, clean)
+
+
+def test_a_new_query_does_not_publish_the_staging_of_an_old_one(spark, sf001, scratch, monkeypatch):
+    rows = _rows(spark, sf001)
+    first, second = rows.where(F.col("record_id") % 2 == 0), rows.where(F.col("record_id") % 2 == 1)
+    for target, ids in ((f"{scratch}/clean", (0, 1)), (f"{scratch}/restarted", (0, 0))):
+        for query, part, batch in zip("ab", (first, second), ids):
+            monkeypatch.setattr(sink, "_query_id", lambda _, query=query: query)
+            sink.upsert_batch(spark, part, batch, target)
+    assert _table(spark, f"{scratch}/restarted") == _table(spark, f"{scratch}/clean")

@@ -1,5 +1,6 @@
 """Current state, merges and the streaming upsert against the plain-Python model."""
 
+import glob
 import os
 import time
 from collections import Counter
@@ -71,7 +72,7 @@ def test_stream_upsert_is_batch_invariant_across_restart(spark, data_dir, scratc
     os.rename(hidden, paths[2])
     got = streams.run_state_stream(spark, landing, run, "event_time", None, max_files=1)
     assert _state_rows(got) == _model_rows(model.current_state(data_dir).values())
-    assert len(os.listdir(f"{run}/table/_staging")) == 3
+    assert len(glob.glob(f"{run}/table/_staging/query=*/batch=*")) == 3
 
 
 def _arrival_model(data_dir, batches):

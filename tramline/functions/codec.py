@@ -60,8 +60,14 @@ def boolean_to_flag(c: Column | str) -> Column:
     return F.when(c, F.lit(1)).when(~c, F.lit(0)).cast("smallint")
 
 
+# Years 1 to 9999, in milliseconds since 1970.
+TIMESTAMP_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def millis_to_timestamp(c: Column | str) -> Column:
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds -> timestamp; null outside the years that a timestamp can hold."""
+    c = _col(c)
+    return F.when(c.between(*TIMESTAMP_MILLIS), F.timestamp_millis(c))
 
 
 def timestamp_to_millis(c: Column | str) -> Column:

@@ -80,7 +80,10 @@ def parse_envelopes(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFr
     df = messages.withColumn("utf8_ok", is_utf8("value"))
     # Only invalid values pay for the repair; valid ones are parsed as they are.
     text = F.when(F.col("utf8_ok"), F.col("value").cast("string")).otherwise(utf8_text("value"))
-    df = once(df, F.from_json(text, envelope_schema()), "_env")
+    # The parser stops behind the first object; within brackets, a value with anything else behind it is no array of one.
+    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    df = once(df, F.from_json(bracketed, T.ArrayType(envelope_schema())), "_all")
+    df = df.withColumn("_env", F.when(F.size("_all") == 1, F.get("_all", F.lit(0))))
     df = df.select(
         *messages.columns,
         "utf8_ok",

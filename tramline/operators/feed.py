@@ -41,7 +41,10 @@ def feed_bodies(responses: DataFrame) -> DataFrame:
     ``elements`` is null when the body is not a JSON array; ``objects`` tells
     whether every element is an object.
     """
-    df = once(responses, F.from_json("body", T.ArrayType(T.StringType())), "elements")
+    # Within brackets, text behind the array shows as a parse error or a second element.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(T.ArrayType(T.StringType())))
+    df = once(responses, bodies, "_all")
+    df = df.withColumn("elements", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
     return df.withColumn("objects", F.forall("elements", lambda e: e.startswith("{")))
 
 
@@ -58,7 +61,7 @@ def _vehicle_fields(element: Column, v: Column) -> list[Column]:
     for n in _INT_MEMBERS:
         out[n] = v[n]
     for n in _NUM_MEMBERS:
-        out[n] = F.when(_member_kind_ok(element, n, False), v[n].cast(T.DecimalType(12, 8)))
+        out[n] = F.when(_member_kind_ok(element, n, False), v[n].try_cast(T.DecimalType(12, 8)))
     return [out[n].alias(n) for n in FEED_COLUMNS]
 
 

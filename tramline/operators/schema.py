@@ -43,7 +43,10 @@ def json_object_texts(messages: DataFrame) -> DataFrame:
     """
     text = utf8_text("value")
     df = messages.select(text.alias("value"))
-    valid = F.try_parse_json("value").isNotNull() & F.ltrim("value").startswith("{")
+    # Within brackets, text behind the object or a second object shows.
+    parsed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    alone = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    valid = alone & F.col("value").rlike(r"^\s*\{")
     return df.where(valid).select(F.regexp_replace("value", r"[\r\n]", " ").alias("value"))
 
 

@@ -3,10 +3,10 @@
 Each batch touches only the partitions (routes) it has rows for.  Those
 partitions are read with partition pruning, merged with the batch, written
 complete to a staging folder named for the batch, and then published into
-the table with dynamic partition overwrite.  A replay of the same batch
-finds the complete staging folder and publishes it again, so a crash while
-partitions are being swapped cannot lose rows, and replaying a batch leaves
-the table unchanged.  There is one writer per table; readers get no snapshot
+the table with dynamic partition overwrite.  A replay of the same batch of the
+same streaming query finds the complete staging folder and publishes it
+again, so a crash while partitions are being swapped cannot lose rows, and
+replaying a batch leaves the table unchanged.  There is one writer per table; readers get no snapshot
 isolation across partitions.
 """
 
@@ -41,7 +41,9 @@ def partitioned_write(df: DataFrame, path: str, partition_by: list[str], mode: s
     partition value over several tasks and merges small ones, instead of one
     task per value.
     """
-    writer = df.hint("rebalance", *partition_by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = df.hint("rebalance", *partition_by).write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
 
 
@@ -52,6 +54,11 @@ def _complete_staging(spark: SparkSession, batch_dir: str) -> str | None:
     return None
 
 
+def _query_id(spark: SparkSession) -> str:
+    """The streaming query whose batch is being handled; batch ids start again at 0 with each new query."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -71,7 +78,7 @@ def merge_batch(
     read (partition pruning) and rewritten.
     """
     part = partition_by[0]
-    batch_dir = f"{path}/_staging/batch={batch_id}"
+    batch_dir = f"{path}/_staging/query={_query_id(spark)}/batch={batch_id}"
     staged = _complete_staging(spark, batch_dir)
     if staged is None:
         latest = top_per_key(batch.select(*schema.names), keys, order).persist()
@@ -85,7 +92,8 @@ def merge_batch(
         else:
             merged = top_per_key(current.unionByName(latest), keys, order)
         staged = f"{batch_dir}/attempt={uuid.uuid4().hex}"
-        partitioned_write(merged, staged, partition_by)
+        # Only a write to a new folder leaves the _SUCCESS file by which a replay knows that staging was complete.
+        partitioned_write(merged, staged, partition_by, mode="errorifexists")
         latest.unpersist()
     staged_rows = spark.read.schema(schema).parquet(staged)
     values = [r[0] for r in staged_rows.select(part).distinct().collect()]

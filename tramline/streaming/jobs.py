@@ -11,9 +11,9 @@ deployment passes a processing-time trigger and runs until stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,22 +93,24 @@ def print_rows(stream: DataFrame, prefix: str = "This is a string: ") -> DataFra
     return stream.select("topic", "partition", "offset", F.concat(F.lit(prefix), utf8_text("value")).alias("line"))
 
 
-def start_console_print(stream: DataFrame, checkpoint: str, rows_per_batch: int = 20, trigger: dict | None = None, copy_to: str | None = None) -> StreamingQuery:
-    """Print job: prefixed lines on the console, untruncated.
+def _print_lines(rows: Iterable[Row]) -> None:
+    for row in rows:
+        print(row["line"], flush=True)
+
+
+def start_console_print(stream: DataFrame, checkpoint: str, trigger: dict | None = None, copy_to: str | None = None) -> StreamingQuery:
+    """Print job: every message as a prefixed line, on the console of the executor that holds it.
 
     With ``copy_to`` each batch is also kept as Parquet under its batch id,
     which is how the delivered rows can be checked afterwards.
     """
-    lines = print_rows(stream)
-    if copy_to is None:
-        writer = lines.writeStream.format("console").option("truncate", "false").option("numRows", str(rows_per_batch))
-        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.show(rows_per_batch, truncate=False)
-        write_batch_folder(batch, copy_to, batch_id)
+        batch.select("line").foreachPartition(_print_lines)
+        if copy_to is not None:
+            write_batch_folder(batch, copy_to, batch_id)
 
-    return foreach_batch_sink(lines, deliver, "topic_print", checkpoint, trigger)
+    return foreach_batch_sink(print_rows(stream), deliver, "topic_print", checkpoint, trigger)
 
 
 def jdbc_rows(stream: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
