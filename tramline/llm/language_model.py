@@ -230,7 +230,7 @@ def score_texts(texts: DataFrame, key: str, text: str, counts: DataFrame, corpus
                 pad = len(text_of)
                 columns = {
                     "row": np.concatenate([row, row[text_of]]), "word": np.concatenate([row, rare_word]), "times": np.concatenate([np.zeros(rows, np.int64), times]),
-                }
+                }
                 own = {"n_tokens": pa.array(n), "n_known": pa.array(known), "base_score": pa.array(base), "score": pa.array(score), "key": batch["key"].slice(at, rows)}
                 arrays = [pa.array(c) for c in columns.values()] + [pa.concat_arrays([c, pa.nulls(pad, c.type)]) for c in own.values()]
                 yield pa.RecordBatch.from_arrays(arrays, [*columns, *own])
@@ -248,5 +248,5 @@ def score_texts(texts: DataFrame, key: str, text: str, counts: DataFrame, corpus
         F.max("key").alias(key), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.coalesce(F.sum(F.when(seen.isNotNull(), F.col("times"))), F.lit(0))).alias("n_known"),
         (F.max("base_score") + rare).alias("base_score"), (F.max("score") + rare).alias("score"),
-    )
+    )
     return whole.drop("row")

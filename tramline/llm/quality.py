@@ -28,7 +28,7 @@ KINDS = np.array(
         else 4 if b in (9, 32) else 5 if b in (10, 13) else 7 if b > 32 else 0
         for b in range(256)
     ]
-)
+)
 STATISTICS = 8 + 4
 
 
