@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tramline.functions.codec import millis_to_timestamp
+from tramline.operators.envelope import classify
 from tramline.operators.feed import parse_responses
-from tramline.operators.schema import json_object_texts
+from tramline.operators.schema import infer_schema_merged, json_object_texts, leaf_paths
 
 
 def test_epochs_beyond_timestamps_are_null(spark):
@@ -26,3 +27,19 @@ def test_only_lone_objects_count_as_json_objects(spark):
     values = ['{"a":1}', '\n {"a":2}', '{"a":3} oops', '{"a":4},{"a":5}', "[1]", "7"]
     df = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
     assert sorted(r["value"].strip() for r in json_object_texts(df).collect()) == ['{"a":1}', '{"a":2}']
+
+
+def test_an_empty_fraction_is_no_integer(spark):
+    values = ['{"a": 5.0, "b": 5, "c": [1, 2.0], "in [1.0] s": 1, "d": "at 5.0, or"}', '{"a": 7, "b": 8, "e": {"f": -3.00}}']
+    schema = infer_schema_merged(spark.createDataFrame([(v,) for v in values], "value string"))
+    want = {("a",): "double", ("b",): "bigint", ("c",): "double", ("in [1.0] s",): "bigint", ("d",): "string", ("e", "f"): "double"}
+    assert {tuple(path): kind for path, kind in leaf_paths(schema)} == want
+
+
+def test_only_own_members_of_an_image_are_checked(spark):
+    # Made-up messages: a column's name inside an unknown nested member, then the column itself with the wrong type.
+    images = ['{"id":1,"routeId":2,"event_time":3,"extra":{"id":"x","directionId":4}}', '{"id":"x","routeId":2,"event_time":3}',
+              '{"id":1,"routeId":2,"event_time":3,"directionId":4}', '{"id":1.0,"routeId":2,"event_time":3}']
+    rows = [(i, ('{"payload":{"op":"c","after":' + image + "}}").encode()) for i, image in enumerate(images)]
+    got = classify(spark.createDataFrame(rows, "offset long, value binary")).select("offset", "class", "after.directionId").collect()
+    assert sorted(tuple(r) for r in got) == [(0, "ok", None), (1, "malformed", None), (2, "malformed", None), (3, "malformed", None)]

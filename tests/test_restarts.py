@@ -8,7 +8,7 @@ from tests.test_state import _land
 from tramline.operators.reports import report_sessions
 from tramline.plans import state, streams
 from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, mirror_schema
-from tramline.sinks.table import read_table_at
+from tramline.sinks.table import read_table_at, table_location
 from tramline.streaming import jobs
 from tramline.streaming.source import landed_topic_stream
 
@@ -78,3 +78,22 @@ def test_replay_positions_are_recorded_once(spark, data_dir, scratch):
     again = streams.topic_replay_from_position(spark, data_dir, run=run).count()
     assert again == first
     assert sorted(tuple(r) for r in spark.read.parquet(f"{run}/start_positions").collect()) == positions
+
+
+def test_upserts_go_on_from_a_rebuilt_table(spark, data_dir, scratch):
+    landing, table = f"{scratch}/landing", "tramline.rebuilt_state"
+    paths = _land(data_dir, landing, 2)
+    held = f"{scratch}/held-back.parquet"
+    os.rename(paths[1], held)
+
+    def run():
+        stream = landed_topic_stream(spark, landing, 1)
+        jobs.start_state_upsert(spark, stream, f"{scratch}/table", f"{scratch}/ck", f"{scratch}/bad", table=table).awaitTermination()
+
+    run()
+    want = _rows(streams.bus_state_backfill(spark, data_dir, table), ["record_id", "id", "routeId"])
+    rebuilt = table_location(spark, table)
+    os.rename(held, paths[1])
+    run()
+    assert table_location(spark, table) == rebuilt
+    assert _rows(spark.table(table), ["record_id", "id", "routeId"]) == want

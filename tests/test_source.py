@@ -154,6 +154,17 @@ def test_feed_parse_and_ingest(spark, data_dir):
     assert {r.record_id: (r.id, r.routeId, r.directionId, r.predictable, r.secsSinceReport, r.kph, r.heading, r.lat, r.lon, r.leadingVehicleId) for r in ingested} == expect
 
 
+def test_repeated_ingestion_adds_nothing(spark, data_dir, scratch):
+    log, rejects = f"{scratch}/log", f"{scratch}/rejects"
+    first = source.feed_ingest_to_log(spark, data_dir, log, rejects).count()
+    turned_down = spark.read.parquet(rejects).count()
+    assert first > 0
+    assert source.feed_ingest_to_log(spark, data_dir, log, rejects).count() == 0
+    stored = spark.read.parquet(log)
+    assert stored.count() == stored.select("record_id").distinct().count() == first
+    assert spark.read.parquet(rejects).count() == turned_down
+
+
 def test_poll_health(spark, data_dir):
     per = {}
     for resp in model.rows(data_dir, "feed_responses"):

@@ -12,6 +12,8 @@ later filters.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 
 from tramline.functions.codec import decode_wire
 from tramline.functions.text import is_utf8, utf8_text
-from tramline.spec import BUS_STATUS, LOG_POSITION, SOURCE_SCHEMA, TableSpec
+from tramline.spec import BUS_STATUS, LOG_POSITION, SOURCE_SCHEMA, TableSpec, WireColumn
 
 OPS = ("c", "u", "d", "r")
 TOMBSTONE, MALFORMED, DELETE, MISSING_REQUIRED, OK = "tombstone", "malformed", "delete", "missing_required", "ok"
@@ -62,9 +64,25 @@ def _wrong_type_pattern(spec: TableSpec) -> str:
     return "|".join(parts)
 
 
-def _image_wrong_type(image_json: Column, spec: TableSpec) -> Column:
-    not_object = ~image_json.startswith("{")
-    return F.coalesce(not_object | image_json.rlike(_wrong_type_pattern(spec)), F.lit(False))
+def _suspect_members(image_json: Column, spec: TableSpec) -> Column:
+    """An image's own members in their JSON types, for the few images that the pattern finds; else null.
+
+    The pattern also matches members of nested objects, which do not matter.
+    """
+    members = T.StructType([T.StructField(n, T.VariantType()) for n in spec.names])
+    return F.when(image_json.rlike(_wrong_type_pattern(spec)), F.from_json(image_json, members))
+
+
+def _wrong(members: Column, column: WireColumn) -> Column:
+    """Whether the member of that name holds another JSON type than its wire type."""
+    kind = F.schema_of_variant(members[column.name])
+    return F.coalesce(~kind.isin("VOID", "BIGINT" if column.wire_is_integer else "STRING"), F.lit(False))
+
+
+def _image_wrong_type(image_json: Column, members: Column, spec: TableSpec) -> Column:
+    """Whether the image is no object or one of its fields holds another JSON type."""
+    own = reduce(or_, [_wrong(members, c) for c in spec.columns])
+    return F.coalesce(~image_json.startswith("{"), F.lit(False)) | (members.isNotNull() & own)
 
 
 def parse_envelopes(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
@@ -97,19 +115,21 @@ def parse_envelopes(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFr
     images = F.struct(
         F.from_json("before_json", wire).alias("before"),
         F.from_json("after_json", wire).alias("after"),
-        _image_wrong_type(F.col("before_json"), spec).alias("before_bad"),
-        _image_wrong_type(F.col("after_json"), spec).alias("after_bad"),
+        _suspect_members(F.col("before_json"), spec).alias("before_members"),
+        _suspect_members(F.col("after_json"), spec).alias("after_members"),
     )
     df = once(df, images, "_img")
+    before_bad = _image_wrong_type(F.col("before_json"), F.col("_img.before_members"), spec)
+    after_bad = _image_wrong_type(F.col("after_json"), F.col("_img.after_members"), spec)
     return df.select(
         *[c for c in df.columns if c != "_img"],
-        _strict(F.col("_img.before"), F.col("before_json"), F.col("_img.before_bad"), spec).alias("before"),
-        _strict(F.col("_img.after"), F.col("after_json"), F.col("_img.after_bad"), spec).alias("after"),
-        (~(F.col("_img.before_bad") | F.col("_img.after_bad"))).alias("images_typed"),
+        _strict(F.col("_img.before"), F.col("_img.before_members"), spec).alias("before"),
+        _strict(F.col("_img.after"), F.col("_img.after_members"), spec).alias("after"),
+        (~(before_bad | after_bad)).alias("images_typed"),
     )
 
 
-def _strict(image: Column, image_json: Column, bad: Column, spec: TableSpec) -> Column:
+def _strict(image: Column, members: Column, spec: TableSpec) -> Column:
     """Null the text fields that hold another JSON type.
 
     The JSON reader turns a number into text for a string field; integer
@@ -120,10 +140,9 @@ def _strict(image: Column, image_json: Column, bad: Column, spec: TableSpec) ->
     for c in spec.columns:
         value = image[c.name]
         if not c.wire_is_integer:
-            wrong = image_json.rlike(f'[{{,]"{re.escape(c.name)}":[^"n]')
-            value = F.when(~wrong, value)
+            value = F.when(~_wrong(members, c), value)
         fields.append(value.alias(c.name))
-    return F.when(~bad, image).otherwise(F.when(image.isNotNull(), F.struct(*fields)))
+    return F.when(members.isNull(), image).otherwise(F.when(image.isNotNull(), F.struct(*fields)))
 
 
 def message_class(spec: TableSpec = BUS_STATUS) -> Column:

@@ -123,7 +123,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 def to_report_rows(vehicles: DataFrame, next_record_id: Column) -> DataFrame:
     """Feed vehicles as report rows: consecutive record ids in poll order and whole-second insert times.
 
-    Rows are numbered within minutes of polling and offset by the sizes of the
+    ``response_id`` names the poll that a row came from.  Rows are numbered within minutes of polling and offset by the sizes of the
     earlier minutes, so no single task numbers the whole feed.
     """
     d = sequence_numbers(
@@ -131,7 +131,7 @@ def to_report_rows(vehicles: DataFrame, next_record_id: Column) -> DataFrame:
     )
     return d.select(
         "record_id", "id", "routeId", "directionId", "predictable", "secsSinceReport", "kph", "heading", "lat", "lon",
-        "leadingVehicleId", F.date_trunc("second", "polled_at").alias("event_time"),
+        "leadingVehicleId", F.date_trunc("second", "polled_at").alias("event_time"), "response_id",
     )
 
 

@@ -121,19 +121,26 @@ def _struct_ddl(variant_type: str) -> str:
     return "".join(parts)
 
 
+# Digits put behind an empty fraction (5.0), which would otherwise count as an integer.
+_FRACTION_MARK = "0271828"
+
+
 def infer_schema_merged(texts: DataFrame) -> T.StructType:
     """Schema of every JSON object in ``texts.value``, merged in one aggregation.
 
     Each value is parsed to a variant and ``schema_of_variant_agg`` merges the
     types with partial aggregation, so nothing is written: integers stay
     bigint, integers mixed with other numbers widen, any other mix (including
-    object against leaf) is variant and reads as text.
+    object against leaf) is variant and reads as text.  A number written with
+    a fraction is no integer, also when the fraction is zero.
     """
-    merged = texts.select(F.try_parse_json("value").alias("_v")).where(F.col("_v").isNotNull())
+    marked = F.regexp_replace("value", r"([:\[,]\s*-?[0-9]+\.0+)(?=\s*[,\]}])", f"$1{_FRACTION_MARK}")
+    merged = texts.select(F.try_parse_json(marked).alias("_v")).where(F.col("_v").isNotNull())
     type_text = merged.agg(F.schema_of_variant_agg("_v")).collect()[0][0]
     if not type_text:
         return T.StructType([])
-    return T.DataType.fromDDL(_struct_ddl(type_text))
+    # Member names may hold such a number too.
+    return T.DataType.fromDDL(_struct_ddl(type_text.replace(_FRACTION_MARK, "")))
 
 
 def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -9,6 +9,7 @@ from tramline.operators import feed, source
 from tramline.session import new_run_dir
 from tramline.sources.tables import read_table
 from tramline.spec import BUS_STATUS
+from tramline.streaming.fs import exists
 
 
 def report_log_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,21 +88,35 @@ def feed_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_log_reconcile(feed.parse_responses(_responses(spark, data_dir)), read_table(spark, data_dir, "report_log"))
 
 
+def _not_stored(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
+    """Responses that left no row in the table at ``path``."""
+    if not exists(spark, path):
+        return responses
+    stored = spark.read.parquet(path).select(F.col("response_id").alias("_stored")).distinct()
+    return responses.join(stored, F.col("response_id").eqNullSafe(F.col("_stored")), "left_anti")
+
+
 def feed_ingest_to_log(spark: SparkSession, data_dir: str, log_dir: str | None = None, rejects_dir: str | None = None) -> DataFrame:
     """Feed polls turned into report rows and appended to a report table.
 
-    Record ids continue from the greatest one in the report log.  Rows are
-    appended to ``log_dir`` and rejected responses, with a reason, written
-    to ``rejects_dir`` (new folders of the checkpoint root by default).  The
-    appended rows are returned, read back from the table.
+    Record ids continue from the greatest one in the report log and the
+    table.  Rows are appended to ``log_dir`` and rejected responses, with a
+    reason, to ``rejects_dir`` (new folders of the checkpoint root by
+    default).  Responses stored by an earlier run are left out, so a repeated
+    run adds nothing.  The rows of this run are returned, read back from the
+    table.
     """
     run = new_run_dir(spark, "feed_ingest") if (log_dir is None or rejects_dir is None) else None
     log_dir = log_dir or f"{run}/report_log"
     rejects_dir = rejects_dir or f"{run}/rejected"
     responses = _responses(spark, data_dir)
-    log = read_table(spark, data_dir, "report_log")
-    next_id = F.coalesce(log.agg(F.max(BUS_STATUS.record_key)).scalar(), F.lit(0)) + 1
-    rows = feed.to_report_rows(feed.parse_responses(responses), next_id)
+    key = BUS_STATUS.record_key
+    ids = read_table(spark, data_dir, "report_log").select(key)
+    if exists(spark, log_dir):
+        ids = ids.unionByName(spark.read.parquet(log_dir).select(key))
+    next_id = (ids.agg(F.max(key)).first()[0] or 0) + 1
+    fresh = _not_stored(spark, responses, log_dir)
+    rows = feed.to_report_rows(feed.parse_responses(fresh), F.lit(next_id).cast("bigint"))
     rows.write.mode("append").parquet(log_dir)
-    feed.rejected_responses(responses).write.mode("append").parquet(rejects_dir)
-    return spark.read.parquet(log_dir).where(F.col(BUS_STATUS.record_key) >= next_id)
+    feed.rejected_responses(_not_stored(spark, responses, rejects_dir)).write.mode("append").parquet(rejects_dir)
+    return spark.read.parquet(log_dir).where(F.col(key) >= next_id).drop("response_id")

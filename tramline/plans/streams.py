@@ -19,7 +19,7 @@ from tramline.operators.reports import report_sessions
 from tramline.operators.state import partition_inventory, state_columns
 from tramline.operators.topic import start_positions
 from tramline.session import new_run_dir
-from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, mirror_schema
+from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, THROUGHPUT_SCHEMA, mirror_schema
 from tramline.sinks.table import partition_sync, read_state, read_table_at, replace_table
 from tramline.sources.tables import read_topic, table_path
 from tramline.spec import BUS_STATUS, TOPIC_SCHEMA
@@ -144,22 +144,11 @@ def vehicle_report_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute throughput per topic; windows still open when the topic is drained are added from the source."""
+    """One-minute throughput per topic over every row, however late, with the windows still open when the topic is drained."""
     run = new_run_dir(spark, "throughput")
-    q = jobs.start_throughput(_stream(spark, data_dir), f"{run}/windows", f"{run}/checkpoint")
+    q = jobs.start_throughput(_stream(spark, data_dir), f"{run}/throughput", f"{run}/checkpoint")
     q.awaitTermination()
-    emitted = spark.read.schema("topic string, window_start timestamp, messages bigint, tombstones bigint, value_bytes bigint").parquet(f"{run}/windows")
-    # Windows ending after the final watermark stay open in the state store;
-    # a bounded run adds them from the rows that fall in them.
-    progress = q.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    open_from = F.to_timestamp(F.lit(mark)) if mark else F.lit(None).cast("timestamp")
-    floor = F.coalesce(open_from, F.lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)))
-    rows = read_topic(spark, data_dir).where(F.col("timestamp") > floor - F.expr("INTERVAL 1 MINUTE"))
-    tail = jobs.throughput_windows(rows).where(
-        F.col("window_start") + F.expr("INTERVAL 1 MINUTE") > floor
-    )
-    return emitted.unionByName(tail.join(emitted.select("topic", "window_start"), ["topic", "window_start"], "left_anti"))
+    return jobs.throughput_totals(read_table_at(spark, f"{run}/throughput/counts", THROUGHPUT_SCHEMA))
 
 
 REPLAY_START = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)

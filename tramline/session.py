@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     # A JSON field of the wrong type becomes null and the record keeps its
     # other fields; classification and flattening rely on it.
     "spark.sql.json.enablePartialResults": "true",
+    # Seen record ids and window counts grow with the topic: keep them on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpoints written to cut lineage are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

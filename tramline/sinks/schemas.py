@@ -19,6 +19,19 @@ ROUTE_ACTIVITY_SCHEMA = T.StructType(
     ]
 )
 
+THROUGHPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("tombstones", T.LongType()),
+        T.StructField("value_bytes", T.LongType()),
+        T.StructField("last_sent", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 
 def mirror_schema(spec: TableSpec = BUS_STATUS) -> T.StructType:
     pos = [T.StructField(p, SOURCE_SCHEMA[p].dataType) for p in LOG_POSITION]

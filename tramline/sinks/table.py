@@ -133,7 +133,10 @@ def upsert_batch(
     return values
 
 
-def _location(spark: SparkSession, table: str) -> str | None:
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """Folder of a catalog table; null without such a table."""
+    if not spark.catalog.tableExists(table):
+        return None
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
         if row[0] == "Location":
             return row[1]
@@ -149,8 +152,8 @@ def catalog_sync(spark: SparkSession, table: str, path: str, spec: TableSpec = B
     db = table.split(".")[0] if "." in table else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    if spark.catalog.tableExists(table):
-        loc = _location(spark, table) or ""
+    loc = table_location(spark, table)
+    if loc is not None:
         if loc.rstrip("/").replace("file:", "") == path.rstrip("/").replace("file:", ""):
             return
         spark.sql(f"DROP TABLE {table}")
@@ -161,13 +164,14 @@ def catalog_sync(spark: SparkSession, table: str, path: str, spec: TableSpec = B
 
 
 def partition_sync(spark: SparkSession, table: str, column: str, values: list | None = None) -> None:
-    """Register partitions: the given values, or all folders found (a full repair)."""
+    """Register partitions: the given values, or all folders found, dropping entries without one (a full repair)."""
     if values is None:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     elif values:
-        specs = " ".join(f"PARTITION (`{column}` = {int(v)})" for v in values if v is not None)
+        known = [v for v in values if v is not None]
+        specs = " ".join(f"PARTITION (`{column}` = :v{i})" for i in range(len(known)))
         if specs:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}", {f"v{i}": v for i, v in enumerate(known)})
     spark.catalog.refreshTable(table)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,9 +22,10 @@ from tramline.operators.envelope import classify, flatten_image, log_position, o
 from tramline.operators.history import mirror_changes
 from tramline.operators.state import state_columns
 from tramline.operators.topic import replay_after_positions
-from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, mirror_schema
-from tramline.sinks.table import merge_batch, partitioned_write, upsert_batch
+from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, THROUGHPUT_SCHEMA, mirror_schema
+from tramline.sinks.table import catalog_sync, merge_batch, read_table_at, table_location, upsert_batch
 from tramline.spec import BUS_STATUS, LOG_POSITION, TableSpec
+from tramline.streaming.fs import exists
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -37,7 +38,7 @@ def foreach_batch_sink(stream: DataFrame, fn: Callable[[DataFrame, int], None],
 
 def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch's rows under ``batch_id=<id>``; a replay rewrites only that folder."""
-    partitioned_write(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def state_upsert_batch_fn(
@@ -52,7 +53,9 @@ def state_upsert_batch_fn(
             bad = slim.where(F.col("class") != "ok").select("topic", "partition", "offset", "timestamp", "class", "value")
             write_batch_folder(bad, quarantine, batch_id)
             rows = slim.where((F.col("class") == "ok") & F.col("op").isin("c", "r", "u")).select(*state_columns(spec))
-            upsert_batch(spark, rows, batch_id, path, spec, ordering, table)
+            # A rebuild may have moved the table since the last batch; the catalog knows where it is.
+            stored = (table_location(spark, table) if table else None) or path
+            upsert_batch(spark, rows, batch_id, stored, spec, ordering, table)
         finally:
             slim.unpersist()
 
@@ -82,7 +85,13 @@ def start_state_upsert(
     trigger: dict | None = None,
     name: str = "bus_state_upsert",
 ) -> StreamingQuery:
-    """The main job: keep one current row per state key in a partitioned table."""
+    """The main job: keep one current row per state key in a partitioned table.
+
+    A new ``path`` takes over the catalog entry ``table``; from then on the
+    job writes wherever the entry points, so it goes on from a rebuilt table.
+    """
+    if table and not exists(spark, path):
+        catalog_sync(spark, table, path, spec)
     msgs = stream.where(F.col("topic") == spec.topic)
     fn = state_upsert_batch_fn(spark, path, quarantine, spec, ordering, table)
     return foreach_batch_sink(msgs, fn, name, checkpoint, trigger)
@@ -208,8 +217,8 @@ def route_activity_rollup(table: DataFrame) -> DataFrame:
 
 
 def start_report_store(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, spec: TableSpec = BUS_STATUS) -> StreamingQuery:
-    """Keep the inserted reports, each record once, as a table partitioned by day."""
-    reports = inserted_report_stream(stream, spec).withColumn("day", F.to_date("event_time"))
+    """Keep the inserted reports as they arrive; readers count each record id once, so the job holds no state."""
+    reports = ok_changes(stream, spec, ("c", "r")).select(*state_columns(spec))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         write_batch_folder(batch, path, batch_id)
@@ -236,21 +245,57 @@ def start_mirror(stream: DataFrame, path: str, checkpoint: str, bucket_size: int
     return foreach_batch_sink(changes, apply, "report_mirror", checkpoint, trigger)
 
 
-def throughput_windows(stream: DataFrame, window: str = "1 minute", allowance: str = "10 minutes") -> DataFrame:
-    """Messages, tombstones and value bytes per topic and window of send time."""
-    w = stream.withWatermark("timestamp", allowance).groupBy("topic", F.window("timestamp", window).alias("w"))
-    out = w.agg(
+def throughput_windows(messages: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Messages, tombstones and value bytes per topic and window of send time, with the last send time."""
+    out = messages.groupBy("topic", F.window("timestamp", window).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
         F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.max("timestamp").alias("last_sent"),
     )
-    return out.select("topic", F.col("w.start").alias("window_start"), "messages", "tombstones", "value_bytes")
+    return out.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages", "tombstones", "value_bytes", "last_sent")
 
 
-def start_throughput(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, **kw) -> StreamingQuery:
-    """Emit each window once its allowance has passed (append mode) to a Parquet sink."""
-    q = throughput_windows(stream, **kw).writeStream.format("parquet").outputMode("append")
-    return q.option("checkpointLocation", checkpoint).option("path", path).trigger(**(trigger or AVAILABLE_NOW)).start()
+def throughput_totals(counts: DataFrame) -> DataFrame:
+    """Add up partial counts of the same topic and window."""
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("messages", "tombstones", "value_bytes")]
+    return counts.groupBy("topic", "window_start").agg(*sums)
+
+
+def start_throughput(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, window: str = "1 minute", allowance: str = "10 minutes") -> StreamingQuery:
+    """Emit each window once its allowance has passed; rows that arrive later follow as corrections.
+
+    ``path/counts`` keeps the partial counts of every batch, so their sum
+    (``throughput_totals``) covers every row, those of open windows included.
+    ``path/windows`` gets a window's total in the batch that closes it, and
+    the counts of later rows in the batches that bring them: a reader adds up
+    what it finds per window.  A window closes when the newest send time is
+    ``allowance`` past its end.
+    """
+    spark = stream.sparkSession
+
+    def newest(batch_id: int) -> int | None:
+        if not exists(spark, f"{path}/newest/batch_id={batch_id}"):
+            return None
+        return spark.read.schema("micros bigint").parquet(f"{path}/newest/batch_id={batch_id}").first()["micros"]
+
+    def closed(micros: int | None) -> Column:
+        if micros is None:
+            return F.lit(False)
+        return F.col("window_end") <= F.timestamp_micros(F.lit(micros)) - F.expr(f"INTERVAL {allowance}")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(throughput_windows(batch, window), f"{path}/counts", batch_id)
+        counts = read_table_at(spark, f"{path}/counts", THROUGHPUT_SCHEMA).where(F.col("batch_id") <= batch_id)
+        own = counts.where(F.col("batch_id") == batch_id)
+        before = newest(batch_id - 1)
+        now = own.agg(F.greatest(F.max(F.unix_micros("last_sent")), F.lit(before).cast("bigint")).alias("micros"))
+        write_batch_folder(now, f"{path}/newest", batch_id)
+        closing = counts.where(closed(newest(batch_id)) & ~closed(before))
+        late = own.where(closed(before))
+        write_batch_folder(throughput_totals(closing.unionByName(late)), f"{path}/windows", batch_id)
+
+    return foreach_batch_sink(stream, apply, "topic_throughput", checkpoint, trigger)
 
 
 def start_replay(stream: DataFrame, positions: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
