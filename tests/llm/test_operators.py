@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,21 @@ def test_fingerprints(docs):
     assert near[5] == 0 and near[10] == 1 and 0.9 < near[11] <= 1
 
 
+def test_fingerprints_weigh_repeated_words(spark):
+    rng, pairs = random.Random(8), []
+    for i in range(300):
+        # One word makes up most of both texts; the others differ in part.
+        common, own = [f"c{i}w{k}" for k in range(rng.randrange(1, 60))], [f"o{i}w{k}" for k in range(rng.randrange(60))]
+        pairs.append((" ".join([f"often{i}"] * rng.randrange(50, 150) + common), " ".join([f"often{i}"] * rng.randrange(50, 150) + common[::2] + own)))
+    table = fingerprints.add_signature(fingerprints.add_signature(spark.createDataFrame(pairs, "a string, b string"), "a", "x"), "b", "y")
+    off = []
+    for row in table.select("a", "b", fingerprints.likeness(F.col("x"), F.col("y")).alias("near")).collect():
+        a, b = Counter(row["a"].split()), Counter(row["b"].split())
+        off.append(row["near"] - (a & b).total() / (a | b).total())
+    # 64 samples have a standard error of 0.0625 at most.
+    assert abs(np.mean(off)) < 0.015 and np.std(off) < 0.07
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(3), []
     for _ in range(12):

@@ -1,10 +1,13 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of words, each weighted by how often it occurs.  Words are dealt into bins by hash; each bin keeps one word and a
-step of its weight, drawn from gamma-distributed values that depend on the word alone.  Two texts keep the same sample in
-a bin with a probability equal to their generalised Jaccard similarity, sum(min(weights)) / sum(max(weights)).  As each
-word is drawn once, not once for each sample, the work grows with the text and not with the fingerprint.  All of it
-happens inside a row, on arrays of longs, and nothing is shuffled.
+A text is a bag of words, each weighted by how often it occurs.  A sample is one unit of that weight, such as the third "the",
+drawn by hash from all units of the text, so a word is drawn as often as its weight says.  Two texts draw the same sample
+with a probability equal to their generalised Jaccard similarity, sum(min(weights)) / sum(max(weights)).
+
+A fingerprint has 64 samples.  First each unit enters one of them, by hash, and the smallest hash is kept; a sample that no
+unit entered is drawn from all units with hashes of its own.  Had only one of two texts filled a sample in the first turn,
+the other text lacks that unit, so the samples rightly differ.  Long texts thus hash each word once, not 64 times.
+All of it happens inside a row, on arrays of longs, and nothing is shuffled.
 
 Equal bags of words have equal fingerprints.  A null text is an empty text; its fingerprint is empty, equal to that of
 another empty text and unlike all others.  Everything here is DataFrame expressions.
@@ -15,60 +18,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BINS = 64
-HALF = 1 << 32
-
-
-def uniforms(term: Column, turn: int) -> tuple[Column, Column]:
-    """Two numbers between 0 and 1 that a term always gets."""
-    bits = F.xxhash64(term, F.lit(turn))
-    return tuple((part.cast("double") + 0.5) / HALF for part in (F.shiftrightunsigned(bits, 32), bits.bitwiseAND(F.lit(HALF - 1))))
+SAMPLES = 64
 
 
-def gamma(term: Column, turn: int) -> Column:
-    """A gamma-distributed number (shape 2, scale 1) that a term always gets."""
-    first, second = uniforms(term, turn)
-    return -F.log(first * second)
+def place(unit: Column) -> Column:
+    """The sample that a unit enters first: the upper 6 bits of its hash."""
+    return F.shiftrightunsigned(unit, 58).cast("int")
 
 
-def draw(term: Column, weight: Column, scale: Column, offset: Column) -> Column:
-    """One long for a term: its bin (6 bits), its rank in the bin (40 bits; the smallest is kept), and its sample (16 bits)."""
-    # The weight of most terms is 1; their step is 0, as the offset is below 1.
-    step = F.when(weight == 1, F.lit(0).cast("long")).otherwise(F.floor(F.log(weight) / scale + offset))
-    rank = F.log(gamma(term, 2)) - scale * (step - offset + 1)
-    # Ranks lie between -128 and 128, but for chances below one in 10**40.
-    rank = F.least(F.greatest((rank + 128) * (1 << 32), F.lit(0.0)), F.lit(float((1 << 40) - 1))).cast("long")
-    sample = F.xxhash64(term, step).bitwiseAND(F.lit(0xFFFF))
-    return F.shiftleft(F.pmod(term, F.lit(BINS)), 56) + F.shiftleft(rank, 16) + sample
+def sample(number: Column, drawn: Column) -> Column:
+    """A sample's number and 16 bits of the drawn hash."""
+    return (number * 0x10000 + drawn.bitwiseAND(F.lit(0xFFFF))).cast("int")
 
 
 def add_signature(texts: DataFrame, text: str, name: str) -> DataFrame:
-    """Add a text's signature: an array of one integer for each bin in use, by rising bin."""
+    """Add a text's signature: an array of one integer for each sample; empty for a text without words."""
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[\\x20\\x09-\\x0D]+"), "")
     # The columns are added one by one, so that each array is made once and not again for each of its elements.
     rows = texts.withColumn("_terms", F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
     last = F.filter(F.sequence(F.lit(0), F.size("_terms")), lambda i: F.get("_terms", i) != F.coalesce(F.get("_terms", i + 1), F.bitwise_not(F.get("_terms", i))))
     rows = rows.withColumn("_last", last)
 
-    def weighted(at: Column, number: Column) -> Column:
-        term, before = F.get("_terms", at), F.when(number == 0, -1).otherwise(F.get("_last", number - 1))
-        return F.struct(term.alias("term"), (at - before).alias("weight"), gamma(term, 1).alias("scale"), uniforms(term, 3)[0].alias("offset"))
+    def units(at: Column, number: Column) -> Column:
+        before = F.when(number == 0, -1).otherwise(F.get("_last", number - 1))
+        return F.transform(F.sequence(F.lit(1), at - before), lambda nth: F.xxhash64(F.get("_terms", at), nth))
 
-    drawn = F.transform(F.transform("_last", weighted), lambda t: draw(t["term"], t["weight"], t["scale"], t["offset"]))
-    rows = rows.withColumn("_drawn", F.sort_array(drawn))
-    first = F.filter("_drawn", lambda d, i: (i == 0) | (F.shiftright(d, 56) != F.shiftright(F.get("_drawn", i - 1), 56)))
-    kept = F.transform(first, lambda d: (F.shiftright(d, 56) * 0x10000 + d.bitwiseAND(F.lit(0xFFFF))).cast("int"))
-    return rows.withColumn(name, kept).drop("_terms", "_last", "_drawn")
+    rows = rows.withColumn("_units", F.sort_array(F.flatten(F.transform("_last", units))))
+    rows = rows.withColumn("_first", F.filter("_units", lambda u, i: (i == 0) | (place(u) != place(F.get("_units", i - 1)))))
+    every = F.when(F.size("_units") > 0, F.sequence(F.lit(0), F.lit(SAMPLES - 1))).otherwise(F.array().cast("array<int>"))
+    rows = rows.withColumn("_empty", F.array_except(every, F.transform("_first", place)))
+    entered = F.transform("_first", lambda u: sample(place(u), u))
+    filled = F.transform("_empty", lambda n: sample(n, F.array_min(F.transform("_units", lambda u: F.xxhash64(u, n)))))
+    return rows.withColumn(name, F.sort_array(F.concat(entered, filled))).drop("_terms", "_last", "_units", "_first", "_empty")
 
 
 def written(signature: Column) -> Column:
-    """A signature as text: six hexadecimal digits for each bin in use; empty for null."""
+    """A signature as text: six hexadecimal digits for each sample; empty for null."""
     return F.array_join(F.transform(F.coalesce(signature, F.array().cast("array<int>")), lambda s: F.lpad(F.hex(s), 6, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated generalised Jaccard similarity: equal samples among the bins that either signature uses."""
+    """Estimated generalised Jaccard similarity: the share of equal samples; 1 for two texts without words."""
     a, b = (F.coalesce(s, F.array().cast("array<int>")) for s in (a, b))
-    bins = [F.transform(s, lambda x: F.shiftright(x, 16)) for s in (a, b)]
-    used = F.size(F.array_union(*bins))
-    return F.when(used == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / used)
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / SAMPLES)
