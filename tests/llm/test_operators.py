@@ -159,6 +159,20 @@ def test_secrets_equal_regular_expressions():
     assert secrets.replaced("a token=abcdefghijklmn b", [(2, 22, 0), (8, 22, 2)], "#") == "a # b"
 
 
+def test_private_keys_are_redacted_whole():
+    # Made-up keys: random base64 characters.
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("ABCXYZabcxyz0189+/", k=64)) for _ in range(20)] + ["Qx7/a9=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    info = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    for gap in ("\n", "\r\n", "\\n", "\n    ", "\n> ", " "):
+        for body in (lines, info + lines):
+            whole, cut = gap.join([begin, *body, end]), gap.join([begin, *body])
+            texts = [f"é before {whole}\n\nafter -- it {whole}.", f"before {cut}", f"before {cut}\n\n(after)", f"{begin} opens a key - no more"]
+            found = [secrets.replaced(t, row, "#") for t, row in zip(texts, secrets.spans(pa.array(texts), secrets.RULES), strict=True)]
+            assert found == ["é before #\n\nafter -- it #.", "before #", "before #\n\n(after)", "# opens a key - no more"]
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(7)
     # "grubble" stands for an insult; poor texts shout.

@@ -25,23 +25,32 @@ from tramline.llm.text_arrays import text_runs
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret.  ``least`` counts the bytes of a match after its longest ``head``, a pattern too."""
+    """A kind of secret.  ``least`` counts the bytes of a match after its longest ``head``, a pattern too.
+
+    What matches ``tail`` right behind the pattern belongs to the secret; it may be missing.
+    """
 
     kind: str
     pattern: str
     least: int = 0
     head: str = ""
     any_case: bool = False
+    tail: str = ""
 
 
 ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+# A private key goes on to its END line, whatever lies between but for five hyphens.  If that line is missing, it goes on to the last of its
+# base64 lines, which may be short; header lines may precede them.  Lines may be indented, quoted, or parted by a written-out "\n".
+KEY_GAP = r"""([\x20\x09\x0D\x0A>"'+,]|\\[nrt])"""
+KEY_TO_END = r"(-{0,4}[\x00-\x2C\x2E-\xFF])*-----END [A-Z ]*PRIVATE KEY-----"
+KEY_LINES = f"({KEY_GAP}+(Proc-Type|DEK-Info):[A-Za-z0-9\\x20,-]*)*({KEY_GAP}*[A-Za-z0-9+/=]{{16,}})+({KEY_GAP}+[A-Za-z0-9+/=]+)?"
 RULES = (
     Rule("assign", ASSIGNED + "[A-Za-z0-9+/_.=-]+", 12, ASSIGNED, any_case=True),
     Rule("access", "AKIA[A-Z0-9]+", 18),
     Rule("hex", "[0-9a-f]{16,}"),
     Rule("forge", "gh[opsru]_[A-Za-z0-9]+", 40),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]+", 20),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", tail=f"{KEY_TO_END}|{KEY_LINES}"),
 )
 
 # A pattern is nested tuples: ("bytes", set), ("all", parts), ("any", parts) or ("times", part, least, most).
@@ -250,7 +259,9 @@ class Scanner:
         self.rules = rules
         parsed = [Parser(r.pattern, r.any_case).any() for r in rules]
         self.back = compile_patterns([reverse(p) for p in parsed], True)
-        self.whole = [compile_patterns([p], False) for p in parsed]
+        # A tail may be missing, so it does not change where matches begin.
+        tails = [Parser(r.tail, r.any_case).any() for r in rules]
+        self.whole = [compile_patterns([("all", [p, ("times", t, 0, 1)])], False) for p, t in zip(parsed, tails, strict=True)]
         self.head = [compile_patterns([Parser(r.head, r.any_case).any()], False) if r.head else None for r in rules]
         step = self.back.step.reshape(-1, self.back.width)
         self.resets = (step == step[0]).all(0)[self.back.kind_of_byte]
