@@ -137,13 +137,27 @@ def test_language_model(spark):
     counts = language_model.count_words(table.where("doc_id < 60"), "text").checkpoint()
     corpus = language_model.frequent_words(counts)
     model = language_model.train(table.where("doc_id < 60"), "text", corpus)
-    near, far, total = (t.astype(float) for t in model.tables())
-    assert np.allclose(np.exp(near[5] + far[7] - total[5, 7]).sum(), 1, atol=1e-3)
+    every = np.arange(len(model.near))
+    assert np.allclose(np.exp(model.log_probability(np.full_like(every, 5), np.full_like(every, 7), every)).sum(), 1, atol=1e-3)
     rows = {r["doc_id"]: r for r in language_model.score_texts(table, "doc_id", "text", counts, corpus, model).collect()}
     assert rows[0]["n_tokens"] == rows[0]["n_known"] == 801 and rows[0]["score"] > rows[0]["base_score"] + 20
     assert rows[60]["n_tokens"] == 1 and (rows[61]["n_tokens"], rows[61]["n_known"]) == (3, 1)
 
 
+def test_language_model_learns_the_order_of_rarer_words(spark):
+    # Of 4000 equally frequent words, those of one half always follow one of the other half.
+    rng = random.Random(10)
+    texts = [(i, " ".join(f"a{rng.randrange(2000)} b{rng.randrange(2000)}" for _ in range(1000))) for i in range(200)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(2).checkpoint()
+    counts = language_model.count_words(table, "text").checkpoint()
+    corpus = language_model.frequent_words(counts)
+    assert len(set(corpus.entry)) == 4001
+    model = language_model.train(table, "text", corpus)
+    gain = [r["score"] - r["base_score"] for r in language_model.score_texts(table, "doc_id", "text", counts, corpus, model).collect()]
+    # Knowing the half is worth log10(2) a word, 602 a text.
+    assert min(gain) > 300
+
+
 def test_secrets_equal_regular_expressions():
     # Made-up keys and near misses.
     rng = random.Random(6)

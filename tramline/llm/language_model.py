@@ -1,16 +1,16 @@
 """Log-probabilities of texts under a log-bilinear neural model.
 
-The model predicts a word from the two before it: each position has a table of context vectors, each word an output vector and a
-bias, and the score of a word is the product of its output vector with the sum of the context vectors.  The vocabulary holds
-the most frequent words, the end of a text, and one entry for all other words, among which smoothed counts decide.
+The model predicts a word from the two before it: each position has a table of context vectors, and the sum of two of them meets
+output vectors.  Every word that occurs LEAST times has vectors of its own, so the vocabulary grows with the corpus; the end of a
+text has an entry too, and so have all rarer words together, among which smoothed counts decide.
 
-Training is noise-contrastive: the model learns to tell a text's next word from words drawn by frequency, which needs no sum
-over the vocabulary.  Every partition of the corpus trains a copy in numpy on all its texts, and the copies are averaged.
-Scoring needs that sum.  As exp(a + b) = exp(a) * exp(b), a matrix product of two exponentiated tables gives it for all
-pairs of context words at once, so each token then takes three table look-ups.
+Words are classes of one, halved from larger classes: a Huffman tree over the counts.  At each class on the way to a word the model
+decides for one half, by the product of the context with the class's output vector and a bias that stands for the counts.  The
+probabilities of all words add up to 1 by design, and a token costs a dozen products instead of one for each word.
+Each core trains a copy in numpy on its part of the texts, and the copies are averaged.
 
-Word counts are taken over the whole corpus.  Those of frequent words, a bounded number, go to every task; the counts of
-rare words are joined.  A null or empty text is one end token.
+Word counts are taken over the whole corpus.  Those of words in the vocabulary go to every task; the counts of
+rarer words are joined.  A null or empty text is one end token.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from tramline.llm.text_arrays import find_words, hash_spans, text_runs
 
 END, OTHER = 0, 1
 END_WORD = np.uint64(0x454E44)
-WORDS, SIZE, NOISE, BATCH = 1024, 16, 32, 4096
-FREQUENT = 1 << 18
+LEAST, SIZE, BATCH = 16, 16, 4096
+# Keeps the first steps of a vector small.
+DAMPING = 0.1
 
 
 def text_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,49 +75,94 @@ class Corpus:
 
 
 def frequent_words(counts: DataFrame) -> Corpus:
-    """Collect the words above the lowest power of two that at most FREQUENT words reach."""
-    power = F.floor(F.log2("n")).cast("int")
-    steps = {row["power"]: row for row in counts.groupBy(power.alias("power")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()}
-    least, held = 64, 0
-    while least > 0 and held + (steps[least - 1]["words"] if least - 1 in steps else 0) <= FREQUENT:
-        least -= 1
-        held += steps[least]["words"] if least in steps else 0
-    got = counts.filter(power >= least).toArrow()
+    """Collect the words that occur LEAST times, each with an entry of its own."""
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).collect()[0]
+    got = counts.filter(F.col("n") >= LEAST).toArrow()
     word, count = got["word"].to_numpy().view(np.uint64), got["n"].to_numpy()
     order = np.argsort(word)
     word, count = word[order], count[order]
-    entry = np.full(len(word), OTHER)
-    named = np.lexsort((word, -count))
-    named = named[word[named] != END_WORD][: WORDS - 2]
-    entry[named] = np.arange(2, 2 + len(named))
-    entry[word == END_WORD] = END
-    return Corpus(word, count, entry, sum(s["n"] for s in steps.values()), sum(s["words"] for s in steps.values()))
+    entry = np.zeros(len(word), np.int64)
+    entry[word != END_WORD] = np.arange(2, 2 + (word != END_WORD).sum())
+    return Corpus(word, count, entry, total["n"], total["words"])
+
+
+@dataclass
+class Tree:
+    """Classes of entries, each but the last in one half of a larger one.  Entries come first, then classes by rising count."""
+
+    parent: np.ndarray
+    side: np.ndarray
+    bias: np.ndarray
+
+    def paths(self, entry: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Step by step up the tree: which tokens still climb, the class that each comes to, and from which half."""
+        token, at, top = np.arange(len(entry)), entry, len(self.parent)
+        while len(token):
+            up = self.parent[at]
+            yield token, up - len(self.bias) - 1, self.side[at]
+            inner = up < top
+            token, at = token[inner], up[inner]
+
+
+def huffman(weight: np.ndarray) -> Tree:
+    """Join the two lightest classes until one is left."""
+    size = len(weight)
+    order = np.argsort(weight, kind="stable")
+    leaves, sums = [*weight[order].tolist(), float("inf")], []
+    children, shares = [], []
+    leaf = inner = 0
+    for _ in range(size - 1):
+        pair = []
+        for _ in range(2):
+            if inner < len(sums) and sums[inner] < leaves[leaf]:
+                pair.append((size + inner, sums[inner]))
+                inner += 1
+            else:
+                pair.append((leaf, leaves[leaf]))
+                leaf += 1
+        children.append((pair[0][0], pair[1][0]))
+        shares.append((pair[0][1], pair[1][1]))
+        sums.append(pair[0][1] + pair[1][1])
+    children, shares = np.array(children), np.array(shares, float)
+    children = np.where(children < size, order[np.minimum(children, size - 1)], children)
+    parent, side = np.zeros(2 * size - 2, np.int64), np.zeros(2 * size - 2, np.float32)
+    parent[children] = np.arange(size, 2 * size - 1)[:, None]
+    side[children[:, 1]] = 1
+    return Tree(parent, side, np.log(shares[:, 1] / shares[:, 0]).astype(np.float32))
 
 
 @dataclass
 class Bilinear:
-    """Context tables for one and two words back, output vectors, and the noise distribution, whose logarithm is the bias."""
+    """Context tables for one and two words back, output vectors of the classes, and the classes."""
 
     near: np.ndarray
     far: np.ndarray
     out: np.ndarray
-    noise: np.ndarray
+    tree: Tree
+
+    def log_probability(self, near: np.ndarray, far: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each entry after the two before it."""
+        result = np.zeros(len(entry))
+        for at in range(0, len(entry), BATCH):
+            context, part = self.near[near[at : at + BATCH]] + self.far[far[at : at + BATCH]], result[at : at + BATCH]
+            for token, node, side in self.tree.paths(entry[at : at + BATCH]):
+                odds = np.einsum("ij,ij->i", context[token], self.out[node]) + self.tree.bias[node]
+                part[token] -= np.logaddexp(0, odds * (1 - 2 * side))
+        return result
+
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Natural log-probability parts: by near word and word, by far word and word, and the sum to take off by near and far word."""
-        near, far = self.near @ self.out.T + np.log(self.noise), self.far @ self.out.T
-        near_top, far_top = near.max(1), far.max(1)
-        total = np.exp(near - near_top[:, None]) @ np.exp(far - far_top[:, None]).T
-        return tuple(t.astype(np.float32) for t in (near, far, np.log(total) + near_top[:, None] + far_top[None, :]))
+def new_model(tree: Tree) -> Bilinear:
+    """A model that follows the counts alone, until it is trained."""
+    random, entries = np.random.default_rng(5), len(tree.bias) + 1
+    near, far = (random.standard_normal((entries, SIZE), np.float32) * np.float32(0.1) for _ in range(2))
+    return Bilinear(near, far, np.zeros((entries, SIZE), np.float32), tree)
 
 
-def new_model(corpus: Corpus) -> Bilinear:
-    random = np.random.default_rng(5)
+def entry_tree(corpus: Corpus) -> Tree:
     # Every entry gets one more than its count, so that none has probability zero.
-    noise = np.bincount(corpus.entry, corpus.count, WORDS)
-    noise[OTHER] = corpus.tokens - noise.sum() + noise[OTHER]
-    near, far, out = (random.normal(0, 0.1, (WORDS, SIZE)) for _ in range(3))
-    return Bilinear(near, far, out, (noise + 1) / (noise + 1).sum())
+    weight = np.bincount(corpus.entry, corpus.count, max(2, corpus.entry.max(initial=0) + 1))
+    weight[OTHER] = corpus.tokens - weight.sum()
+    return huffman(weight + 1)
 
 
 def contexts(entry: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,64 +177,70 @@ def contexts(entry: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Trainer:
-    """Noise-contrastive training with step sizes that adapt to each vector."""
+    """Gradient descent with step sizes that adapt to each vector."""
 
-    def __init__(self, start: Bilinear, seed: int, rate: float = 0.05):
-        self.model = Bilinear(start.near.copy(), start.far.copy(), start.out.copy(), start.noise)
-        self.random, self.rate = np.random.default_rng(seed), rate
-        self.seen = np.full((3, WORDS), 1e-4)
-        self.used = np.zeros((3, WORDS))
+    def __init__(self, start: Bilinear, rate: float = 0.2):
+        self.model, self.rate = start, rate
+        self.seen = np.full((3, len(start.near)), DAMPING, np.float32)
+        self.used = np.zeros((3, len(start.near)), np.float32)
 
     def move(self, table: int, entry: np.ndarray, slope: np.ndarray) -> None:
-        order = np.argsort(entry, kind="stable")
-        row, at = np.unique(entry[order], return_index=True)
-        slope = np.add.reduceat(slope[order], at) / BATCH
+        order = np.argsort(entry)
+        entry = entry[order]
+        at = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
+        row = entry[at]
+        slope = np.add.reduceat(slope[order], at)
         self.seen[table, row] += (slope**2).mean(1)
         self.used[table, row] += np.diff(np.append(at, len(entry)))
-        (self.model.near, self.model.far, self.model.out)[table][row] -= self.rate * slope / np.sqrt(self.seen[table, row])[:, None]
+        (self.model.near, self.model.far, self.model.out)[table][row] -= np.float32(self.rate) * slope / np.sqrt(self.seen[table, row])[:, None]
 
     def learn(self, near: np.ndarray, far: np.ndarray, entry: np.ndarray) -> None:
         model = self.model
         for at in range(0, len(entry), BATCH):
-            n, f, e = near[at : at + BATCH], far[at : at + BATCH], entry[at : at + BATCH]
-            drawn = self.random.choice(WORDS, NOISE, p=model.noise)
+            n, f = near[at : at + BATCH], far[at : at + BATCH]
             context = model.near[n] + model.far[f]
-            # The bias is the noise's log-probability, so both cancel in the odds of a true word against noise.
-            true = 1 / (1 + np.exp(np.log(NOISE) - np.einsum("ij,ij->i", context, model.out[e]))) - 1
-            false = 1 / (1 + np.exp(np.log(NOISE) - context @ model.out[drawn].T))
-            pull = true[:, None] * model.out[e] + false @ model.out[drawn]
-            self.move(2, np.concatenate([e, drawn]), np.concatenate([true[:, None] * context, false.T @ context]))
+            pull, nodes, slopes = np.zeros_like(context), [], []
+            for token, node, side in model.tree.paths(entry[at : at + BATCH]):
+                own, out = context[token], model.out[node]
+                wrong = (1 / (1 + np.exp(-np.einsum("ij,ij->i", own, out) - model.tree.bias[node])) - side)[:, None]
+                pull[token] += wrong * out
+                nodes.append(node)
+                slopes.append(wrong * own)
+            self.move(2, np.concatenate(nodes), np.concatenate(slopes))
             self.move(0, n, pull)
             self.move(1, f, pull)
 
 
 def train(texts: DataFrame, text: str, corpus: Corpus) -> Bilinear:
-    """Train on every text: one copy a partition, averaged by how often each copy used a vector."""
-    start = new_model(corpus)
-    # Only the vocabulary's own words matter here.
-    own = corpus.entry != OTHER
-    words = Corpus(corpus.word[own], corpus.count[own], corpus.entry[own], corpus.tokens, corpus.distinct)
+    """Train on every text: one copy a core, averaged by how often each copy used a vector."""
+    tree = entry_tree(corpus)
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(start, TaskContext.get().partitionId())
+        trainer = Trainer(new_model(tree))
         for batch in batches:
             for data, offsets in text_runs(batch["text"]):
                 word, first = text_words(data, offsets)
-                entry = words.entries(words.look_up(word))
+                entry = corpus.entries(corpus.look_up(word))
                 trainer.learn(*contexts(entry, first), entry)
-        row = np.arange(3 * WORDS)
-        vectors = np.concatenate([trainer.model.near, trainer.model.far, trainer.model.out])
-        used = trainer.used.ravel()
-        chosen = used > 0
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(vectors[chosen].ravel()), SIZE).cast(pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_arrays([pa.array(row[chosen]), pa.array(used[chosen]), lists], ["row", "used", "vector"])
-
-    trained = texts.select(F.col(text).alias("text")).mapInArrow(copies, "row long, used double, vector array<double>")
-    mean = [(F.sum(F.col("vector")[i] * F.col("used")) / F.sum("used")).alias(f"v{i}") for i in range(SIZE)]
+        for table, vectors in enumerate((trainer.model.near, trainer.model.far, trainer.model.out)):
+            chosen = np.flatnonzero(trainer.used[table])
+            for at in range(0, len(chosen), 1 << 14):
+                row = chosen[at : at + (1 << 14)]
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(vectors[row].ravel()), SIZE).cast(pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([pa.array(row + table * len(vectors)), pa.array(trainer.used[table, row]), lists], ["row", "used", "vector"])
+
+    # A copy holds vectors for the whole vocabulary, so there are no more copies than cores.
+    parts = texts.select(F.col(text).alias("text")).coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    trained = parts.mapInArrow(copies, "row long, used float, vector array<float>").repartition("row")
+    mean = [(F.sum(F.col("vector")[i] * F.col("used")) / F.sum("used")).cast("float").alias(f"v{i}") for i in range(SIZE)]
     got = trained.groupBy("row").agg(*mean).toArrow()
-    vectors = np.concatenate([start.near, start.far, start.out])
-    vectors[got["row"].to_numpy()] = np.stack([got[f"v{i}"].to_numpy() for i in range(SIZE)], 1)
-    return Bilinear(*vectors.reshape(3, WORDS, SIZE), start.noise)
+    model = new_model(tree)
+    row = got["row"].to_numpy()
+    for table, vectors in enumerate((model.near, model.far, model.out)):
+        ours = row // len(vectors) == table
+        for i in range(SIZE):
+            vectors[row[ours] % len(vectors), i] = got[f"v{i}"].to_numpy()[ours]
+    return model
 
 
 def score_texts(texts: DataFrame, key: str, text: str, counts: DataFrame, corpus: Corpus, model: Bilinear) -> DataFrame:
@@ -197,9 +249,7 @@ def score_texts(texts: DataFrame, key: str, text: str, counts: DataFrame, corpus
     ``n_known`` counts tokens that occur in the corpus.  ``base_score`` is the log10 probability by smoothed counts alone, ``score`` that by
     the model.  Rows with equal keys stay apart.
     """
-    near_table, far_table, total_table = model.tables()
-    other = corpus.entry == OTHER
-    others = corpus.tokens - corpus.count[~other].sum() + corpus.distinct - (~other).sum() + 1
+    others = corpus.tokens - corpus.count.sum() + corpus.distinct - len(corpus.word) + 1
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
@@ -211,10 +261,10 @@ def score_texts(texts: DataFrame, key: str, text: str, counts: DataFrame, corpus
                 place = corpus.look_up(word)
                 entry = corpus.entries(place)
                 near, far = contexts(entry, first)
-                each = (near_table[near, entry] + far_table[far, entry] - total_table[near, far]).astype(float) / np.log(10)
+                each = model.log_probability(near, far, entry) / np.log(10)
                 count = np.where(place >= 0, weight[place], 0.0) if len(weight) else np.zeros(len(place))
                 unnamed = entry == OTHER
-                each[unnamed] += count[unnamed] - np.log10(others)
+                each[unnamed] -= np.log10(others)
                 rows = len(first) - 1
                 n, begins = np.diff(first), first[:-1]
                 base = np.add.reduceat(count, begins) - n * np.log10(corpus.tokens + corpus.distinct + 1)
