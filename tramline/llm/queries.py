@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramline.llm import bpe, language_model, nearest, near_duplicates, packing, quality, secrets, sharding, toxicity
+from tramline.llm import bpe, fill_in_middle, language_model, nearest, near_duplicates, packing, quality, ranked_search, secrets, sharding, toxicity, url_filter
 from tramline.llm.samples import labelled_sample, odds_correction, remainder
 
 QUALITY_SAMPLE = 3000
@@ -13,6 +13,13 @@ TOXIC_SAMPLE = 4000
 # Probability of any toxicity from which a document counts as toxic.
 TOXIC_FROM = 0.4
 BASE_SECRETS = ("assign", "access", "hex")
+URL_SAMPLE = 5000
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+# Words of gambling, adult, advertising and fraud sites.
+UNWANTED = (
+    "adult", "banner", "bets?\\b", "casino", "doubleclick", "gambl", "jackpot", "lottery", "malware", "phish", "poker", "porn", "spam",
+    "torrent", "tracker", "viagra", "warez", "xxx", "\\bads?\\b",
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +119,37 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = of(*BASE_SECRETS)
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRETS]
     return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def item_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return ranked_search.ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by URL_RULES, else by how its characters read.
+
+    No URL comes with a label, so those with an unwanted word teach what to reject, and all others what to accept.
+    """
+    pages = table(spark, data_dir, "pages").select("page_id", url_filter.url_host(F.col("url")).alias("host"), url_filter.url_path(F.col("url")).alias("path"))
+    read = F.concat("host", "path")
+    target = F.lower(read).rlike("|".join(UNWANTED)).cast("int").alias("target")
+    labels = pages.select(F.col("page_id").alias("doc_id"), target)
+    sample = labelled_sample(pages.select(F.col("page_id").alias("doc_id"), read.alias("text")), labels, "target", URL_SAMPLE, ["text"])
+    model = url_filter.fit_url_filter(sample, odds_correction(labels, "target", URL_SAMPLE))
+    rule = url_filter.fitting_rule(F.col("host"), F.col("path"), URL_RULES)
+    verdicts = F.create_map(*[F.lit(x) for pair in URL_RULES.items() for x in pair])
+    judged = pages.select("page_id", "host", "path", rule.alias("rule"), url_filter.rejection(model, read).alias("rejection"))
+    by_model = F.when(F.col("rejection") >= 0.5, "block").otherwise("allow")
+    return judged.select("page_id", "host", "path", "rule", F.coalesce(verdicts[F.col("rule")], by_model).alias("verdict"), "rejection")
+
+
+def middles_filled_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, where it was cut, and digests of the output and of the text restored from it."""
+    changed = fill_in_middle.fill_in_middle(F.col("text"), fill_in_middle.draws(F.col("doc_id")))
+    made = table(spark, data_dir, "documents").select("doc_id", changed.alias("made")).select("doc_id", "made.*")
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"), F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )

@@ -37,9 +37,12 @@ def text_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         row = stop
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and stop of each word, and for each text (and the end) the number of words before it."""
-    inside = ~SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and stop of each word, and for each text (and the end) the number of words before it.
+
+    ``gaps`` tells for each of the 256 bytes whether it separates words.
+    """
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, ends = inside.copy(), inside.copy()
