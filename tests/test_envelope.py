@@ -63,7 +63,12 @@ def test_crafted_messages(spark):
         (env(good, op="r"), "ok"),
         (env(good) + " oops", "malformed"),
         (env(good) + "," + env(good), "malformed"),
+        (env(good) + "]", "malformed"),
+        (env(good) + "] junk", "malformed"),
+        (env(good) + ",", "malformed"),
+        ("", "malformed"),
         ("\n" + env(good), "ok"),
+        (env(good) + " \n", "ok"),
         (env({**good, "source_extra": {"nested": [1]}}), "ok"),
     ]
     rows = [(None if v is None else (v if isinstance(v, bytes) else v.encode()), "fleetcdc.transit.bus_status", 0, i, None, 0) for i, (v, _) in enumerate(cases)]

@@ -28,8 +28,13 @@ TOMBSTONE, MALFORMED, DELETE, MISSING_REQUIRED, OK = "tombstone", "malformed", "
 CLASSES = (TOMBSTONE, MALFORMED, DELETE, MISSING_REQUIRED, OK)
 
 
-def envelope_schema() -> T.StructType:
-    """Declared envelope schema: images as raw JSON text, the rest typed."""
+# Put behind a value to see whether it ends where its object ends: whatever else the value holds makes another list of the two.
+_END_MARK = "end of value"
+_END = f',{{"payload":{{"op":"{_END_MARK}"}}}}]'
+
+
+def envelope_schema(embedded: bool = False) -> T.StructType:
+    """Declared envelope schema: images as raw JSON text, the rest typed; ``embedded`` adds the embedded schema as text."""
     payload = T.StructType(
         [
             T.StructField("before", T.StringType()),
@@ -39,7 +44,8 @@ def envelope_schema() -> T.StructType:
             T.StructField("ts_ms", T.LongType()),
         ]
     )
-    return T.StructType([T.StructField("payload", payload)])
+    own = [T.StructField("schema", T.StringType())] if embedded else []
+    return T.StructType([*own, T.StructField("payload", payload)])
 
 
 def once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -85,24 +91,19 @@ def _image_wrong_type(image_json: Column, members: Column, spec: TableSpec) -> C
     return F.coalesce(~image_json.startswith("{"), F.lit(False)) | (members.isNotNull() & own)
 
 
-def parse_envelopes(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
-    """Parse each message value against the declared envelope schema.
+def open_envelopes(messages: DataFrame, embedded: bool = False) -> DataFrame:
+    """Parse each message value against the declared envelope schema, whatever table it is about.
 
-    Adds ``utf8_ok``, ``has_payload``, ``op``, ``source``, ``capture_ts_ms``,
-    the raw image texts ``before_json``/``after_json`` and the wire-typed images
-    ``before``/``after`` (a field holding another JSON type is null, the other
-    fields keep their values), and ``images_typed`` (no field of either image
-    holds a JSON type other than its wire type).
+    Adds ``utf8_ok``, ``has_payload``, ``op``, ``source``, ``capture_ts_ms`` and the raw image texts ``before_json`` and ``after_json``;
+    with ``embedded`` also the embedded schema as ``schema_json``.
     """
-    wire = spec.wire_schema()
     df = messages.withColumn("utf8_ok", is_utf8("value"))
     # Only invalid values pay for the repair; valid ones are parsed as they are.
     text = F.when(F.col("utf8_ok"), F.col("value").cast("string")).otherwise(utf8_text("value"))
-    # The parser stops behind the first object; within brackets, a value with anything else behind it is no array of one.
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    df = once(df, F.from_json(bracketed, T.ArrayType(envelope_schema())), "_all")
-    df = df.withColumn("_env", F.when(F.size("_all") == 1, F.get("_all", F.lit(0))))
-    df = df.select(
+    df = once(df, F.from_json(F.concat(F.lit("["), text, F.lit(_END)), T.ArrayType(envelope_schema(embedded))), "_all")
+    alone = (F.size("_all") == 2) & (F.get("_all", F.lit(1))["payload"]["op"] == _END_MARK)
+    df = df.withColumn("_env", F.when(alone, F.get("_all", F.lit(0))))
+    return df.select(
         *messages.columns,
         "utf8_ok",
         F.col("_env.payload").isNotNull().alias("has_payload"),
@@ -111,7 +112,17 @@ def parse_envelopes(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFr
         F.col("_env.payload.ts_ms").alias("capture_ts_ms"),
         F.col("_env.payload.before").alias("before_json"),
         F.col("_env.payload.after").alias("after_json"),
+        *([F.col("_env.schema").alias("schema_json")] if embedded else []),
     )
+
+
+def type_images(df: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
+    """Add the wire-typed images ``before`` and ``after`` of opened envelopes, and ``images_typed``.
+
+    A field holding another JSON type is null, the other fields keep their values; ``images_typed`` tells that no field of either image
+    holds a JSON type other than its wire type.
+    """
+    wire = spec.wire_schema()
     images = F.struct(
         F.from_json("before_json", wire).alias("before"),
         F.from_json("after_json", wire).alias("after"),
@@ -129,6 +140,11 @@ def parse_envelopes(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFr
     )
 
 
+def parse_envelopes(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
+    """Messages with their opened envelopes and typed images."""
+    return type_images(open_envelopes(messages), spec)
+
+
 def _strict(image: Column, members: Column, spec: TableSpec) -> Column:
     """Null the text fields that hold another JSON type.
 

@@ -22,17 +22,31 @@ _ELEMENT = T.StructType(
     + [T.StructField(n, T.DecimalType(38, 18)) for n in _NUM_MEMBERS]
 )
 
+_END_MARK = "end of body"
 FEED_COLUMNS = ["id", "routeId", "directionId", "predictable", "secsSinceReport", "kph", "heading", "lat", "lon", "leadingVehicleId"]
 
 
-def _member_is_text(element: Column, name: str) -> Column:
-    return element.rlike(f'[{{,]"{name}":"')
+def _member_kinds(element: Column) -> Column:
+    """JSON types of a vehicle object's own members, for the few objects with others nested in them; else null.
+
+    A pattern tells the types of a flat object's members, but would find nested ones, too.
+    """
+    members = F.from_json(element, T.StructType([T.StructField(n, T.VariantType()) for n in FEED_COLUMNS]))
+    return F.when(element.rlike(r"^.[^\[{]*[\[{]"), F.struct(*[F.schema_of_variant(members[n]).alias(n) for n in FEED_COLUMNS]))
+
+
+def _member_is_text(element: Column, kinds: Column, name: str) -> Column:
+    return F.when(kinds.isNull(), element.rlike(f'[{{,]"{name}":"')).otherwise(F.coalesce(kinds[name] == "STRING", F.lit(False)))
+
+
+def _member_is_set(element: Column, kinds: Column, name: str) -> Column:
+    return F.when(kinds.isNull(), element.rlike(f'[{{,]"{name}":[^n]')).otherwise(F.coalesce(kinds[name] != "VOID", F.lit(False)))
 
 
-def _member_kind_ok(element: Column, name: str, text: bool) -> Column:
+def _member_kind_ok(element: Column, kinds: Column, name: str, text: bool) -> Column:
     """The member is absent, null, or of the expected JSON kind (text or not)."""
-    present = element.rlike(f'[{{,]"{name}":[^n]')
-    return ~present | (_member_is_text(element, name) if text else ~_member_is_text(element, name))
+    is_text = _member_is_text(element, kinds, name)
+    return ~_member_is_set(element, kinds, name) | (is_text if text else ~is_text)
 
 
 def feed_bodies(responses: DataFrame) -> DataFrame:
@@ -41,27 +55,28 @@ def feed_bodies(responses: DataFrame) -> DataFrame:
     ``elements`` is null when the body is not a JSON array; ``objects`` tells
     whether every element is an object.
     """
-    # Within brackets, text behind the array shows as a parse error or a second element.
-    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(T.ArrayType(T.StringType())))
+    # Text behind the array, or a second array, moves the end mark to another place of the list, or out of it.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit(f',["{_END_MARK}"]]')), T.ArrayType(T.ArrayType(T.StringType())))
     df = once(responses, bodies, "_all")
-    df = df.withColumn("elements", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
+    alone = (F.size("_all") == 2) & (F.get(F.get("_all", F.lit(1)), F.lit(0)) == _END_MARK)
+    df = df.withColumn("elements", F.when(alone, F.get("_all", F.lit(0)))).drop("_all")
     return df.withColumn("objects", F.forall("elements", lambda e: e.startswith("{")))
 
 
-def _vehicle_fields(element: Column, v: Column) -> list[Column]:
-    """Typed members of one vehicle object; ``v`` is ``element`` parsed once."""
+def _vehicle_fields(element: Column, v: Column, kinds: Column) -> list[Column]:
+    """Typed members of one vehicle object; ``v`` is ``element`` parsed once, ``kinds`` its members' types if it nests others."""
     out = {}
     for n in _ID_MEMBERS:
         raw = v[n]
-        as_text = _member_is_text(element, n)
+        as_text = _member_is_text(element, kinds, n)
         digits = F.when(as_text, raw.rlike("^[0-9]+$")).otherwise(raw.rlike("^-?[0-9]+$"))
         out[n] = F.when(digits, raw.try_cast("int"))
-    out["directionId"] = F.when(_member_kind_ok(element, "directionId", True), v["directionId"])
+    out["directionId"] = F.when(_member_kind_ok(element, kinds, "directionId", True), v["directionId"])
     out["predictable"] = v["predictable"]
     for n in _INT_MEMBERS:
         out[n] = v[n]
     for n in _NUM_MEMBERS:
-        out[n] = F.when(_member_kind_ok(element, n, False), v[n].try_cast(T.DecimalType(12, 8)))
+        out[n] = F.when(_member_kind_ok(element, kinds, n, False), v[n].try_cast(T.DecimalType(12, 8)))
     return [out[n].alias(n) for n in FEED_COLUMNS]
 
 
@@ -74,8 +89,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     df = feed_bodies(responses).where((F.col("http_status") == 200) & F.col("objects"))
     df = df.select("response_id", "polled_at", "route_id", F.posexplode("elements").alias("_pos", "_el"))
-    df = once(df, F.from_json("_el", _ELEMENT), "_v")
-    df = df.select("response_id", "polled_at", "route_id", (F.col("_pos") + 1).cast("int").alias("position"), *_vehicle_fields(F.col("_el"), F.col("_v")))
+    df = once(df, F.struct(F.from_json("_el", _ELEMENT).alias("vehicle"), _member_kinds(F.col("_el")).alias("kinds")), "_v")
+    df = df.select("response_id", "polled_at", "route_id", (F.col("_pos") + 1).cast("int").alias("position"), *_vehicle_fields(F.col("_el"), F.col("_v.vehicle"), F.col("_v.kinds")))
     return df.dropDuplicates(["response_id", "position"])
 
 

@@ -35,6 +35,9 @@ _EMBEDDED = T.StructType(
 )
 
 
+_END_MARK = "end of value"
+
+
 def json_object_texts(messages: DataFrame) -> DataFrame:
     """Values that parse as JSON objects, decoded as UTF-8, one line each.
 
@@ -43,9 +46,9 @@ def json_object_texts(messages: DataFrame) -> DataFrame:
     """
     text = utf8_text("value")
     df = messages.select(text.alias("value"))
-    # Within brackets, text behind the object or a second object shows.
-    parsed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
-    alone = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    # Text behind the object, or a second object, moves the end mark to another place of the list, or out of it.
+    parsed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(f',"{_END_MARK}"]')))
+    alone = F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, F.lit(False))
     valid = alone & F.col("value").rlike(r"^\s*\{")
     return df.where(valid).select(F.regexp_replace("value", r"[\r\n]", " ").alias("value"))
 
@@ -155,17 +158,16 @@ def schema_versions(messages: DataFrame) -> DataFrame:
     are parsed, so that parse runs once per distinct schema rather than once
     per message.
     """
-    # One parse per message checks the whole value and copies the schema
-    # member out as text; values that fail to parse set the corrupt column.
-    probe = T.StructType([T.StructField("schema", T.StringType()), T.StructField("_corrupt", T.StringType())])
+    # One parse per message checks the whole value, up to the end mark behind it, and copies the schema member out as text.
+    probe = T.ArrayType(T.StructType([T.StructField("schema", T.StringType())]))
     valid_utf8 = F.is_valid_utf8(F.col("value").cast("string"))
     df = messages.where(F.col("value").isNotNull() & valid_utf8).select(
         "topic",
-        F.from_json(F.col("value").cast("string"), probe, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_p"),
+        F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',{{"schema":"{_END_MARK}"}}]')), probe).alias("_p"),
         F.struct("timestamp", "partition", "offset").alias("_first"),
     )
-    df = df.where(F.col("_p._corrupt").isNull() & F.col("_p.schema").isNotNull())
-    df = df.select("topic", F.col("_p.schema").alias("_schema"), "_first")
+    alone = (F.size("_p") == 2) & (F.get("_p", F.lit(1))["schema"] == _END_MARK)
+    df = df.where(alone).select("topic", F.get("_p", F.lit(0))["schema"].alias("_schema"), "_first").where("_schema is not null")
     texts = df.groupBy("topic", "_schema").agg(F.min("_first").alias("_first"))
     parsed = texts.select("topic", "_first", F.from_json("_schema", _EMBEDDED).alias("_s"))
     after = F.filter(F.col("_s.fields"), lambda f: f["field"] == "after")
