@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tramline.spec import WIRE_DECIMAL, WIRE_FLAG, WIRE_TIMESTAMP, WireColumn
+from tramline.spec import WIRE_DATE, WIRE_DECIMAL, WIRE_FLAG, WIRE_MICROS, WIRE_TIMESTAMP, WireColumn
 
 # Unscaled values are decoded through a signed 64-bit integer.
 _MAX_DECIMAL_BYTES = 8
@@ -82,6 +82,10 @@ def decode_wire(column: WireColumn, c: Column) -> Column:
         return millis_to_timestamp(c)
     if column.wire == WIRE_FLAG:
         return flag_to_boolean(c)
+    if column.wire == WIRE_DATE:
+        return F.date_from_unix_date(c)
+    if column.wire == WIRE_MICROS:
+        return F.timestamp_micros(c)
     return c.cast(column.table_type)
 
 
@@ -93,4 +97,8 @@ def encode_wire(column: WireColumn, c: Column) -> Column:
         return timestamp_to_millis(c)
     if column.wire == WIRE_FLAG:
         return boolean_to_flag(c)
+    if column.wire == WIRE_DATE:
+        return F.unix_date(c)
+    if column.wire == WIRE_MICROS:
+        return F.unix_micros(c)
     return c.cast(column.wire_spark_type)

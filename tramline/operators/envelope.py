@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tramline.functions.codec import decode_wire
 from tramline.functions.text import is_utf8, utf8_text
-from tramline.spec import BUS_STATUS, LOG_POSITION, SOURCE_SCHEMA, TableSpec, WireColumn
+from tramline.spec import BUS_STATUS, LOG_POSITION, SOURCE_SCHEMA, WIRE_BOOLEAN, WIRE_NUMBER, TableSpec, WireColumn
 
 OPS = ("c", "u", "d", "r")
 TOMBSTONE, MALFORMED, DELETE, MISSING_REQUIRED, OK = "tombstone", "malformed", "delete", "missing_required", "ok"
@@ -53,20 +53,28 @@ def once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+def _json_kind(column: WireColumn) -> str:
+    """JSON type of a column's values: integer, boolean, number or text (which base64 decimals are, too)."""
+    if column.wire_is_integer:
+        return "integer"
+    return column.wire if column.wire in (WIRE_BOOLEAN, WIRE_NUMBER) else "text"
+
+
+# What a value of another type than the given one, and other than null, starts with.
+_OTHER_START = {"integer": "(?:[^-0-9n]|-?[0-9]+[.eE])", "text": '[^"n]', WIRE_BOOLEAN: "[^tfn]", WIRE_NUMBER: "[^-0-9n]"}
+_VARIANT_KINDS = {"integer": "VOID|BIGINT", "text": "VOID|STRING", WIRE_BOOLEAN: "VOID|BOOLEAN", WIRE_NUMBER: r"VOID|BIGINT|DOUBLE|DECIMAL\(.*"}
+
+
 def _wrong_type_pattern(spec: TableSpec) -> str:
     """Regex over a compact image text that matches a field of the wrong JSON type.
 
-    Integer fields must hold an integer or null; text fields (including
-    base64 decimals) must hold a string or null.  Keys are anchored to an
-    object delimiter, so text inside string values cannot match.
+    Keys are anchored to an object delimiter, so text inside string values cannot match.
     """
-    ints = "|".join(re.escape(c.name) for c in spec.columns if c.wire_is_integer)
-    texts = "|".join(re.escape(c.name) for c in spec.columns if not c.wire_is_integer)
     parts = []
-    if ints:
-        parts.append(f'[{{,]"(?:{ints})":(?:[^-0-9n]|-?[0-9]+[.eE])')
-    if texts:
-        parts.append(f'[{{,]"(?:{texts})":[^"n]')
+    for kind, start in _OTHER_START.items():
+        names = "|".join(re.escape(c.name) for c in spec.columns if _json_kind(c) == kind)
+        if names:
+            parts.append(f'[{{,]"(?:{names})":{start}')
     return "|".join(parts)
 
 
@@ -82,7 +90,7 @@ def _suspect_members(image_json: Column, spec: TableSpec) -> Column:
 def _wrong(members: Column, column: WireColumn) -> Column:
     """Whether the member of that name holds another JSON type than its wire type."""
     kind = F.schema_of_variant(members[column.name])
-    return F.coalesce(~kind.isin("VOID", "BIGINT" if column.wire_is_integer else "STRING"), F.lit(False))
+    return F.coalesce(~kind.rlike(f"^(?:{_VARIANT_KINDS[_json_kind(column)]})$"), F.lit(False))
 
 
 def _image_wrong_type(image_json: Column, members: Column, spec: TableSpec) -> Column:

@@ -25,6 +25,7 @@ from tramline.sources.tables import read_topic, table_path
 from tramline.spec import BUS_STATUS, TOPIC_SCHEMA
 from tramline.streaming import jobs
 from tramline.streaming.fs import exists
+from tramline.streaming.mirror import read_all_mirrors, start_all_tables_mirror
 from tramline.streaming.source import landed_topic_stream
 
 STATE_TABLE = "tramline.bus_state"
@@ -126,6 +127,13 @@ def report_table_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("op") != "d").select(*BUS_STATUS.names)
 
 
+def all_tables_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured source table mirrored by one job that knows none of them beforehand."""
+    run = new_run_dir(spark, "all_tables_mirror")
+    start_all_tables_mirror(spark, _stream(spark, data_dir), f"{run}/tables", f"{run}/checkpoint").awaitTermination()
+    return read_all_mirrors(spark, f"{run}/tables")
+
+
 def route_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute activity per route from the change stream."""
     run = new_run_dir(spark, "route_activity")

@@ -20,8 +20,12 @@ WIRE_STRING = "string"
 WIRE_DECIMAL = "decimal"  # bytes: base64 of the big-endian two's-complement unscaled value
 WIRE_TIMESTAMP = "timestamp"  # int64 epoch milliseconds
 WIRE_FLAG = "flag"  # int16 holding a boolean, 0 is false
+WIRE_DATE = "date"  # int32 days since 1970
+WIRE_MICROS = "micros"  # int64 epoch microseconds
+WIRE_BOOLEAN = "boolean"
+WIRE_NUMBER = "number"  # float or double
 
-_INTEGER_WIRES = {WIRE_INT16, WIRE_INT32, WIRE_INT64, WIRE_TIMESTAMP, WIRE_FLAG}
+_INTEGER_WIRES = {WIRE_INT16, WIRE_INT32, WIRE_INT64, WIRE_TIMESTAMP, WIRE_FLAG, WIRE_DATE, WIRE_MICROS}
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,10 @@ class WireColumn:
             WIRE_TIMESTAMP: T.LongType(),
             WIRE_STRING: T.StringType(),
             WIRE_DECIMAL: T.StringType(),
+            WIRE_DATE: T.IntegerType(),
+            WIRE_MICROS: T.LongType(),
+            WIRE_BOOLEAN: T.BooleanType(),
+            WIRE_NUMBER: T.DoubleType(),
         }[self.wire]
 
     @property
@@ -51,7 +59,9 @@ class WireColumn:
     @property
     def connector_type(self) -> str:
         """Type name the connector writes into the embedded schema."""
-        return {WIRE_FLAG: "int16", WIRE_TIMESTAMP: "int64", WIRE_DECIMAL: "bytes"}.get(self.wire, self.wire)
+        return {
+            WIRE_FLAG: "int16", WIRE_TIMESTAMP: "int64", WIRE_DECIMAL: "bytes", WIRE_DATE: "int32", WIRE_MICROS: "int64", WIRE_NUMBER: "double",
+        }.get(self.wire, self.wire)
 
 
 @dataclass(frozen=True)
