@@ -21,9 +21,9 @@ from tramline.operators.topic import start_positions
 from tramline.session import new_run_dir
 from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, THROUGHPUT_SCHEMA, mirror_schema
 from tramline.sinks.table import partition_sync, read_state, read_table_at, replace_table
-from tramline.sources.tables import read_topic, table_path
+from tramline.sources.tables import read_table, read_topic, table_path
 from tramline.spec import BUS_STATUS, TOPIC_SCHEMA
-from tramline.streaming import jobs
+from tramline.streaming import jobs, quarantine
 from tramline.streaming.fs import exists
 from tramline.streaming.mirror import read_all_mirrors, start_all_tables_mirror
 from tramline.streaming.source import landed_topic_stream
@@ -134,6 +134,28 @@ def all_tables_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_all_mirrors(spark, f"{run}/tables")
 
 
+def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the state job, bring repaired messages back, and show the state with what they changed.
+
+    The stored table is compared with a rebuild from a topic that held the repaired values from the start.
+    """
+    run = new_run_dir(spark, "quarantine_reprocess")
+    run_state_stream(spark, table_path(data_dir, "change_topic"), run, "event_time", None)
+    repairs = read_table(spark, data_dir, "message_repairs")
+    quarantine.reprocess(spark, f"{run}/table", f"{run}/quarantine", repairs)
+    return reprocessed_state(spark, read_topic(spark, data_dir), repairs, run)
+
+
+def reprocessed_state(spark: SparkSession, messages: DataFrame, repairs: DataFrame, run: str) -> DataFrame:
+    """The checked state table of ``run`` with ``reapplied`` and ``changed`` for each row."""
+    moved = quarantine.released(spark, f"{run}/quarantine")
+    values = moved.select(*quarantine.MESSAGE, "repair_id").join(repairs.select("repair_id", "value"), "repair_id")
+    rows = quarantine.compare_with_rebuild(read_state(spark, f"{run}/table"), quarantine.rebuilt_states(messages, values))
+    counts = moved.groupBy(*BUS_STATUS.state_key).agg(F.count("*").alias("reapplied"))
+    joined = rows.join(counts, list(BUS_STATUS.state_key), "left")
+    return joined.select(*BUS_STATUS.names, F.coalesce("reapplied", F.lit(0)).alias("reapplied"), "changed")
+
+
 def route_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute activity per route from the change stream."""
     run = new_run_dir(spark, "route_activity")

@@ -69,16 +69,18 @@ def merge_batch(
     order: list[str],
     partition_by: list[str],
     rule: str = "newest",
+    job: str | None = None,
 ) -> list:
     """Merge one batch into the keyed table at ``path``; returns the partition values touched.
 
     ``rule="newest"``: per key the row greatest by ``order`` over table and
     batch wins.  ``rule="replace"``: the batch's greatest row per key replaces
     the stored one whatever its order.  Only partitions that receive rows are
-    read (partition pruning) and rewritten.
+    read (partition pruning) and rewritten.  ``batch_id`` counts within
+    ``job``, by default the streaming query that brings the batch.
     """
     part = partition_by[0]
-    batch_dir = f"{path}/_staging/query={_query_id(spark)}/batch={batch_id}"
+    batch_dir = f"{path}/_staging/query={job or _query_id(spark)}/batch={batch_id}"
     staged = _complete_staging(spark, batch_dir)
     if staged is None:
         latest = top_per_key(batch.select(*schema.names), keys, order).persist()
@@ -115,6 +117,7 @@ def upsert_batch(
     spec: TableSpec = BUS_STATUS,
     ordering: str = "event_time",
     table: str | None = None,
+    job: str | None = None,
 ) -> list:
     """Apply one batch of state rows (report columns + position) to the state table.
 
@@ -125,7 +128,7 @@ def upsert_batch(
     """
     rule = {"event_time": "newest", "arrival": "replace"}[ordering]
     values = merge_batch(
-        spark, batch, batch_id, path, state_schema(spec), list(spec.state_key), state_order(spec), list(spec.partition_by), rule
+        spark, batch, batch_id, path, state_schema(spec), list(spec.state_key), state_order(spec), list(spec.partition_by), rule, job
     )
     if table and values:
         catalog_sync(spark, table, path, spec)

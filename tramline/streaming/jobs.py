@@ -62,14 +62,15 @@ def state_upsert_batch_fn(
     return apply
 
 
-def classified_rows(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
-    """Class, arrival columns, the value of non-ok messages, and the decoded state columns."""
+def classified_rows(messages: DataFrame, spec: TableSpec = BUS_STATUS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Class, arrival columns, the value of non-ok messages, the decoded state columns, and columns of ``messages`` to keep."""
     df = classify(messages, spec)
     return df.select(
         "topic", "partition", "offset", "timestamp", "class", "op",
         F.when(F.col("class") != "ok", F.col("value")).alias("value"),
         *flatten_image(df, "after", spec, decoded=True),
         *log_position(),
+        *keep,
     )
 
 
