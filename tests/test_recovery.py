@@ -83,6 +83,6 @@ def test_a_new_query_does_not_publish_the_staging_of_an_old_one(spark, sf001, sc
     first, second = rows.where(F.col("record_id") % 2 == 0), rows.where(F.col("record_id") % 2 == 1)
     for target, ids in ((f"{scratch}/clean", (0, 1)), (f"{scratch}/restarted", (0, 0))):
         for query, part, batch in zip("ab", (first, second), ids):
-            monkeypatch.setattr(sink, "_query_id", lambda _, query=query: query)
+            monkeypatch.setattr(sink, "query_id", lambda _, query=query: query)
             sink.upsert_batch(spark, part, batch, target)
     assert _table(spark, f"{scratch}/restarted") == _table(spark, f"{scratch}/clean")

@@ -24,11 +24,13 @@ from tramline.sinks.table import partition_sync, read_state, read_table_at, repl
 from tramline.sources.tables import read_table, read_topic, table_path
 from tramline.spec import BUS_STATUS, TOPIC_SCHEMA
 from tramline.streaming import jobs, quarantine
+from tramline.streaming.archive import start_archive
 from tramline.streaming.fs import exists
 from tramline.streaming.mirror import read_all_mirrors, start_all_tables_mirror
 from tramline.streaming.source import landed_topic_stream
 
 STATE_TABLE = "tramline.bus_state"
+ARCHIVE_TABLE = "tramline.topic_archive"
 
 
 def _stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -156,6 +158,13 @@ def reprocessed_state(spark: SparkSession, messages: DataFrame, repairs: DataFra
     return joined.select(*BUS_STATUS.names, F.coalesce("reapplied", F.lit(0)).alias("reapplied"), "changed")
 
 
+def topic_lake_archive(spark: SparkSession, data_dir: str, table: str = ARCHIVE_TABLE) -> DataFrame:
+    """Every raw message of all topics, archived once by topic and day, read through the catalog."""
+    run = new_run_dir(spark, "topic_archive")
+    start_archive(spark, _stream(spark, data_dir), f"{run}/archive", f"{run}/checkpoint", table).awaitTermination()
+    return spark.table(table)
+
+
 def route_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute activity per route from the change stream."""
     run = new_run_dir(spark, "route_activity")

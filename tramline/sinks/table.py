@@ -54,7 +54,7 @@ def _complete_staging(spark: SparkSession, batch_dir: str) -> str | None:
     return None
 
 
-def _query_id(spark: SparkSession) -> str:
+def query_id(spark: SparkSession) -> str:
     """The streaming query whose batch is being handled; batch ids start again at 0 with each new query."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
 
@@ -80,7 +80,7 @@ def merge_batch(
     ``job``, by default the streaming query that brings the batch.
     """
     part = partition_by[0]
-    batch_dir = f"{path}/_staging/query={job or _query_id(spark)}/batch={batch_id}"
+    batch_dir = f"{path}/_staging/query={job or query_id(spark)}/batch={batch_id}"
     staged = _complete_staging(spark, batch_dir)
     if staged is None:
         latest = top_per_key(batch.select(*schema.names), keys, order).persist()
@@ -132,7 +132,8 @@ def upsert_batch(
     )
     if table and values:
         catalog_sync(spark, table, path, spec)
-        partition_sync(spark, table, spec.partition_by[0], values)
+        # A batch tells the values of the first level; with more levels, the folders tell the rest.
+        partition_sync(spark, table, list(spec.partition_by), values if len(spec.partition_by) == 1 else None)
     return values
 
 
@@ -146,8 +147,8 @@ def table_location(spark: SparkSession, table: str) -> str | None:
     return None
 
 
-def catalog_sync(spark: SparkSession, table: str, path: str, spec: TableSpec = BUS_STATUS, schema: T.StructType | None = None) -> None:
-    """Register the table by name over ``path`` (partitioned by the spec).
+def register_table(spark: SparkSession, table: str, path: str, schema: T.StructType, partition_by: list[str]) -> None:
+    """Register a partitioned table by name over ``path``.
 
     An entry pointing elsewhere is replaced; the table is external, so
     dropping the entry leaves its files alone.
@@ -160,21 +161,31 @@ def catalog_sync(spark: SparkSession, table: str, path: str, spec: TableSpec = B
         if loc.rstrip("/").replace("file:", "") == path.rstrip("/").replace("file:", ""):
             return
         spark.sql(f"DROP TABLE {table}")
-    schema = schema or state_schema(spec)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = ", ".join(f"`{p}`" for p in spec.partition_by)
+    parts = ", ".join(f"`{p}`" for p in partition_by)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
 
 
-def partition_sync(spark: SparkSession, table: str, column: str, values: list | None = None) -> None:
-    """Register partitions: the given values, or all folders found, dropping entries without one (a full repair)."""
+def catalog_sync(spark: SparkSession, table: str, path: str, spec: TableSpec = BUS_STATUS, schema: T.StructType | None = None) -> None:
+    """Register the state table of ``spec`` by name over ``path``."""
+    register_table(spark, table, path, schema or state_schema(spec), list(spec.partition_by))
+
+
+def partition_sync(spark: SparkSession, table: str, columns: str | list[str], values: list | None = None) -> None:
+    """Register partitions: the given values, or all folders found, dropping entries without one (a full repair).
+
+    With several partition levels, ``columns`` lists them and each value is a tuple.
+    """
+    columns = [columns] if isinstance(columns, str) else columns
     if values is None:
         spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
-    elif values:
-        known = [v for v in values if v is not None]
-        specs = " ".join(f"PARTITION (`{column}` = :v{i})" for i in range(len(known)))
+    else:
+        rows = [v if isinstance(v, tuple) else (v,) for v in values]
+        known = [row for row in rows if None not in row]
+        names = {f"v{i}_{j}": v for i, row in enumerate(known) for j, v in enumerate(row)}
+        specs = " ".join("PARTITION (" + ", ".join(f"`{c}` = :v{i}_{j}" for j, c in enumerate(columns)) + ")" for i in range(len(known)))
         if specs:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}", {f"v{i}": v for i, v in enumerate(known)})
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}", names)
     spark.catalog.refreshTable(table)
 
 
