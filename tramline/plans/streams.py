@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramline.operators.envelope import ok_changes
 from tramline.operators.merge import precombine_latest
 from tramline.operators.reports import report_sessions
 from tramline.operators.state import partition_inventory, state_columns
@@ -21,6 +22,7 @@ from tramline.operators.topic import start_positions
 from tramline.session import new_run_dir
 from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, THROUGHPUT_SCHEMA, mirror_schema
 from tramline.sinks.table import partition_sync, read_state, read_table_at, replace_table
+from tramline.sinks.versions import StateVersions
 from tramline.sources.tables import read_table, read_topic, table_path
 from tramline.spec import BUS_STATUS, TOPIC_SCHEMA
 from tramline.streaming import jobs, quarantine
@@ -165,6 +167,28 @@ def topic_lake_archive(spark: SparkSession, data_dir: str, table: str = ARCHIVE_
     return spark.table(table)
 
 
+def daily_versions(spark: SparkSession, data_dir: str, path: str) -> StateVersions:
+    """The state table filled in one batch a day, with its versions kept below ``path``."""
+    day = F.to_date("timestamp").alias("batch")
+    topic = read_topic(spark, data_dir).where(F.col("topic") == BUS_STATUS.topic)
+    versions = StateVersions(spark, path)
+    versions.add(ok_changes(topic).select(*state_columns(), day), topic.select(day))
+    return versions
+
+
+def state_by_batch(spark: SparkSession, data_dir: str, batch: dt.date = dt.date(2026, 3, 21)) -> DataFrame:
+    """The state table as it stood after the batch of one day, with the batch that brought each row."""
+    versions = daily_versions(spark, data_dir, new_run_dir(spark, "state_versions"))
+    return versions.state_at(batch).select(*BUS_STATUS.names, "written_batch")
+
+
+def state_version_retention(spark: SparkSession, data_dir: str, keep: int = 10) -> DataFrame:
+    """Expire all but the latest batches of the state table, and list what can still be read back."""
+    versions = daily_versions(spark, data_dir, new_run_dir(spark, "state_versions"))
+    versions.expire(keep)
+    return versions.history()
+
+
 def route_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute activity per route from the change stream."""
     run = new_run_dir(spark, "route_activity")

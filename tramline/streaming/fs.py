@@ -26,3 +26,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
