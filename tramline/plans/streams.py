@@ -24,14 +24,16 @@ from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, THROUGHPUT_SCHEMA, mir
 from tramline.sinks.table import partition_sync, read_state, read_table_at, replace_table
 from tramline.sinks.versions import StateVersions
 from tramline.sources.tables import read_table, read_topic, table_path
-from tramline.spec import BUS_STATUS, TOPIC_SCHEMA
+from tramline.spec import BUS_STATUS, FEED_SCHEMA, TOPIC_SCHEMA
 from tramline.streaming import jobs, quarantine
 from tramline.streaming.archive import start_archive
 from tramline.streaming.fs import exists
+from tramline.streaming.live_map import live_map, start_live_map
 from tramline.streaming.mirror import read_all_mirrors, start_all_tables_mirror
-from tramline.streaming.source import landed_topic_stream
+from tramline.streaming.source import landed_stream, landed_topic_stream
 
 STATE_TABLE = "tramline.bus_state"
+LIVE_TABLE = "tramline.live_state"
 ARCHIVE_TABLE = "tramline.topic_archive"
 
 
@@ -189,6 +191,14 @@ def state_version_retention(spark: SparkSession, data_dir: str, keep: int = 10)
     return versions.history()
 
 
+def feed_to_live_map(spark: SparkSession, data_dir: str, table: str = LIVE_TABLE) -> DataFrame:
+    """From the polls of the vehicle feed to the live map's rows, in one job."""
+    run = new_run_dir(spark, "feed_to_live_map")
+    stream = landed_stream(spark, table_path(data_dir, "feed_responses"), FEED_SCHEMA)
+    start_live_map(spark, stream, f"{run}/chain", f"{run}/checkpoint", table).awaitTermination()
+    return live_map(spark, f"{run}/chain")
+
+
 def route_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute activity per route from the change stream."""
     run = new_run_dir(spark, "route_activity")

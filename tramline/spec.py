@@ -163,3 +163,15 @@ TOPIC_SCHEMA = T.StructType(
         T.StructField("timestampType", T.IntegerType()),
     ]
 )
+
+# Columns of a landed answer of the vehicle feed.
+FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("polled_at", T.TimestampType()),
+        T.StructField("route_id", T.IntegerType()),
+        T.StructField("request_url", T.StringType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tramline.session import apply_conf
 from tramline.spec import TOPIC_SCHEMA
@@ -40,14 +41,14 @@ def kafka_topic_stream(
     return reader.load()
 
 
-def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic files read as a stream with the topic source's columns.
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed Parquet files read as a stream.
 
     ``path`` is a folder of landing files or one Parquet file; a single file
     is streamed from its folder with a file-name filter.
     """
     apply_conf(spark)
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_dir(spark, path):
@@ -56,6 +57,11 @@ def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed topic files read as a stream with the topic source's columns."""
+    return landed_stream(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
+
+
 def topic_text(stream: DataFrame) -> DataFrame:
     """Messages as text with no schema: the value cast to a string."""
     return stream.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"))
