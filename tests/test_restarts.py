@@ -1,6 +1,8 @@
 """Streaming jobs stopped after two landing batches and restarted on the same checkpoint."""
 
+import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def test_mirror_resumes(spark, data_dir, scratch):
 def test_count_monitor_resumes(spark, data_dir, scratch):
     run = f"{scratch}/count"
     _two_then_three(spark, data_dir, scratch, lambda s: jobs.start_count_monitor(s, f"{run}/out", f"{run}/ck", trigger=jobs.AVAILABLE_NOW))
-    counts = spark.read.parquet(f"{run}/out")
+    counts = spark.read.parquet(f"{run}/out/counts")
     last = counts.agg(F.max("batch_id")).collect()[0][0]
     got = counts.where(F.col("batch_id") == last).collect()[0].reports
     assert got == streams.report_count_monitor(spark, data_dir).collect()[0].reports
@@ -97,3 +99,29 @@ def test_upserts_go_on_from_a_rebuilt_table(spark, data_dir, scratch):
     run()
     assert table_location(spark, table) == rebuilt
     assert _rows(spark.table(table), ["record_id", "id", "routeId"]) == want
+
+
+def test_count_is_emitted_at_its_interval(spark, sf001, scratch):
+    """Files that land while the monitor runs are counted at the next interval, not at once."""
+    landing = f"{scratch}/landing"
+    paths = _land(sf001, landing, 4)
+    held = [f"{scratch}/{i}.parquet" for i in range(4)]
+    for path, away in zip(paths, held, strict=True):
+        os.rename(path, away)
+    query = jobs.start_count_monitor(landed_topic_stream(spark, landing, 1), f"{scratch}/out", f"{scratch}/ck", interval="3 seconds")
+    try:
+        for path, away in zip(paths, held, strict=True):
+            os.rename(away, path)
+        deadline = time.time() + 120
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 4):
+            time.sleep(0.5)
+        started = [dt.datetime.fromisoformat(p["timestamp"]) for p in query.recentProgress if p["numInputRows"]]
+    finally:
+        query.stop()
+    assert len(started) == 4
+    # The first batch starts at once, and the others an interval apart at least.
+    assert all((b - a).total_seconds() > 2.5 for a, b in zip(started[1:], started[2:], strict=False))
+    counts = spark.read.parquet(f"{scratch}/out/counts").orderBy("batch_id").collect()
+    assert [r["batch_id"] for r in counts] == [0, 1, 2, 3]
+    assert counts[-1]["reports"] == streams.report_count_monitor(spark, sf001).collect()[0].reports
+    assert all(a["emitted_at"] < b["emitted_at"] for a, b in zip(counts, counts[1:], strict=False))

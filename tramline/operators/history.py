@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +66,26 @@ def late_reports(changes: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
     )
 
 
-def mirror_changes(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
+def _millis(moment: dt.datetime) -> int:
+    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(milliseconds=1)
+
+
+def mirror_changes(
+    messages: DataFrame, spec: TableSpec = BUS_STATUS, since: dt.datetime | None = None, before: dt.datetime | None = None
+) -> DataFrame:
     """Valid change messages of the table's topic keyed by record id, with their position.
 
     Malformed messages are ignored; deletes take the key from the before
     image.  Images missing required fields are kept: a mirror copies rows.
+    ``since`` and ``before`` limit the changes by when the source made them.
     """
     df = classify(messages.where(F.col("topic") == spec.topic), spec)
     df = df.where(F.col("class").isin("ok", "delete", "missing_required") & F.col("op").isin("c", "r", "u", "d"))
+    made = F.col("source.ts_ms")
+    if since is not None:
+        df = df.where(made >= _millis(since))
+    if before is not None:
+        df = df.where(made < _millis(before))
     rid = F.when(F.col("op") == "d", F.col("before")[spec.record_key]).otherwise(F.col("after")[spec.record_key])
     return df.select(
         rid.alias("_rid"),
@@ -87,5 +101,6 @@ def mirror_apply(changes: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
     return last.where(F.col("op") != "d")
 
 
-def mirror_table(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
-    return mirror_apply(mirror_changes(messages, spec), spec).select(*spec.names)
+def mirror_table(messages: DataFrame, spec: TableSpec = BUS_STATUS, before: dt.datetime | None = None) -> DataFrame:
+    """The source table from its changes, all of them or those made before a moment."""
+    return mirror_apply(mirror_changes(messages, spec, before=before), spec).select(*spec.names)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.geo import haversine_m
+from tramline.operators.merge import top_per_key
 from tramline.operators.ordered import running_count, with_previous
 from tramline.session import checkpoint_root
 
@@ -116,3 +117,48 @@ def busiest(reports: DataFrame, k: int = 10) -> DataFrame:
         F.row_number().over(w).cast("int").alias("rank"), "id", "reports", (F.col("reports") / total).cast("double").alias("share")
     )
 
+
+
+def _seconds_between(earlier: str, later: str) -> Column:
+    return (F.unix_millis(later) - F.unix_millis(earlier)) / 1000
+
+
+def headways(reports: DataFrame, pause_s: int = 20 * 60, break_s: int = 2 * 3600) -> DataFrame:
+    """Service regularity per route, direction and day: headways between successive departures, and the mean wait of passengers who arrive evenly.
+
+    A bus departs with its first report, and with each one on another route or direction or after more than ``pause_s`` seconds.  Headways above
+    ``break_s`` seconds are breaks in service.
+    """
+    order = ["event_time", "record_id"]
+    rows = reports.where("directionId is not null").select("id", "routeId", "directionId", *order)
+    d = with_previous(rows, ["id"], order, ["routeId", "directionId"], hour_of("event_time"))
+    moved = ~F.struct("routeId", "directionId").eqNullSafe(F.struct("prev.routeId", "prev.directionId"))
+    departures = d.where(F.col("prev").isNull() | moved | (_seconds_between("prev.event_time", "event_time") > pause_s)).drop("prev")
+    d = with_previous(departures, ["routeId", "directionId"], order, [], hour_of("event_time"))
+    each = d.select("routeId", "directionId", F.to_date("event_time").alias("day"), _seconds_between("prev.event_time", "event_time").alias("_h")).where(F.col("_h") <= break_s)
+    return each.groupBy("routeId", "directionId", "day").agg(
+        F.count("*").alias("headways"),
+        F.avg("_h").alias("avg_headway_s"),
+        F.max("_h").alias("longest_headway_s"),
+        (F.sum(F.col("_h") * F.col("_h")) / (2 * F.nullif(F.sum("_h"), F.lit(0.0)))).alias("avg_wait_s"),
+    )
+
+
+def playback_frames(reports: DataFrame, apart_s: int = 600) -> DataFrame:
+    """Where each bus was at every full minute, in a straight line between fixes at most ``apart_s`` seconds apart."""
+    fixed = F.timestamp_millis(F.unix_millis("event_time") - F.coalesce("secsSinceReport", F.lit(0)).cast("long") * 1000)
+    located = reports.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
+    degrees = [F.col(c).cast("double").alias(c) for c in ("lat", "lon")]
+    fixes = top_per_key(located.select("id", fixed.alias("fix"), "record_id", "routeId", *degrees), ["id", "fix"], ["record_id"])
+    d = with_previous(fixes, ["id"], ["fix"], ["lat", "lon"], hour_of("fix"), name="next", following=True)
+    start, stop = F.unix_millis("fix"), F.unix_millis("next.fix")
+    # From the fix on, if it lies on a minute, and up to the next one, if that is near; the next fix's own minute is its own.
+    first = F.ceil(start / 60_000)
+    last = F.when(stop - start <= apart_s * 1000, F.ceil(stop / 60_000) - 1).otherwise(F.floor(start / 60_000))
+    minutes = d.withColumn("_m", F.explode(F.when(first <= last, F.sequence(first * 60_000, last * 60_000, F.lit(60_000).cast("bigint")))))
+    share = F.when(F.col("_m") > start, (F.col("_m") - start) / (stop - start)).otherwise(0.0)
+
+    def between(c: str) -> Column:
+        return F.when(F.col("_m") > start, F.col(c) + (F.col(f"next.{c}") - F.col(c)) * share).otherwise(F.col(c)).alias(c)
+
+    return minutes.select(F.timestamp_millis("_m").alias("frame_time"), "id", "routeId", between("lat"), between("lon"))

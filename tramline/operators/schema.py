@@ -77,21 +77,6 @@ def leaf_paths(dt: T.DataType, prefix: tuple[str, ...] = ()) -> list[tuple[list[
     return [(list(prefix), _type_name(dt))]
 
 
-def infer_schema(spark: SparkSession, texts: DataFrame, work_dir: str) -> T.StructType:
-    """Spark's JSON inference over every document of ``texts``.
-
-    The documents are written once as text to ``work_dir`` (a folder of the
-    shared checkpoint root) and read back with ``spark.read.json``, which
-    infers in a distributed pass over all files and merges the partial
-    schemas: integers give bigint, other numbers double, mixes of other kinds
-    string, and a field seen only as null or empty array string.
-    """
-    texts.write.mode("overwrite").text(work_dir)
-    reader = spark.read.option("mode", "DROPMALFORMED").option("samplingRatio", "1.0")
-    reader = reader.option("prefersDecimal", "false").option("dropFieldIfAllNull", "false")
-    return reader.json(work_dir).schema
-
-
 def seed_schema(spark: SparkSession, path: str, multiline: bool | None = None) -> T.StructType:
     """Schema of a sample message file, one document per line or pretty-printed.
 

@@ -42,13 +42,17 @@ def latest_positions(state: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFram
     return latest_per(state, "id", spec)
 
 
-def inserted_reports(messages: DataFrame, spec: TableSpec = BUS_STATUS, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Inserted reports: ok creates and snapshot reads, each record once.
+def inserted_reports(
+    messages: DataFrame, spec: TableSpec = BUS_STATUS, extra: tuple[str, ...] = (), columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Inserted reports: ok creates and snapshot reads, each record once, with all columns or the given ones.
 
     Redeliveries and landed copies of a record are the same report; the copy
     at the smallest binlog position is kept, so the choice is deterministic.
     """
-    rows = ok_changes(messages, spec, ("c", "r"), extra=extra).select(*state_columns(spec), *extra)
+    rows = ok_changes(messages, spec, ("c", "r"), extra=extra)
+    # What is not selected here would be shuffled, since the planner cannot take columns out of the row that is kept.
+    rows = rows.select(*dict.fromkeys([spec.record_key, *(columns or spec.names), *LOG_POSITION, *extra]))
     return first_per(rows, [spec.record_key], list(LOG_POSITION))
 
 

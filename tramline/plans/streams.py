@@ -14,12 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramline.operators.audit import audit_mirror
 from tramline.operators.envelope import ok_changes
+from tramline.operators.history import mirror_table
 from tramline.operators.merge import precombine_latest
 from tramline.operators.reports import report_sessions
 from tramline.operators.state import partition_inventory, state_columns
 from tramline.operators.topic import start_positions
-from tramline.session import new_run_dir
+from tramline.session import checkpoint_root, new_run_dir
 from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, THROUGHPUT_SCHEMA, mirror_schema
 from tramline.sinks.table import partition_sync, read_state, read_table_at, replace_table
 from tramline.sinks.versions import StateVersions
@@ -31,6 +33,7 @@ from tramline.streaming.fs import exists
 from tramline.streaming.live_map import live_map, start_live_map
 from tramline.streaming.mirror import read_all_mirrors, start_all_tables_mirror
 from tramline.streaming.source import landed_stream, landed_topic_stream
+from tramline.streaming.statistics import route_statistics, start_route_statistics
 
 STATE_TABLE = "tramline.bus_state"
 LIVE_TABLE = "tramline.live_state"
@@ -117,9 +120,9 @@ def jdbc_columns() -> list[str]:
 def report_count_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of the source table's rows; returns the last emitted count."""
     run = new_run_dir(spark, "report_count")
-    q = jobs.start_count_monitor(_stream(spark, data_dir), f"{run}/counts", f"{run}/checkpoint", trigger=jobs.AVAILABLE_NOW)
+    q = jobs.start_count_monitor(_stream(spark, data_dir), f"{run}/monitor", f"{run}/checkpoint", trigger=jobs.AVAILABLE_NOW)
     q.awaitTermination()
-    counts = spark.read.parquet(f"{run}/counts")
+    counts = spark.read.parquet(f"{run}/monitor/counts")
     last = counts.agg(F.max("batch_id")).scalar()
     return counts.where(F.col("batch_id") == last).select("reports")
 
@@ -199,6 +202,36 @@ def feed_to_live_map(spark: SparkSession, data_dir: str, table: str = LIVE_TABLE
     return live_map(spark, f"{run}/chain")
 
 
+# When the second dump of the report table was taken.
+DUMPED_AT = dt.datetime(2026, 3, 22, tzinfo=dt.timezone.utc)
+
+
+def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "log_exports").where("export_id = 2")
+
+
+def mirror_seed_and_catch_up(spark: SparkSession, data_dir: str, since: dt.datetime = DUMPED_AT) -> DataFrame:
+    """The report table's mirror started from a dump, and brought up to date with the changes made since."""
+    run = new_run_dir(spark, "seeded_mirror")
+    jobs.seed_mirror(_dump(spark, data_dir), f"{run}/table")
+    jobs.start_mirror(_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint", since=since).awaitTermination()
+    return read_table_at(spark, f"{run}/table", mirror_schema()).where(F.col("op") != "d").select(*BUS_STATUS.names)
+
+
+def mirror_source_audit(spark: SparkSession, data_dir: str, at: dt.datetime = DUMPED_AT) -> DataFrame:
+    """Reports on which the mirror from all changes before a moment and the dump of that moment disagree."""
+    checkpoint_root(spark)
+    mirror = mirror_table(read_topic(spark, data_dir), before=at).checkpoint()
+    return audit_mirror(_dump(spark, data_dir), mirror)
+
+
+def route_day_statistics_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statistics per route over the reports that the source table has now."""
+    run = new_run_dir(spark, "route_statistics")
+    start_route_statistics(spark, _stream(spark, data_dir), f"{run}/tables", f"{run}/checkpoint").awaitTermination()
+    return route_statistics(spark, f"{run}/tables")
+
+
 def route_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute activity per route from the change stream."""
     run = new_run_dir(spark, "route_activity")

@@ -43,6 +43,8 @@ def apply_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     spark.conf.set("spark.sql.json.enablePartialResults", "true")
+    store = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(store, RECOMMENDED_CONF[store])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -6,6 +6,11 @@ from pyspark.sql import types as T
 
 from tramline.spec import BUS_STATUS, LOG_POSITION, SOURCE_SCHEMA, TableSpec
 
+
+def columns(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
 ROUTE_ACTIVITY_SCHEMA = T.StructType(
     [
         T.StructField("routeId", T.IntegerType()),
@@ -19,6 +24,9 @@ ROUTE_ACTIVITY_SCHEMA = T.StructType(
     ]
 )
 
+# Record ids as bitmaps per range of ids, with how many of them are in the source table.
+ID_BITMAP_SCHEMA = columns(bucket=T.LongType(), seen=T.BinaryType(), gone=T.BinaryType(), reports=T.LongType(), part=T.LongType())
+
 THROUGHPUT_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),

@@ -11,6 +11,7 @@ deployment passes a processing-time trigger and runs until stopped.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,9 +23,9 @@ from tramline.operators.envelope import classify, flatten_image, log_position, o
 from tramline.operators.history import mirror_changes
 from tramline.operators.state import state_columns
 from tramline.operators.topic import replay_after_positions
-from tramline.sinks.schemas import ROUTE_ACTIVITY_SCHEMA, THROUGHPUT_SCHEMA, mirror_schema
-from tramline.sinks.table import catalog_sync, merge_batch, read_table_at, table_location, upsert_batch
-from tramline.spec import BUS_STATUS, LOG_POSITION, TableSpec
+from tramline.sinks.schemas import ID_BITMAP_SCHEMA, ROUTE_ACTIVITY_SCHEMA, THROUGHPUT_SCHEMA, mirror_schema
+from tramline.sinks.table import catalog_sync, merge_batch, partitioned_write, read_table_at, table_location, upsert_batch
+from tramline.spec import BUS_STATUS, LOG_POSITION, SOURCE_SCHEMA, TableSpec
 from tramline.streaming.fs import exists
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -155,30 +156,47 @@ def start_jdbc_append(
     return foreach_batch_sink(jdbc_rows(stream, spec), append, "jdbc_mirror", checkpoint, trigger)
 
 
-def report_count_updates(stream: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
-    """Running row count of the source table from its change stream.
+def record_id_bitmaps(messages: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
+    """Record ids of messages as bitmaps: those seen, and those gone with a tombstone, for each range of 32,768 ids.
 
-    Each record id adds one the first time it is seen and subtracts one the
-    first time its tombstone is seen; deduplication state makes redeliveries
-    count once.  The record id comes from the message key, so malformed
-    values still count.
+    The record id comes from the message key, so malformed values still count.
     """
-    msgs = stream.where(F.col("topic") == spec.topic)
     rid = F.get_json_object(utf8_text("key"), f"$.payload.{spec.record_key}").try_cast("bigint")
-    seen = msgs.select(rid.alias("record_id"), F.lit(1).alias("delta"))
-    gone = msgs.where(F.col("value").isNull()).select(rid.alias("record_id"), F.lit(-1).alias("delta"))
-    firsts = seen.unionByName(gone).where(F.col("record_id").isNotNull()).dropDuplicates(["record_id", "delta"])
-    return firsts.groupBy().agg(F.coalesce(F.sum("delta"), F.lit(0)).cast("bigint").alias("reports"))
+    rows = messages.where(F.col("topic") == spec.topic).select(rid.alias("_rid"), F.col("value").isNull().alias("_gone")).where("_rid is not null")
+    ids = rows.withColumn("bucket", F.bitmap_bucket_number("_rid"))
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("_rid"))
+    each = ids.groupBy("bucket", "_gone").agg(bits.alias("_bits"))
+    gone = F.when(F.col("_gone"), F.col("_bits"))
+    return each.groupBy("bucket").agg(F.bitmap_or_agg("_bits").alias("seen"), F.bitmap_or_agg(gone).alias("gone"))
 
 
-def start_count_monitor(stream: DataFrame, out: str, checkpoint: str, interval: str = "4 seconds", trigger: dict | None = None, spec: TableSpec = BUS_STATUS) -> StreamingQuery:
-    """Emit the full running count on every trigger (complete mode), each under its batch id."""
+def start_count_monitor(
+    stream: DataFrame, out: str, checkpoint: str, interval: str = "4 seconds", trigger: dict | None = None, spec: TableSpec = BUS_STATUS
+) -> StreamingQuery:
+    """Emit the running row count of the source table at every interval that brings messages, each under its batch id.
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch, out, batch_id)
+    A record adds one when it is first seen, and takes one away when its tombstone is first seen.  Which ids were seen is kept in
+    ``out/ids`` as bitmaps, a bit or two for each id, and a batch changes only those of its own ids.  Setting a bit
+    again changes nothing, so redeliveries and repeated batches count once.
+    """
+    spark = stream.sparkSession
+    ids = f"{out}/ids"
 
-    trig = trigger or {"processingTime": interval}
-    return foreach_batch_sink(report_count_updates(stream, spec), emit, "report_count_monitor", checkpoint, trig, output_mode="complete")
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        # Files of 64 ranges, so about two million ids, are written anew when one of them changes.
+        part = F.floor(F.col("bucket") / 64).cast("bigint")
+        new = record_id_bitmaps(batch, spec).withColumn("part", part).persist()
+        touched = [r["part"] for r in new.select("part").distinct().collect()]
+        known = read_table_at(spark, ids, ID_BITMAP_SCHEMA).where(F.col("part").isin(touched)).select("bucket", "seen", "gone", "part")
+        both = known.unionByName(new).groupBy("bucket", "part").agg(F.bitmap_or_agg("seen").alias("seen"), F.bitmap_or_agg("gone").alias("gone"))
+        counted = both.withColumn("reports", F.bitmap_count("seen") - F.bitmap_count("gone"))
+        merge_batch(spark, counted, batch_id, ids, ID_BITMAP_SCHEMA, ["bucket"], ["reports"], ["part"], rule="replace")
+        new.unpersist()
+        # Only the counts are read, not the bitmaps.
+        total = read_table_at(spark, ids, ID_BITMAP_SCHEMA).agg(F.coalesce(F.sum("reports"), F.lit(0)).cast("bigint").alias("reports"))
+        write_batch_folder(total.withColumn("emitted_at", F.current_timestamp()), f"{out}/counts", batch_id)
+
+    return foreach_batch_sink(stream, emit, "report_count_monitor", checkpoint, trigger or {"processingTime": interval})
 
 
 def inserted_report_stream(stream: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
@@ -227,17 +245,42 @@ def start_report_store(stream: DataFrame, path: str, checkpoint: str, trigger: d
     return foreach_batch_sink(reports, append, "report_store", checkpoint, trigger)
 
 
-def start_mirror(stream: DataFrame, path: str, checkpoint: str, bucket_size: int = 1_000_000, trigger: dict | None = None, spec: TableSpec = BUS_STATUS) -> StreamingQuery:
+def seed_mirror(dump: DataFrame, path: str, bucket_size: int = 1_000_000, spec: TableSpec = BUS_STATUS) -> None:
+    """Start a mirror from a dump of the source table, once; a mirror that has been seeded stays as it is.
+
+    Dumped rows have no log position, so any change takes their place.
+    """
+    spark = dump.sparkSession
+    if exists(spark, f"{path}/_seeded"):
+        return
+    rows = dump.select(
+        F.col(spec.record_key).alias("_rid"), *[F.lit(None).cast(SOURCE_SCHEMA[p].dataType).alias(p) for p in LOG_POSITION], F.lit("r").alias("op"),
+        *[F.col(c.name).cast(c.table_type).alias(c.name) for c in spec.columns], F.floor(F.col(spec.record_key) / bucket_size).cast("bigint").alias("bucket"),
+    )
+    partitioned_write(rows, path, ["bucket"])
+    spark.range(1).coalesce(1).write.parquet(f"{path}/_seeded")
+
+
+def start_mirror(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    bucket_size: int = 1_000_000,
+    trigger: dict | None = None,
+    spec: TableSpec = BUS_STATUS,
+    since: dt.datetime | None = None,
+) -> StreamingQuery:
     """Mirror the source table: the last change per record id by binlog position.
 
     Deletes stay in the stored table as markers so that an older message
     arriving later cannot bring a deleted row back; readers drop them.  The
     table is partitioned by ranges of record ids, so a batch of new records
-    rewrites only the newest range.
+    rewrites only the newest range.  A seeded mirror takes the changes made
+    ``since`` its dump.
     """
     spark = stream.sparkSession
     schema = mirror_schema(spec)
-    changes = mirror_changes(stream, spec).where(F.col("_rid").isNotNull())
+    changes = mirror_changes(stream, spec, since=since).where(F.col("_rid").isNotNull())
     changes = changes.withColumn("bucket", F.floor(F.col("_rid") / bucket_size).cast("bigint"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
