@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tramline.llm import bpe, fingerprints, language_model, nearest, near_duplicates, packing, quality, secrets, sharding, toxicity
+from tramline.llm import bpe, fingerprints, language_model, nearest, near_duplicates, packing, quality, queries, secrets, sharding, toxicity
 
 WORDS = ["The", "river", "runs", "past", "old", "mills", "and", "quiet", "farms,", "while", "boats", "drift", "to", "sea."]
 
@@ -144,6 +145,39 @@ def test_language_model(spark):
     assert rows[60]["n_tokens"] == 1 and (rows[61]["n_tokens"], rows[61]["n_known"]) == (3, 1)
 
 
+def test_known_words_and_base_scores_equal_plain_counts(spark, docs, tmp_path, monkeypatch):
+    # With few frequent words most counts have to be joined.
+    frequent_words = language_model.frequent_words
+    monkeypatch.setattr(language_model, "frequent_words", lambda counts: frequent_words(counts, 128))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    held_out = {i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in rows}
+
+    def tokens(text):
+        lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+        return [*re.findall("[^\x20\x09-\x0d]+", lower), None]
+
+    counts = Counter(t for i, text in rows if not held_out[i] for t in tokens(text))
+    total = sum(counts.values())
+    want = []
+    for i, text in rows:
+        base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens(text))
+        want.append((i, held_out[i], len(tokens(text)), sum(t in counts for t in tokens(text)), total, round(base, 6)))
+    got = [(*tuple(r)[:5], round(r["base_score"], 6)) for r in queries.text_log_probability(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_a_language_model_of_nothing(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    counts = language_model.count_words(none, "text").checkpoint()
+    corpus = language_model.frequent_words(counts)
+    model = language_model.train(none, "text", corpus)
+    assert language_model.score_texts(none, "doc_id", "text", counts, corpus, model).count() == 0
+    one = spark.createDataFrame([(1, "unseen")], "doc_id long, text string")
+    [row] = language_model.score_texts(one, "doc_id", "text", counts, corpus, model).collect()
+    assert (row["n_tokens"], row["n_known"], row["base_score"]) == (2, 0, 0) and row["score"] < 0
+
+
 def test_language_model_learns_the_order_of_rarer_words(spark):
     # Of 4000 equally frequent words, those of one half always follow one of the other half.
     rng = random.Random(10)

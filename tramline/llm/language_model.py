@@ -1,16 +1,16 @@
 """Log-probabilities of texts under a log-bilinear neural model.
 
-The model predicts a word from the two before it: each position has a table of context vectors, and the sum of two of them meets
-output vectors.  Every word that occurs LEAST times has vectors of its own, so the vocabulary grows with the corpus; the end of a
-text has an entry too, and so have all rarer words together, among which smoothed counts decide.
+The model predicts a word from the two before it: each of the two has a context vector, by its position, and their sum meets the output vectors.
+Words have entries in these tables.  The most frequent ones have an entry each; all others share theirs with a few more words, by hash.  So the
+tables have one size whatever the corpus holds, and yet no word stands for all rare ones.  Within an entry counts decide, and those are
+counts of all words of the corpus: the frequent ones go to every task, those of the rest are joined.
 
-Words are classes of one, halved from larger classes: a Huffman tree over the counts.  At each class on the way to a word the model
-decides for one half, by the product of the context with the class's output vector and a bias that stands for the counts.  The
-probabilities of all words add up to 1 by design, and a token costs a dozen products instead of one for each word.
-Each core trains a copy in numpy on its part of the texts, and the copies are averaged.
+Training is noise-contrastive: the model learns to tell the words that follow from noise words, drawn by their frequency and shared by a batch of
+tokens, so that a step is a few matrix products.  Probabilities are normalised: entries form groups, and the model gives the probability of
+the group among all groups and of the entry within its group, again as matrix products.  They start from the counts, so an untrained model is that of
+the counts.  Each task trains a copy in numpy on its part of the texts, and the copies are averaged.
 
-Word counts are taken over the whole corpus.  Those of words in the vocabulary go to every task; the counts of
-rarer words are joined.  A null or empty text is one end token.
+A null or empty text is one end token.
 """
 
 from __future__ import annotations
@@ -26,9 +26,13 @@ from pyspark.sql import functions as F
 
 from tramline.llm.text_arrays import find_words, hash_spans, text_runs
 
-END, OTHER = 0, 1
 END_WORD = np.uint64(0x454E44)
-LEAST, SIZE, BATCH = 16, 16, 4096
+# Entries lie in GROUPS groups: entry e in group e % GROUPS, so that frequent words are spread over all of them.
+ENTRIES, GROUPS = 1 << 15, 128
+SIZE, BATCH, NOISE = 16, 2048, 64
+WARM_UP = 2000
+# Tokens scored at once, so that each group has many.
+SCORED = 1 << 16
 # Keeps the first steps of a vector small.
 DAMPING = 0.1
 
@@ -54,13 +58,15 @@ def count_words(texts: DataFrame, text: str) -> DataFrame:
 
 @dataclass
 class Corpus:
-    """Frequent words with their counts, by rising hash, and what all words add up to."""
+    """The most frequent words with their counts, by rising hash, and what all words add up to."""
 
     word: np.ndarray
     count: np.ndarray
     entry: np.ndarray
     tokens: int
     distinct: int
+    # For each entry the counts of its words, each with one more, and one for words that no text has.
+    mass: np.ndarray
 
     def look_up(self, words: np.ndarray) -> np.ndarray:
         """Place of each word among the frequent ones, or -1."""
@@ -69,178 +75,182 @@ class Corpus:
         place = np.minimum(np.searchsorted(self.word, words), len(self.word) - 1)
         return np.where(self.word[place] == words, place, -1)
 
-    def entries(self, place: np.ndarray) -> np.ndarray:
-        """Vocabulary entries of looked-up words."""
-        return np.where(place >= 0, self.entry[place], OTHER) if len(self.entry) else np.full(len(place), OTHER)
+    def entries(self, words: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Entries of words that were looked up."""
+        own = self.entry[place] if len(self.entry) else 0
+        return np.where(place >= 0, own, (words % np.uint64(len(self.mass))).astype(np.int64))
 
+    def end(self) -> int:
+        """Entry of the end of a text."""
+        word = np.array([END_WORD])
+        return int(self.entries(word, self.look_up(word))[0])
 
-def frequent_words(counts: DataFrame) -> Corpus:
-    """Collect the words that occur LEAST times, each with an entry of its own."""
+
+def frequent_words(counts: DataFrame, entries: int = ENTRIES) -> Corpus:
+    """Collect the ``entries`` (a power of two) most frequent words, each with an entry of its own, and the sums of all entries."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).collect()[0]
-    got = counts.filter(F.col("n") >= LEAST).toArrow()
+    got = counts.orderBy(F.col("n").desc(), "word").limit(entries).toArrow()
     word, count = got["word"].to_numpy().view(np.uint64), got["n"].to_numpy()
+    rank = np.arange(len(word))
+    # A signed and an unsigned number have the same last bits.
+    hashed = counts.groupBy(F.col("word").bitwiseAND(F.lit(entries - 1)).alias("entry")).agg(F.sum(F.col("n") + 1).alias("n")).toArrow()
+    mass = np.ones(entries)
+    mass[hashed["entry"].to_numpy()] += hashed["n"].to_numpy()
+    np.subtract.at(mass, (word % np.uint64(entries)).astype(np.int64), count + 1.0)
+    mass[rank] += count + 1.0
     order = np.argsort(word)
-    word, count = word[order], count[order]
-    entry = np.zeros(len(word), np.int64)
-    entry[word != END_WORD] = np.arange(2, 2 + (word != END_WORD).sum())
-    return Corpus(word, count, entry, total["n"], total["words"])
-
-
-@dataclass
-class Tree:
-    """Classes of entries, each but the last in one half of a larger one.  Entries come first, then classes by rising count."""
-
-    parent: np.ndarray
-    side: np.ndarray
-    bias: np.ndarray
-
-    def paths(self, entry: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Step by step up the tree: which tokens still climb, the class that each comes to, and from which half."""
-        token, at, top = np.arange(len(entry)), entry, len(self.parent)
-        while len(token):
-            up = self.parent[at]
-            yield token, up - len(self.bias) - 1, self.side[at]
-            inner = up < top
-            token, at = token[inner], up[inner]
-
-
-def huffman(weight: np.ndarray) -> Tree:
-    """Join the two lightest classes until one is left."""
-    size = len(weight)
-    order = np.argsort(weight, kind="stable")
-    leaves, sums = [*weight[order].tolist(), float("inf")], []
-    children, shares = [], []
-    leaf = inner = 0
-    for _ in range(size - 1):
-        pair = []
-        for _ in range(2):
-            if inner < len(sums) and sums[inner] < leaves[leaf]:
-                pair.append((size + inner, sums[inner]))
-                inner += 1
-            else:
-                pair.append((leaf, leaves[leaf]))
-                leaf += 1
-        children.append((pair[0][0], pair[1][0]))
-        shares.append((pair[0][1], pair[1][1]))
-        sums.append(pair[0][1] + pair[1][1])
-    children, shares = np.array(children), np.array(shares, float)
-    children = np.where(children < size, order[np.minimum(children, size - 1)], children)
-    parent, side = np.zeros(2 * size - 2, np.int64), np.zeros(2 * size - 2, np.float32)
-    parent[children] = np.arange(size, 2 * size - 1)[:, None]
-    side[children[:, 1]] = 1
-    return Tree(parent, side, np.log(shares[:, 1] / shares[:, 0]).astype(np.float32))
+    return Corpus(word[order], count[order], rank[order], total["n"], total["words"], mass)
 
 
 @dataclass
 class Bilinear:
-    """Context tables for one and two words back, output vectors of the classes, and the classes."""
+    """Context vectors for one and two words back, output vectors of entries and of groups, and log-shares of entries by the counts."""
 
     near: np.ndarray
     far: np.ndarray
     out: np.ndarray
-    tree: Tree
+    group: np.ndarray
+    share: np.ndarray
+
+    def tables(self) -> tuple[np.ndarray, ...]:
+        return self.near, self.far, self.out, self.group
 
     def log_probability(self, near: np.ndarray, far: np.ndarray, entry: np.ndarray) -> np.ndarray:
         """Natural log-probability of each entry after the two before it."""
         result = np.zeros(len(entry))
-        for at in range(0, len(entry), BATCH):
-            context, part = self.near[near[at : at + BATCH]] + self.far[far[at : at + BATCH]], result[at : at + BATCH]
-            for token, node, side in self.tree.paths(entry[at : at + BATCH]):
-                odds = np.einsum("ij,ij->i", context[token], self.out[node]) + self.tree.bias[node]
-                part[token] -= np.logaddexp(0, odds * (1 - 2 * side))
+        by_group = self.share.reshape(-1, GROUPS).T
+        groups = np.log(np.exp(by_group).sum(1))
+        vectors = np.ascontiguousarray(self.out.reshape(-1, GROUPS, SIZE).transpose(1, 2, 0))
+        for at in range(0, len(entry), SCORED):
+            own = entry[at : at + SCORED]
+            order = np.argsort((own % GROUPS).astype(np.uint16), kind="stable")
+            own, context = own[order], (self.near[near[at : at + SCORED]] + self.far[far[at : at + SCORED]])[order]
+            parts = range(0, len(own), BATCH)
+            found = np.concatenate([log_share(context[i : i + BATCH] @ self.group.T + groups, own[i : i + BATCH] % GROUPS) for i in parts])
+            borders = np.searchsorted(own % GROUPS, np.arange(GROUPS + 1))
+            for g in range(GROUPS):
+                a, b = borders[g], borders[g + 1]
+                if a < b:
+                    found[a:b] += log_share(context[a:b] @ vectors[g] + by_group[g], own[a:b] // GROUPS)
+            result[at + order] = found
         return result
 
 
-def new_model(tree: Tree) -> Bilinear:
-    """A model that follows the counts alone, until it is trained."""
-    random, entries = np.random.default_rng(5), len(tree.bias) + 1
-    near, far = (random.standard_normal((entries, SIZE), np.float32) * np.float32(0.1) for _ in range(2))
-    return Bilinear(near, far, np.zeros((entries, SIZE), np.float32), tree)
+def log_share(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probability of the chosen column of each row under a softmax."""
+    own = odds[np.arange(len(odds)), chosen]
+    total = np.exp(odds).sum(1)
+    if not (total.min() > 0 and total.max() < np.inf):
+        top = odds.max(1)
+        return own - top - np.log(np.exp(odds - top[:, None]).sum(1))
+    return own - np.log(total)
 
 
-def entry_tree(corpus: Corpus) -> Tree:
-    # Every entry gets one more than its count, so that none has probability zero.
-    weight = np.bincount(corpus.entry, corpus.count, max(2, corpus.entry.max(initial=0) + 1))
-    weight[OTHER] = corpus.tokens - weight.sum()
-    return huffman(weight + 1)
+def new_model(corpus: Corpus) -> Bilinear:
+    """A model that follows the counts alone, until it is trained."""
+    random, entries = np.random.default_rng(5), len(corpus.mass)
+    near, far = (random.standard_normal((entries, SIZE), np.float32) * np.float32(0.1) for _ in range(2))
+    share = np.log(corpus.mass / corpus.mass.sum()).astype(np.float32)
+    return Bilinear(near, far, np.zeros((entries, SIZE), np.float32), np.zeros((GROUPS, SIZE), np.float32), share)
 
 
-def contexts(entry: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def contexts(entry: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Entries one and two tokens back; before a text's first token lie ends."""
-    near, far = np.concatenate([[END], entry[:-1]]), np.concatenate([[END, END], entry[:-2]])[: len(entry)]
+    near, far = np.concatenate([[end], entry[:-1]]), np.concatenate([[end, end], entry[:-2]])[: len(entry)]
     begins = first[:-1]
-    far[begins] = END
+    far[begins] = end
     # A text's second token, if it has one.
     second = begins[np.diff(first) > 1] + 1
-    far[second] = END
+    far[second] = end
     return near, far
 
 
 class Trainer:
-    """Gradient descent with step sizes that adapt to each vector."""
+    """Noise-contrastive estimation by gradient descent, with step sizes that adapt to each vector."""
 
-    def __init__(self, start: Bilinear, rate: float = 0.2):
-        self.model, self.rate = start, rate
-        self.seen = np.full((3, len(start.near)), DAMPING, np.float32)
-        self.used = np.zeros((3, len(start.near)), np.float32)
+    def __init__(self, start: Bilinear, rate: float = 0.15):
+        self.model, self.rate = Bilinear(*[t.copy() for t in start.tables()], start.share), rate
+        self.seen = [np.full(len(t), DAMPING, np.float32) for t in start.tables()]
+        self.used = [np.zeros(len(t), np.float32) for t in start.tables()]
+        self.shares, self.random = np.cumsum(np.exp(start.share.astype(float))), np.random.default_rng(7)
 
     def move(self, table: int, entry: np.ndarray, slope: np.ndarray) -> None:
-        order = np.argsort(entry)
+        # Numbers of 16 bits are sorted in linear time.
+        order = np.argsort(entry.astype(np.uint16), kind="stable")
         entry = entry[order]
         at = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
         row = entry[at]
         slope = np.add.reduceat(slope[order], at)
-        self.seen[table, row] += (slope**2).mean(1)
-        self.used[table, row] += np.diff(np.append(at, len(entry)))
-        (self.model.near, self.model.far, self.model.out)[table][row] -= np.float32(self.rate) * slope / np.sqrt(self.seen[table, row])[:, None]
+        self.seen[table][row] += np.einsum("ij,ij->i", slope, slope) / SIZE
+        self.used[table][row] += np.diff(np.append(at, len(entry)))
+        self.model.tables()[table][row] -= np.float32(self.rate) * slope / np.sqrt(self.seen[table][row])[:, None]
+
+    def contrast(self, table: int, context: np.ndarray, entry: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        """Learn to tell each entry from the noise, and return the slope of the context vectors.
+
+        Noise is drawn by the shares from which the model starts, so these cancel out of the odds that a word is no noise.
+        """
+        out, weight = self.model.tables()[table], np.float32(np.log(len(noise)))
+        own, others = out[entry], out[noise]
+        miss = (1 / (1 + np.exp(np.einsum("ij,ij->i", context, own) - weight)))[:, None]
+        fooled = context @ -others.T
+        fooled += weight
+        np.exp(fooled, out=fooled)
+        fooled += 1
+        np.reciprocal(fooled, out=fooled)
+        pull = fooled @ others - miss * own
+        self.move(table, np.concatenate([entry, noise]), np.concatenate([-miss * context, fooled.T @ context]))
+        return pull
 
     def learn(self, near: np.ndarray, far: np.ndarray, entry: np.ndarray) -> None:
-        model = self.model
         for at in range(0, len(entry), BATCH):
-            n, f = near[at : at + BATCH], far[at : at + BATCH]
-            context = model.near[n] + model.far[f]
-            pull, nodes, slopes = np.zeros_like(context), [], []
-            for token, node, side in model.tree.paths(entry[at : at + BATCH]):
-                own, out = context[token], model.out[node]
-                wrong = (1 / (1 + np.exp(-np.einsum("ij,ij->i", own, out) - model.tree.bias[node])) - side)[:, None]
-                pull[token] += wrong * out
-                nodes.append(node)
-                slopes.append(wrong * own)
-            self.move(2, np.concatenate(nodes), np.concatenate(slopes))
+            n, f, own = near[at : at + BATCH], far[at : at + BATCH], entry[at : at + BATCH]
+            context = self.model.near[n] + self.model.far[f]
+            noise = np.minimum(np.searchsorted(self.shares, self.random.random(NOISE) * self.shares[-1]), len(self.shares) - 1)
+            pull = self.contrast(2, context, own, noise) + self.contrast(3, context, own % GROUPS, noise[::4] % GROUPS)
             self.move(0, n, pull)
             self.move(1, f, pull)
 
 
 def train(texts: DataFrame, text: str, corpus: Corpus) -> Bilinear:
-    """Train on every text: one copy a core, averaged by how often each copy used a vector."""
-    tree = entry_tree(corpus)
+    """Train on every text.
+
+    Copies that start apart would learn the same in different directions, so a first copy learns from WARM_UP texts, those with the smallest hashes, and
+    all copies start from it.
+    """
+    own = texts.select(F.col(text).alias("text"))
+    start = train_copies(own.orderBy(F.xxhash64("text")).limit(WARM_UP), corpus, new_model(corpus))
+    return train_copies(own, corpus, start)
+
+
+def train_copies(texts: DataFrame, corpus: Corpus, start: Bilinear) -> Bilinear:
+    """Train one copy of ``start`` in each task, and average them by how often each copy used a vector."""
+    entries = len(start.share)
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(new_model(tree))
+        trainer, end = Trainer(start), corpus.end()
         for batch in batches:
             for data, offsets in text_runs(batch["text"]):
                 word, first = text_words(data, offsets)
-                entry = corpus.entries(corpus.look_up(word))
-                trainer.learn(*contexts(entry, first), entry)
-        for table, vectors in enumerate((trainer.model.near, trainer.model.far, trainer.model.out)):
+                entry = corpus.entries(word, corpus.look_up(word))
+                trainer.learn(*contexts(entry, first, end), entry)
+        for table, vectors in enumerate(trainer.model.tables()):
             chosen = np.flatnonzero(trainer.used[table])
             for at in range(0, len(chosen), 1 << 14):
                 row = chosen[at : at + (1 << 14)]
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(vectors[row].ravel()), SIZE).cast(pa.list_(pa.float32()))
-                yield pa.RecordBatch.from_arrays([pa.array(row + table * len(vectors)), pa.array(trainer.used[table, row]), lists], ["row", "used", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(row + table * entries), pa.array(trainer.used[table][row]), lists], ["row", "used", "vector"])
 
-    # A copy holds vectors for the whole vocabulary, so there are no more copies than cores.
-    parts = texts.select(F.col(text).alias("text")).coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-    trained = parts.mapInArrow(copies, "row long, used float, vector array<float>").repartition("row")
+    trained = texts.mapInArrow(copies, "row long, used float, vector array<float>")
     mean = [(F.sum(F.col("vector")[i] * F.col("used")) / F.sum("used")).cast("float").alias(f"v{i}") for i in range(SIZE)]
     got = trained.groupBy("row").agg(*mean).toArrow()
-    model = new_model(tree)
     row = got["row"].to_numpy()
-    for table, vectors in enumerate((model.near, model.far, model.out)):
-        ours = row // len(vectors) == table
+    tables = [vectors.copy() for vectors in start.tables()]
+    for table, vectors in enumerate(tables):
+        ours = row // entries == table
         for i in range(SIZE):
-            vectors[row[ours] % len(vectors), i] = got[f"v{i}"].to_numpy()[ours]
-    return model
+            vectors[row[ours] % entries, i] = got[f"v{i}"].to_numpy()[ours]
+    return Bilinear(*tables, start.share)
 
 
 def score_texts(texts: DataFrame, key: str, text: str, counts: DataFrame, corpus: Corpus, model: Bilinear) -> DataFrame:
@@ -249,7 +259,7 @@ def score_texts(texts: DataFrame, key: str, text: str, counts: DataFrame, corpus
     ``n_known`` counts tokens that occur in the corpus.  ``base_score`` is the log10 probability by smoothed counts alone, ``score`` that by
     the model.  Rows with equal keys stay apart.
     """
-    others = corpus.tokens - corpus.count.sum() + corpus.distinct - len(corpus.word) + 1
+    end, mass = corpus.end(), np.log10(corpus.mass)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
@@ -259,12 +269,11 @@ def score_texts(texts: DataFrame, key: str, text: str, counts: DataFrame, corpus
             for data, offsets in text_runs(batch["text"]):
                 word, first = text_words(data, offsets)
                 place = corpus.look_up(word)
-                entry = corpus.entries(place)
-                near, far = contexts(entry, first)
-                each = model.log_probability(near, far, entry) / np.log(10)
+                entry = corpus.entries(word, place)
+                # Within its entry a word has the share of its count, which both scores take from the same sums.
+                each = model.log_probability(*contexts(entry, first, end), entry) / np.log(10) - mass[entry]
                 count = np.where(place >= 0, weight[place], 0.0) if len(weight) else np.zeros(len(place))
-                unnamed = entry == OTHER
-                each[unnamed] -= np.log10(others)
+                each += count
                 rows = len(first) - 1
                 n, begins = np.diff(first), first[:-1]
                 base = np.add.reduceat(count, begins) - n * np.log10(corpus.tokens + corpus.distinct + 1)
