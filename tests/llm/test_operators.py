@@ -1,5 +1,6 @@
 """Training-data operators against plain versions, on small made-up texts with nulls, empty and long ones, and repeats."""
 
+import itertools
 import math
 import os
 import random
@@ -48,6 +49,14 @@ def test_tree_encoding_of_odd_strings(monkeypatch):
         assert encoder.encode(odd).tolist() == encoder.bpe.encode(odd, allowed_special="all")
 
 
+def test_very_long_blanks_are_encoded_like_the_tokenizer():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = bpe.encoder(bpe.rank_file(None))
+    for blank, n in ((" ", 2_000_000), ("\n", 2_000_000), ("\u2003\t", 70_000), (" \x1c", 70_000)):
+        for text in (f"some words{blank * n}and more", f"it{blank * n}\n'll", blank * n):
+            assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_covers_every_token_once(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rows = packing.pack(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), "doc_id", "text").collect()
@@ -211,9 +220,10 @@ def test_private_keys_are_redacted_whole():
     # Made-up keys: random base64 characters.
     rng = random.Random(9)
     lines = ["".join(rng.choices("ABCXYZabcxyz0189+/", k=64)) for _ in range(20)] + ["Qx7/a9=="]
-    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
-    info = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
-    for gap in ("\n", "\r\n", "\\n", "\n    ", "\n> ", " "):
+    rsa = ("-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""])
+    pgp = ("-----BEGIN PGP PRIVATE KEY BLOCK-----", "-----END PGP PRIVATE KEY BLOCK-----", ["Version: GnuPG v2.0.22 (GNU/Linux)", ""])
+    gaps = ("\n", "\r\n", "\\n", "\n    ", "\n> ", " ")
+    for (begin, end, info), gap in itertools.product((rsa, pgp), gaps):
         for body in (lines, info + lines):
             whole, cut = gap.join([begin, *body, end]), gap.join([begin, *body])
             texts = [f"é before {whole}\n\nafter -- it {whole}.", f"before {cut}", f"before {cut}\n\n(after)", f"{begin} opens a key - no more"]

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 LEAF = 4096
+# The pattern cannot take in very long runs of white space, and need not: all of a run but its last character is one piece.
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % (1 << 16))
 
 
 class TreeEncoder:
@@ -41,6 +44,8 @@ class TreeEncoder:
         self.end = len(table)
         self.threads = threads
         self.bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: self.end})
+        # For a text that is one piece.
+        self.piece = tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=table, special_tokens={})
         self.size = np.zeros(len(table) + 1, np.int64)
         for token, rank in table.items():
             self.size[rank] = len(token)
@@ -49,11 +54,19 @@ class TreeEncoder:
         return self.bpe.encode_to_numpy(text, disallowed_special=())
 
     def encode(self, text: str) -> np.ndarray:
-        parts = [self.tree(part) if len(part) > 2 * LEAF else self.plain(part) for part in text.split(END_OF_TEXT)]
+        parts = [self.between_blanks(part) if len(part) > 2 * LEAF else self.plain(part) for part in text.split(END_OF_TEXT)]
         for i in range(len(parts) - 1, 0, -1):
             parts.insert(i, np.array([self.end], np.uint32))
         return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
+    def between_blanks(self, text: str) -> np.ndarray:
+        found, start = [], 0
+        for run in BLANKS.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            found += [self.tree(text[start : run.start()]), self.piece.encode_to_numpy(text[run.start() : stop])]
+            start = stop
+        return np.concatenate([*found, self.tree(text[start:])]) if found else self.tree(text)
+
     def decode(self, ids: np.ndarray) -> str:
         return self.bpe.decode_bytes(ids.tolist()).decode("utf-8", "replace")
 

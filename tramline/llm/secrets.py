@@ -42,15 +42,15 @@ ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""
 # A private key goes on to its END line, whatever lies between but for five hyphens.  If that line is missing, it goes on to the last of its
 # base64 lines, which may be short; header lines may precede them.  Lines may be indented, quoted, or parted by a written-out "\n".
 KEY_GAP = r"""([\x20\x09\x0D\x0A>"'+,]|\\[nrt])"""
-KEY_TO_END = r"(-{0,4}[\x00-\x2C\x2E-\xFF])*-----END [A-Z ]*PRIVATE KEY-----"
-KEY_LINES = f"({KEY_GAP}+(Proc-Type|DEK-Info):[A-Za-z0-9\\x20,-]*)*({KEY_GAP}*[A-Za-z0-9+/=]{{16,}})+({KEY_GAP}+[A-Za-z0-9+/=]+)?"
+KEY_TO_END = r"(-{0,4}[\x00-\x2C\x2E-\xFF])*-----END [A-Z ]*PRIVATE KEY( BLOCK)?-----"
+KEY_LINES = f"({KEY_GAP}+(Proc-Type|DEK-Info|Version|Comment):[A-Za-z0-9\\x20,.()/:-]*)*({KEY_GAP}*[A-Za-z0-9+/=]{{16,}})+({KEY_GAP}+[A-Za-z0-9+/=]+)?"
 RULES = (
     Rule("assign", ASSIGNED + "[A-Za-z0-9+/_.=-]+", 12, ASSIGNED, any_case=True),
     Rule("access", "AKIA[A-Z0-9]+", 18),
     Rule("hex", "[0-9a-f]{16,}"),
     Rule("forge", "gh[opsru]_[A-Za-z0-9]+", 40),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]+", 20),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", tail=f"{KEY_TO_END}|{KEY_LINES}"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----", tail=f"{KEY_TO_END}|{KEY_LINES}"),
 )
 
 # A pattern is nested tuples: ("bytes", set), ("all", parts), ("any", parts) or ("times", part, least, most).
