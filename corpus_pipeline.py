@@ -38,10 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     found = near_duplicates(docs).where("component is not null")
     own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     first = found.groupBy("component").agg(F.min(own).alias("_first"))
-    copies = found.join(first, "component").where(own != F.col("_first")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_copy"))
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    kept = hashed.join(copies, (F.col("_hash") == F.col("_copy")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    return kept.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    copies = found.join(first, "component").where(own != F.col("_first")).select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash"))
+    # Columns are named by their table, since documents may have columns of these names.
+    same = (F.xxhash64(docs["text"]) == copies["copy_hash"]) & docs["doc_id"].eqNullSafe(copies["copy_id"])
+    return docs.join(copies, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
