@@ -131,12 +131,15 @@ def test_nearest_equals_brute_force(spark):
     vectors = [(i, random_.normal(size=8).astype("f4").tolist()) for i in range(300)]
     vectors += [(300, vectors[5][1]), (301, vectors[5][1]), (302, None), (303, [0.0] * 8), (304, [math.nan] * 8), (305, [1.0, None] * 4)]
     table = spark.createDataFrame(vectors, "id long, v array<float>")
-    got = {}
-    for r in nearest.nearest(table.where("id < 20"), table, "id", "v", 4, lanes=3).orderBy("query_id", "rank").collect():
-        got.setdefault(r["query_id"], []).append((r["vec_id"], round(r["score"], 9)))
-    for q in range(20):
-        each = sorted((math.dist(vectors[q][1], v), i) for i, v in vectors[:302] if i != q)[:4]
-        assert got[q] == [(i, round(d, 9)) for d, i in each]
+    # Few queries in one block, and so many blocks that they take several rounds.
+    for queries_, rows in ((20, 512), (150, 1)):
+        got = {}
+        for r in nearest.nearest(table.where(f"id < {queries_}"), table, "id", "v", 4, lanes=3, query_rows=rows).orderBy("query_id", "rank").collect():
+            got.setdefault(r["query_id"], []).append((r["vec_id"], round(r["score"], 9)))
+        for q in range(queries_):
+            each = sorted((math.dist(vectors[q][1], v), i) for i, v in vectors[:302] if i != q)[:4]
+            assert got[q] == [(i, round(d, 9)) for d, i in each]
+    assert nearest.nearest(table.limit(0), table, "id", "v").count() == nearest.nearest(table, table.limit(0), "id", "v").count() == 0
 
 
 def test_language_model(spark):

@@ -20,8 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tramline.session import checkpoint_root
+
 BLOCK = "size int, block long, ids binary, vectors binary"
 HELD = 1 << 16
+# Query blocks whose heaps a task holds at once.
+HEAP_BLOCKS = 64
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -100,15 +104,21 @@ class Best:
         return pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
 
-def nearest(queries: DataFrame, candidates: DataFrame, key: str, vector: str, k: int = 10, lanes: int = 64) -> DataFrame:
+def nearest(queries: DataFrame, candidates: DataFrame, key: str, vector: str, k: int = 10, lanes: int = 64, query_rows: int = 512) -> DataFrame:
     """The k nearest candidates of every query: query_id, rank (from 1), vec_id, score (Euclidean distance).
 
-    Candidate blocks are dealt into lanes and query blocks go to every lane; the queries should be the smaller table.
+    Candidate blocks are dealt into lanes and query blocks go to every lane; the queries should be the smaller table.  More query blocks than a task can
+    hold heaps for form several rounds, each with lanes of its own, so that no heap is given up before it has met its whole lane.
     """
+    checkpoint_root(queries.sparkSession)
     once = usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
-    asked = blocks(once, 512).select("size", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"), F.col("block").alias("asking"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    packed = blocks(once, query_rows).checkpoint()
+    rounds = 1 + packed.count() // (HEAP_BLOCKS * 3 // 4)
+    own_round = F.pmod(F.xxhash64("block"), F.lit(rounds)).cast("int").alias("round")
+    asked = packed.select("size", own_round, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"), F.col("block").alias("asking"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     given = blocks(usable(candidates, key, vector), 2048).withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int"))
-    tiles = given.join(asked, ["lane", "size"]).select("size", "ids", "vectors", "asking", "query_ids", "query_vectors")
+    given = given.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))))
+    tiles = given.join(asked, ["lane", "round", "size"]).select("size", "ids", "vectors", "asking", "query_ids", "query_vectors")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, Best] = {}
@@ -116,7 +126,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, key: str, vector: str, k:
             for tile in range(batch.num_rows):
                 size, ids, vectors, asking, query_ids, query_vectors = (c[tile].as_py() for c in batch.columns)
                 if asking not in held:
-                    if len(held) == 64:
+                    if len(held) == HEAP_BLOCKS:
                         yield held.pop(next(iter(held))).rows()
                     held[asking] = Best(np.frombuffer(query_ids, np.int64), np.frombuffer(query_vectors, "<f4").reshape(-1, size), k)
                 held[asking].add(np.frombuffer(ids, np.int64), np.frombuffer(vectors, "<f4").reshape(-1, size))
