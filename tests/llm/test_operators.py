@@ -79,7 +79,8 @@ def test_shards_are_even_and_gapless(spark, docs):
 
 
 def test_fingerprints(docs):
-    signed = fingerprints.add_signature(docs, "text", "signature").select("doc_id", "signature", fingerprints.written(F.col("signature")).alias("print"))
+    signed = fingerprints.sign(fingerprints.add_words(docs, "text", "words"), ["doc_id", "text"], "words", "signature")
+    signed = signed.select("doc_id", "signature", fingerprints.written(F.col("signature")).alias("print"))
     prints = {r["doc_id"]: r["print"] for r in signed.collect()}
     assert prints[3] == prints[10] != prints[4] and prints[5] == prints[6] == prints[7] == ""
     pair = signed.alias("a").join(signed.alias("b"), F.expr("a.doc_id = 3 and b.doc_id in (5, 10, 11)"))
@@ -93,7 +94,10 @@ def test_fingerprints_weigh_repeated_words(spark):
         # One word makes up most of both texts; the others differ in part.
         common, own = [f"c{i}w{k}" for k in range(rng.randrange(1, 60))], [f"o{i}w{k}" for k in range(rng.randrange(60))]
         pairs.append((" ".join([f"often{i}"] * rng.randrange(50, 150) + common), " ".join([f"often{i}"] * rng.randrange(50, 150) + common[::2] + own)))
-    table = fingerprints.add_signature(fingerprints.add_signature(spark.createDataFrame(pairs, "a string, b string"), "a", "x"), "b", "y")
+    table = spark.createDataFrame(pairs, "a string, b string")
+    for text, name in (("a", "x"), ("b", "y")):
+        by = table.columns
+        table = fingerprints.sign(fingerprints.add_words(table, text, "words"), by, "words", name)
     off = []
     for row in table.select("a", "b", fingerprints.likeness(F.col("x"), F.col("y")).alias("near")).collect():
         a, b = Counter(row["a"].split()), Counter(row["b"].split())
@@ -102,6 +106,25 @@ def test_fingerprints_weigh_repeated_words(spark):
     assert abs(np.mean(off)) < 0.015 and np.std(off) < 0.07
 
 
+def test_fingerprints_of_fractional_weights(spark):
+    rng, bags = random.Random(9), []
+    for i in range(300):
+        terms = [1000 * i + k for k in range(rng.randrange(2, 40))]
+        bags.append([[(k, rng.choice([0.01, 0.3, 1.7, 250.5]) * rng.random()) for k in terms if rng.random() < 0.9] for _ in "ab"])
+    unfit = [(7, 0.0), (8, -1.0), (9, None), (10, float("nan")), (11, float("inf"))]
+    rows = [(i, side, bag + unfit) for i, pair in enumerate(bags) for side, bag in enumerate(pair)] + [(-1, 0, unfit), (-1, 1, None)]
+    table = spark.createDataFrame(rows, "id long, side int, terms array<struct<term: long, weight: double>>")
+    signed = fingerprints.sign(table, ["id", "side"], "terms", "signature")
+    both = signed.where("side = 0").select("id", F.col("signature").alias("a")).join(signed.where("side = 1").select("id", F.col("signature").alias("b")), "id")
+    near = {r["id"]: r["near"] for r in both.select("id", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    assert near.pop(-1) == 1 and len(near) == len(bags)
+    off = []
+    for i, (a, b) in enumerate((dict(a), dict(b)) for a, b in bags):
+        all_terms = a.keys() | b.keys()
+        most = sum(max(a.get(k, 0), b.get(k, 0)) for k in all_terms)
+        off.append(near[i] - (sum(min(a.get(k, 0), b.get(k, 0)) for k in all_terms) / most if most else 1))
+    assert abs(np.mean(off)) < 0.015 and np.std(off) < 0.075
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(3), []
     for _ in range(12):

@@ -1,16 +1,17 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of words, each weighted by how often it occurs.  A sample is one unit of that weight, such as the third "the",
-drawn by hash from all units of the text, so a word is drawn as often as its weight says.  Two texts draw the same sample
-with a probability equal to their generalised Jaccard similarity, sum(min(weights)) / sum(max(weights)).
-
-A fingerprint has 64 samples.  First each unit enters one of them, by hash, and the smallest hash is kept; a sample that no
-unit entered is drawn from all units with hashes of its own.  Had only one of two texts filled a sample in the first turn,
-the other text lacks that unit, so the samples rightly differ.  Long texts thus hash each word once, not 64 times.
-All of it happens inside a row, on arrays of longs, and nothing is shuffled.
-
-Equal bags of words have equal fingerprints.  A null text is an empty text; its fingerprint is empty, equal to that of
-another empty text and unlike all others.  Everything here is DataFrame expressions.
+A text is a bag of words, each weighted by how often it occurs; any other weighted terms will do as well.  For each of 64 samples a
+term draws two gamma values and a shift by hash.  From these and its weight follow a level, at most the weight, and a score that is
+exponential with the weight as its rate.  The term of the lowest score is the sample, so terms are drawn as often as
+their weights say.  Two bags draw the same sample with a probability equal to their generalised Jaccard similarity,
+sum(min(weights)) / sum(max(weights)).
+
+The lowest score of a bag lies near 1 / total weight.  Scores that must exceed 30 times that are dropped before any logarithm is
+taken; that a sample has no lower one has a chance of exp(-30), less than that two words have equal hashes.
+
+Equal bags have equal fingerprints.  A null text is an empty text; its fingerprint is empty, equal to that of another empty
+text and unlike all others.  Terms whose weight is null, not positive or not finite take no part.  Everything here is
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,37 +20,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
+REACH = 30.0
 
 
-def place(unit: Column) -> Column:
-    """The sample that a unit enters first: the upper 6 bits of its hash."""
-    return F.shiftrightunsigned(unit, 58).cast("int")
-
-
-def sample(number: Column, drawn: Column) -> Column:
-    """A sample's number and 16 bits of the drawn hash."""
-    return (number * 0x10000 + drawn.bitwiseAND(F.lit(0xFFFF))).cast("int")
-
-
-def add_signature(texts: DataFrame, text: str, name: str) -> DataFrame:
-    """Add a text's signature: an array of one integer for each sample; empty for a text without words."""
+def add_words(texts: DataFrame, text: str, name: str) -> DataFrame:
+    """Add a text's words as weighted terms: an array of structs (term: hash of the word, weight: how often it occurs)."""
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[\\x20\\x09-\\x0D]+"), "")
     # The columns are added one by one, so that each array is made once and not again for each of its elements.
-    rows = texts.withColumn("_terms", F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
-    last = F.filter(F.sequence(F.lit(0), F.size("_terms")), lambda i: F.get("_terms", i) != F.coalesce(F.get("_terms", i + 1), F.bitwise_not(F.get("_terms", i))))
+    rows = texts.withColumn("_hashes", F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
+    last = F.filter(F.sequence(F.lit(0), F.size("_hashes")), lambda i: F.get("_hashes", i) != F.coalesce(F.get("_hashes", i + 1), F.bitwise_not(F.get("_hashes", i))))
     rows = rows.withColumn("_last", last)
 
-    def units(at: Column, number: Column) -> Column:
+    def weighted(at: Column, number: Column) -> Column:
         before = F.when(number == 0, -1).otherwise(F.get("_last", number - 1))
-        return F.transform(F.sequence(F.lit(1), at - before), lambda nth: F.xxhash64(F.get("_terms", at), nth))
-
-    rows = rows.withColumn("_units", F.sort_array(F.flatten(F.transform("_last", units))))
-    rows = rows.withColumn("_first", F.filter("_units", lambda u, i: (i == 0) | (place(u) != place(F.get("_units", i - 1)))))
-    every = F.when(F.size("_units") > 0, F.sequence(F.lit(0), F.lit(SAMPLES - 1))).otherwise(F.array().cast("array<int>"))
-    rows = rows.withColumn("_empty", F.array_except(every, F.transform("_first", place)))
-    entered = F.transform("_first", lambda u: sample(place(u), u))
-    filled = F.transform("_empty", lambda n: sample(n, F.array_min(F.transform("_units", lambda u: F.xxhash64(u, n)))))
-    return rows.withColumn(name, F.sort_array(F.concat(entered, filled))).drop("_terms", "_last", "_units", "_first", "_empty")
+        return F.struct(F.get("_hashes", at).alias("term"), (at - before).cast("double").alias("weight"))
+
+    return rows.withColumn(name, F.transform("_last", weighted)).drop("_hashes", "_last")
+
+
+def uniform(hashed: Column, shift: int, bits: int) -> Column:
+    """A number between 0 and 1, both excluded, from some bits of a hash."""
+    return (F.shiftrightunsigned(hashed, shift).bitwiseAND(F.lit((1 << bits) - 1)) + 0.5) * 2.0**-bits
+
+
+def sign(bags: DataFrame, by: list[str], terms: str, name: str) -> DataFrame:
+    """Columns ``by`` and the signature of each bag of weighted ``terms``: an array of one integer for each sample, or an empty one.
+
+    ``by`` tells bags apart; rows equal in these columns must have equal bags and give one row.  Nothing is shuffled if the rows are
+    already partitioned by some of these columns; else 64 numbers a bag are.
+    """
+    valid = F.filter(terms, lambda t: (t["weight"] > 0) & (t["weight"] < float("inf")))
+    rows = bags.select(*by, valid.alias("_terms"))
+    rows = rows.withColumn("_total", F.aggregate("_terms", F.lit(0.0), lambda total, t: total + t["weight"]))
+    rows = rows.select(*by, "_total", F.explode_outer("_terms").alias("_term"))
+    weight = F.col("_term.weight")
+    rows = rows.select(*by, F.col("_term.term").alias("_term"), F.log(weight).alias("_log"), (REACH * weight / F.nullif("_total", F.lit(0.0))).alias("_reach"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))).alias("_sample"))
+
+    one, other = F.xxhash64("_term", "_sample"), F.xxhash64("_sample", "_term")
+    # A gamma value of shape 2 is minus the logarithm of a product of two uniform numbers.
+    first, second, shift = uniform(one, 32, 32) * uniform(one, 0, 32), uniform(other, 44, 20) * uniform(other, 24, 20), uniform(other, 0, 24)
+    # The score is at least second gamma * first product / weight, and -log(x) is at least 1 - x.
+    rows = rows.where(F.col("_term").isNull() | ((1 - second) * first <= F.col("_reach")))
+    level = F.floor(shift - F.col("_log") / F.log(first)) - shift
+    score = F.log(-F.log(second)) + F.log(first) * (level + 1)
+    lowest = rows.groupBy(*by, "_sample").agg(F.min(score).alias("_lowest"))
+    # Term and level alone decide the score, so its hash stands for them.
+    drawn = F.col("_sample") * 0x10000 + F.xxhash64("_lowest").bitwiseAND(F.lit(0xFFFF)).cast("int")
+    return lowest.groupBy(*by).agg(F.sort_array(F.collect_list(F.when(F.col("_lowest").isNotNull(), drawn))).alias(name))
 
 
 def written(signature: Column) -> Column:
