@@ -47,7 +47,7 @@ def sign(bags: DataFrame, by: list[str], terms: str, name: str) -> DataFrame:
     """Columns ``by`` and the signature of each bag of weighted ``terms``: an array of one integer for each sample, or an empty one.
 
     ``by`` tells bags apart; rows equal in these columns must have equal bags and give one row.  Nothing is shuffled if the rows are
-    already partitioned by some of these columns; else 64 numbers a bag are.
+    already partitioned by some of these columns; else 64 numbers a bag are.  Every draw carries these columns, so they should be few and short.
     """
     valid = F.filter(terms, lambda t: (t["weight"] > 0) & (t["weight"] < float("inf")))
     rows = bags.select(*by, valid.alias("_terms"))
@@ -60,8 +60,11 @@ def sign(bags: DataFrame, by: list[str], terms: str, name: str) -> DataFrame:
     one, other = F.xxhash64("_term", "_sample"), F.xxhash64("_sample", "_term")
     # A gamma value of shape 2 is minus the logarithm of a product of two uniform numbers.
     first, second, shift = uniform(one, 32, 32) * uniform(one, 0, 32), uniform(other, 44, 20) * uniform(other, 24, 20), uniform(other, 0, 24)
-    # The score is at least second gamma * first product / weight, and -log(x) is at least 1 - x.
-    rows = rows.where(F.col("_term").isNull() | ((1 - second) * first <= F.col("_reach")))
+    # The score is second gamma * first product ** power / weight.  The power is 1 - shift for a weight of 1, and at most 1 for others.
+    # Without logarithms, -log(x) is at least 2 * (1 - x) / (1 + x), and x ** power at least x / (x + power * (1 - x)).
+    power = F.when(F.col("_log") == 0, 1 - shift).otherwise(1.0)
+    near = 2 * (1 - second) * first <= F.col("_reach") * (1 + second) * (first + power * (1 - first))
+    rows = rows.where(F.col("_term").isNull() | near)
     level = F.floor(shift - F.col("_log") / F.log(first)) - shift
     score = F.log(-F.log(second)) + F.log(first) * (level + 1)
     lowest = rows.groupBy(*by, "_sample").agg(F.min(score).alias("_lowest"))
