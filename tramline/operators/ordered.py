@@ -6,7 +6,9 @@ that follows the order (for example the hour of the event time), shuffle the
 rows once by (key, bucket), run the window per (key, bucket), and carry state
 across buckets through a second window over one summary row per (key,
 bucket).  The per-bucket summary is aggregated from the same shuffled rows,
-which are checkpointed, so the input is computed and shuffled once.
+which are checkpointed, so the input is computed and shuffled once.  It grows
+with the input, so it joins by merging, whatever small size Spark expects of
+it: a broadcast would pass it whole through the driver.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     edge = d.groupBy(*keys, "_bk").agg(edge_value.alias("_edge"))
     wb = Window.partitionBy(*keys).orderBy(F.col("_bk").desc() if following else F.col("_bk"))
     edge = edge.select(*keys, "_bk", F.lag("_edge").over(wb).alias("_across"))
-    d = d.join(edge, [*keys, "_bk"], "left")
+    d = d.join(edge.hint("merge"), [*keys, "_bk"], "left")
     return d.withColumn(name, F.coalesce(F.col("_in"), F.col("_across"))).drop("_bk", "_pk", "_in", "_across")
 
 
@@ -56,7 +58,7 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[str], value:
     per_bucket = d.groupBy(*keys, "_bk").agg(F.max("_val").alias("_bmax"))
     wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, "_bk", F.max("_bmax").over(wb).alias("_across"))
-    d = d.join(per_bucket, [*keys, "_bk"], "left")
+    d = d.join(per_bucket.hint("merge"), [*keys, "_bk"], "left")
     best = F.when(F.col("_in").isNull(), F.col("_across")).when(F.col("_across").isNull(), F.col("_in")).otherwise(F.greatest("_in", "_across"))
     return d.withColumn(name, best).drop("_bk", "_val", "_in", "_across")
 
@@ -69,7 +71,7 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: Column
     per_bucket = d.groupBy(*keys, "_bk").agg(F.sum("_f").alias("_bsum"))
     wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, "_bk", F.coalesce(F.sum("_bsum").over(wb), F.lit(0)).alias("_across"))
-    d = d.join(per_bucket, [*keys, "_bk"], "left")
+    d = d.join(per_bucket.hint("merge"), [*keys, "_bk"], "left")
     return d.withColumn(name, (F.col("_in") + F.col("_across")).cast("bigint")).drop("_bk", "_f", "_in", "_across")
 
 
@@ -86,5 +88,5 @@ def sequence_numbers(df: DataFrame, groups: list[str], order: list[str], bucket:
     sizes = d.groupBy(*groups, "_bk").agg(F.count(F.lit(1)).alias("_n"))
     wb = Window.partitionBy(*groups).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(*groups, "_bk", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_base"))
-    d = d.join(sizes, [*groups, "_bk"], "left")
+    d = d.join(sizes.hint("merge"), [*groups, "_bk"], "left")
     return d.withColumn(name, (start + F.col("_base") + F.col("_rn") - 1).cast("bigint")).drop("_bk", "_rn", "_base")
