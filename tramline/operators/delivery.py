@@ -35,7 +35,8 @@ def trace_deliveries(polled: DataFrame, records: DataFrame, within_s: int = 60)
     for c in SAME:
         same = same & (F.col(c) == F.col(f"_{c}"))
     near = F.col("event_time").between(F.date_trunc("second", "polled_at"), F.date_trunc("second", "polled_at") + F.make_dt_interval(secs=F.lit(within_s)))
-    pairs = asked.join(found, same & near, "left")
+    # Spark expects fewer bytes of parsed records than there are, and would broadcast them through the driver.
+    pairs = asked.join(found.hint("merge"), same & near, "left")
     record = F.when(F.col("event_time").isNotNull(), F.struct("event_time", "record_id", "op", "delivered_at"))
     # The other columns of a polled report are equal in all its pairs.
     best = pairs.groupBy("response_id", "position", "polled_at", "id", "routeId").agg(F.min(record).alias("_r"))
