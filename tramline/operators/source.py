@@ -180,10 +180,11 @@ def encode_creates(rows: DataFrame, spec: TableSpec = BUS_STATUS, captured_at: s
 
 
 def capture_two_dumps(dumps: DataFrame, spec: TableSpec = BUS_STATUS, first: int = 1, second: int = 2) -> DataFrame:
-    """Messages a capture connector would publish: a snapshot of the first dump, then the net changes.
+    """Changes a capture connector would publish: a snapshot of the first dump, then the net changes.
 
-    Returns topic, record_id, op, key, value and ``_seq`` (phase, record id,
-    tombstone-after-delete), the order in which the messages are published.
+    Returns the record id, op, both images, what the origin block needs, and
+    ``_seq`` (phase, record id, tombstone-after-delete), the order in which
+    the messages are published.  A tombstone has only a record id.
     """
     key = spec.record_key
     d1 = dumps.where(F.col("export_id") == first)
@@ -199,27 +200,30 @@ def capture_two_dumps(dumps: DataFrame, spec: TableSpec = BUS_STATUS, first: int
         F.col(key), "op", "before", "after", F.lit("false").alias("snapshot"), F.lit(1).alias("_phase"), F.lit(0).alias("_sub"),
         F.unix_millis(F.coalesce(F.col("after.event_time"), F.col("before.event_time"))).alias("_ts"),
     )
-    msgs = reads.unionByName(changes)
-    src = source_struct(spec, F.col("_ts"), F.col("snapshot"))
-    value = envelope_text(F.col("before"), F.col("after"), F.col("op"), src, F.col("_ts"), spec)
-    out = msgs.select(F.col(key), "op", key_text(F.col(key), spec).alias("key"), value.alias("value"), "_phase", "_sub")
+    none = F.lit(None)
+    image = none.cast(spec.table_schema())
     tombstones = diff.where(F.col("op") == "d").select(
-        F.col(key), F.lit(None).cast("string").alias("op"), key_text(F.col(key), spec).alias("key"), F.lit(None).cast("string").alias("value"),
-        F.lit(1).alias("_phase"), F.lit(1).alias("_sub"),
+        F.col(key), none.cast("string").alias("op"), image.alias("before"), image.alias("after"), none.cast("string").alias("snapshot"),
+        F.lit(1).alias("_phase"), F.lit(1).alias("_sub"), none.cast("bigint").alias("_ts"),
     )
-    out = out.unionByName(tombstones)
-    return out.select(F.lit(spec.topic).alias("topic"), F.col(key).cast("bigint").alias(key), "op", "key", "value", F.struct("_phase", F.col(key).alias("_k"), "_sub").alias("_seq"))
+    out = reads.unionByName(changes).unionByName(tombstones)
+    return out.select(F.col(key).cast("bigint").alias(key), "op", "before", "after", "snapshot", "_ts", F.struct("_phase", F.col(key).alias("_k"), "_sub").alias("_seq"))
 
 
-def to_topic_rows(messages: DataFrame, partitions: int, sent_at: Column, bucket_width: int = 1 << 20) -> DataFrame:
-    """Lay messages out as topic rows: partition by key hash, consecutive offsets in publish order.
+def to_topic_rows(changes: DataFrame, partitions: int, sent_at: Column, bucket_width: int = 1 << 14, spec: TableSpec = BUS_STATUS) -> DataFrame:
+    """Lay captured changes out as topic rows: partition by key hash, consecutive offsets in publish order.
 
-    The rows have the topic source's columns plus ``record_id`` and ``op``.
+    Envelopes repeat their schema and are far longer than the images, so they
+    are written only after the rows have been shuffled and numbered.  The rows
+    have the topic source's columns plus ``record_id`` and ``op``.
     """
-    d = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    key = key_text(F.col(spec.record_key), spec)
+    d = changes.withColumns({"topic": F.lit(spec.topic), "partition": F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")})
     bucket = F.struct(F.col("_seq._phase"), F.floor(F.col("_seq._k") / bucket_width))
     d = sequence_numbers(d, ["topic", "partition"], ["_seq"], bucket, F.lit(0), "offset")
+    src = source_struct(spec, F.col("_ts"), F.col("snapshot"))
+    value = F.when(F.col("op").isNotNull(), envelope_text(F.col("before"), F.col("after"), F.col("op"), src, F.col("_ts"), spec))
     return d.select(
-        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic", "partition", "offset",
-        sent_at.alias("timestamp"), F.lit(0).alias("timestampType"), "record_id", "op",
+        F.encode(key, "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"), "topic", "partition", "offset",
+        sent_at.alias("timestamp"), F.lit(0).alias("timestampType"), F.col(spec.record_key), "op",
     )
