@@ -59,3 +59,8 @@ def test_only_own_members_of_an_image_are_checked(spark):
     rows = [(i, ('{"payload":{"op":"c","after":' + image + "}}").encode()) for i, image in enumerate(images)]
     got = classify(spark.createDataFrame(rows, "offset long, value binary")).select("offset", "class", "after.directionId").collect()
     assert sorted(tuple(r) for r in got) == [(0, "ok", None), (1, "malformed", None), (2, "malformed", None), (3, "malformed", None)]
+
+
+def test_schema_comes_from_objects_alone(spark):
+    values = ['{"a":1}', "[1]", "7", '{"b":2},{"c":3}', '{"d":4} end', "", None]
+    assert leaf_paths(infer_schema_merged(spark.createDataFrame([(v,) for v in values], "value string"))) == [(["a"], "bigint")]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tramline.functions.text import utf8_text
+from tramline.operators.envelope import once
 
 # Embedded connector schema, down to the columns of the row images.
 _FIELD = T.StructType(
@@ -114,17 +115,20 @@ _FRACTION_MARK = "0271828"
 
 
 def infer_schema_merged(texts: DataFrame) -> T.StructType:
-    """Schema of every JSON object in ``texts.value``, merged in one aggregation.
+    """Schema of every JSON object in ``texts.value``, merged in one aggregation; other values are ignored.
 
-    Each value is parsed to a variant and ``schema_of_variant_agg`` merges the
+    Each value is parsed once, to a variant, and ``schema_of_variant_agg`` merges the
     types with partial aggregation, so nothing is written: integers stay
     bigint, integers mixed with other numbers widen, any other mix (including
     object against leaf) is variant and reads as text.  A number written with
     a fraction is no integer, also when the fraction is zero.
     """
     marked = F.regexp_replace("value", r"([:\[,]\s*-?[0-9]+\.0+)(?=\s*[,\]}])", f"$1{_FRACTION_MARK}")
-    merged = texts.select(F.try_parse_json(marked).alias("_v")).where(F.col("_v").isNotNull())
-    type_text = merged.agg(F.schema_of_variant_agg("_v")).collect()[0][0]
+    # As in json_object_texts, the end mark tells whether the object is all that the value holds.
+    both = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]')))
+    parsed = once(texts.where(F.col("value").rlike(r"^\s*\{")), both, "_all")
+    alone = parsed.where(F.try_variant_get("_all", "$[1]", "string") == _END_MARK)
+    type_text = alone.agg(F.schema_of_variant_agg(F.try_variant_get("_all", "$[0]", "variant"))).collect()[0][0]
     if not type_text:
         return T.StructType([])
     # Member names may hold such a number too.

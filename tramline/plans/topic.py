@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramline.functions.text import utf8_text
 from tramline.operators import topic as ops
-from tramline.operators.schema import infer_schema_merged, json_object_texts, schema_rows, schema_versions
+from tramline.operators.schema import infer_schema_merged, schema_rows, schema_versions
 from tramline.operators.state import inserted_reports
 from tramline.operators.reports import busiest
 from tramline.sources.tables import read_topic
@@ -113,4 +114,4 @@ def schema_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_schema_infer(spark: SparkSession, data_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Schema inferred from every JSON value of a topic, one row per leaf path."""
     msgs = read_topic(spark, data_dir).where(F.col("topic") == topic)
-    return schema_rows(spark, infer_schema_merged(json_object_texts(msgs)))
+    return schema_rows(spark, infer_schema_merged(msgs.select(utf8_text("value").alias("value"))))
