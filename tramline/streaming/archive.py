@@ -26,6 +26,8 @@ ARCHIVE_SCHEMA = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("day", T.Date
 PARTITIONS = ["topic", "day"]
 PLACE = ["topic", "partition", "offset"]
 BLOCK = 1 << 15
+# Whole messages are shuffled by pieces of consecutive offsets, to tasks of about so many bytes.
+PIECE, TASK_BYTES = 1 << 12, 64 << 20
 _RANGES = "topic string, partition int, block bigint, first bigint, last bigint, day date, batch string"
 
 
@@ -64,11 +66,11 @@ def start_archive(spark: SparkSession, stream: DataFrame, path: str, checkpoint:
         if exists(spark, f"{path}/done/{own}"):
             return
         rows = batch.select(*TOPIC_SCHEMA.names, F.to_date("timestamp").alias("day"), F.floor(F.col("offset") / BLOCK).alias("block"))
-        places = rows.select(*PLACE, "day").persist()
+        places = rows.select(*PLACE, "day", F.length("value").alias("bytes")).persist()
         # One row for each topic partition and day of the batch; partitions of a topic are a bounded number.
-        found = places.groupBy(*PARTITIONS, "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+        found = places.groupBy(*PARTITIONS, "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"), F.sum("bytes").alias("bytes")).collect()
         days = sorted({r["day"] for r in found})
-        bounds = spark.createDataFrame(found, "topic string, day date, partition int, low bigint, high bigint")
+        bounds = spark.createDataFrame(found, "topic string, day date, partition int, low bigint, high bigint, bytes bigint")
         bounds = bounds.groupBy("topic", "partition").agg(F.min("low").alias("low"), F.max("high").alias("high"))
         known = read_parquet_folder(spark, ledger, _RANGES).where(F.col("day").isin(days) & (F.col("batch") != own))
         known = overlapping(known, bounds)
@@ -78,8 +80,11 @@ def start_archive(spark: SparkSession, stream: DataFrame, path: str, checkpoint:
             there = read_parquet_folder(spark, messages, kinds).where(F.col("day").isin(days)).select(*PLACE)
             rows = rows.join(there, PLACE, "left_anti")
         _mark(spark, f"{path}/begun/{own}")
-        # Copies of a message meet in a task with their block; the shuffle is the only one of whole messages.
-        once = rows.repartition("topic", "partition", "block").dropDuplicates([*PLACE, "block"])
+        # Copies of a message meet in a task with their piece; the shuffle is the only one of whole messages.  They shrink a lot when
+        # shuffled, so the number of tasks follows from their own bytes, or a few tasks would get far more than they can hold.
+        tasks = sum(r["bytes"] or 0 for r in found) // TASK_BYTES + 1
+        pieces = rows.withColumn("piece", F.floor(F.col("offset") / PIECE)).repartition(tasks, "topic", "partition", "piece")
+        once = pieces.dropDuplicates([*PLACE, "piece"])
         once.select(*ARCHIVE_SCHEMA.names).write.mode("append").partitionBy(*PARTITIONS).parquet(messages)
         partitioned_write(offset_ranges(places).withColumn("batch", F.lit(own)), ledger, ["day", "batch"])
         places.unpersist()
