@@ -1,6 +1,9 @@
 """Repaired messages brought back into the state, against the plain model, repeated and interrupted."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests import model
 from tramline.plans import streams
@@ -87,3 +90,21 @@ def test_a_state_that_differs_from_the_rebuild_is_an_error(spark, data_dir, scra
     assert quarantine.compare_with_rebuild(read_state(spark, f"{scratch}/table"), rebuilt).where("changed").count() == 0
     with pytest.raises(RuntimeError, match="1 rows"):
         quarantine.compare_with_rebuild(read_state(spark, f"{scratch}/table").orderBy("record_id").offset(1), rebuilt)
+
+
+def change(record_id, kph):
+    """A made-up change message without its embedded schema."""
+    after = {"record_id": record_id, "id": 7, "routeId": 5, "kph": kph, "event_time": 1_772_500_000_000 + record_id}
+    return bytearray(json.dumps({"payload": {"op": "c", "after": after}}, separators=(",", ":")).encode())
+
+
+def test_a_rebuild_shuffles_images_and_not_whole_messages(spark):
+    topic = [(change(1, 10), 0), (change(2, 20), 1), (bytearray(b"{"), 2), (change(4, 40), 3)]
+    messages = spark.createDataFrame([(v, model.MAIN, 0, o) for v, o in topic], "value binary, topic string, partition int, offset long")
+    messages = messages.withColumn("timestamp", F.lit(None).cast("timestamp"))
+    moved = spark.createDataFrame([(model.MAIN, 0, 2, change(3, 30)), (model.MAIN, 0, 3, None)], "topic string, partition int, offset long, value binary")
+    rebuilt = quarantine.rebuilt_states(messages, moved)
+    # A corrected value takes the place of the one in the topic, whatever that was.
+    assert [(r["clean"]["kph"], r["before"]["kph"]) for r in rebuilt.collect()] == [(30, 20)]
+    plan = rebuilt._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and plan.index("Join LeftOuter") < plan.index("from_json")

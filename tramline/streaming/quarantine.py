@@ -74,13 +74,18 @@ def rebuilt_states(messages: DataFrame, moved: DataFrame, spec: TableSpec = BUS_
 
     ``moved`` has the repaired messages with their corrected ``value``; it takes the place of the one in the topic.
     """
-    corrected = moved.select(*MESSAGE, F.col("value").alias("_corrected"), F.lit(True).alias("_repaired"))
-    rows = messages.where(F.col("topic") == spec.topic).select(*MESSAGE, "timestamp", "value").join(corrected, MESSAGE, "left")
-    rows = rows.withColumn("value", F.when(F.col("_repaired"), F.col("_corrected")).otherwise(F.col("value"))).drop("_corrected")
-    ok = classified_rows(rows, spec, keep=("_repaired",)).where("class = 'ok'")
+
+    def images(rows: DataFrame) -> DataFrame:
+        return classified_rows(rows, spec).where("class = 'ok'").select(*MESSAGE, *state_columns(spec))
+
+    corrected = images(moved.where(F.col("topic") == spec.topic).select(*MESSAGE, F.lit(None).cast("timestamp").alias("timestamp"), "value"))
+    replaced = moved.select(*MESSAGE, F.lit(True).alias("_replaced"))
+    # Joined after parsing, so that only the short images are shuffled.  An anti join would be pushed down to the whole values.
+    own = images(messages.where(F.col("topic") == spec.topic)).join(replaced, MESSAGE, "left").where("_replaced is null").drop("_replaced")
+    ok = own.withColumn("_repaired", F.lit(False)).unionByName(corrected.withColumn("_repaired", F.lit(True)))
     order = state_order(spec)
     image = F.struct(*order, *[c for c in state_columns(spec) if c not in order])
-    return ok.groupBy(*spec.state_key).agg(F.max(image).alias("clean"), F.max(F.when(F.col("_repaired").isNull(), image)).alias("before"))
+    return ok.groupBy(*spec.state_key).agg(F.max(image).alias("clean"), F.max(F.when(~F.col("_repaired"), image)).alias("before"))
 
 
 def compare_with_rebuild(stored: DataFrame, rebuilt: DataFrame, spec: TableSpec = BUS_STATUS) -> DataFrame:
